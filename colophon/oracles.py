@@ -1,8 +1,15 @@
-"""Index of the reference SQL kept beside each job (DuckDB dialect, views named after the
-raw tables). Tests run each statement and compare it with the job's rows."""
+"""Reference SQL kept beside the jobs, one ``plans/sql/<query>.sql`` file per query.
+
+Each statement is DuckDB SQL over views named after the raw tables and
+states what the job of the same name returns; tests compare the two.
+"""
 
 from __future__ import annotations
 
+from importlib import resources
+
 
 def reference_sql() -> dict[str, str]:
-    return {}
+    folder = resources.files("colophon.plans") / "sql"
+    return {entry.name.removesuffix(".sql"): entry.read_text()
+            for entry in sorted(folder.iterdir(), key=lambda e: e.name) if entry.name.endswith(".sql")}

@@ -21,6 +21,7 @@ from colophon.functions import (
     upper_key,
 )
 from colophon.operators.rows import distinct_rows, union_all
+from colophon.session import materialize
 from colophon.sources.stock_report import DEFAULT_CUTOVER
 from colophon.sources.tables import MONEY
 
@@ -99,6 +100,7 @@ def build_ledger(history: DataFrame, products: DataFrame, print_runs: DataFrame,
            .agg(F.max_by(F.struct("own_balance", "third_balance", "event_balance"), "last_pos")
                 .alias("_b"))
            .select("isbn", "ledger_date", "_b.*"))
+    bal = materialize(bal)
 
     first_balance = bal.agg(F.min("ledger_date")).scalar()
     runs = (print_runs

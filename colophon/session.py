@@ -50,3 +50,14 @@ def work_dir(spark: SparkSession) -> str:
     spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
     return folder
+
+
+def materialize(df):
+    """Write ``df`` to the shared work folder and continue from the stored copy.
+
+    Used where one intermediate feeds several branches of a plan (for example
+    the calendar bounds of the ledger), so its lineage is computed once and a
+    lost executor cannot force a recomputation from the raw files.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
