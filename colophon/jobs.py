@@ -299,3 +299,103 @@ def recent_buyer_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def duplicate_tax_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     return customers.duplicate_tax_ids(Tables(spark, base_dir).customers)
+
+
+# --------------------------------------------------------------------------- further checks and views
+
+def title_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    history = stock.stock_balance_history(_spliced(t))
+    return launches.title_scorecard(t.invoice_lines, t.products, t.print_runs, history)
+
+
+def monthly_closing_balances(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stock.monthly_closing_balances(stock_balance_history(spark, base_dir))
+
+
+def unmatched_report_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return stock.unmatched_report_names(stock_balance_history(spark, base_dir), t.products)
+
+
+def missing_royalty_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return stock.missing_royalty_rates(t.products, t.invoice_lines)
+
+
+def ledger_isbns_without_title(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return stock.ledger_isbns_without_title(_ledger(t), t.products)
+
+
+def isbns_without_launch_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return revenue.isbns_without_launch_date(t.invoice_lines, t.products)
+
+
+def lines_without_header(spark: SparkSession, base_dir: str) -> DataFrame:
+    return invoices.lines_without_header(import_invoice_lines(spark, base_dir))
+
+
+def unmatched_erp_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return movements.unmatched_erp_lines(t.erp_lines, t.invoice_headers, t.operation_rules)
+
+
+def products_without_movements(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return movements.products_without_movements(stock_balance_history(spark, base_dir), t.erp_lines)
+
+
+def consigned_balance_differences(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return movements.consigned_balance_differences(stock_balance_history(spark, base_dir),
+                                                   stock_movements(spark, base_dir), t.products)
+
+
+def books_without_print_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return movements.books_without_print_run(stock_movements(spark, base_dir), t.products, t.print_runs)
+
+
+def duplicate_print_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return movements.duplicate_print_runs(Tables(spark, base_dir).print_runs)
+
+
+def receipt_differences(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return movements.receipt_differences(stock_movements(spark, base_dir), t.print_runs)
+
+
+def last_stock_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reconciliation.last_divergence(stock_reconciliation(spark, base_dir))
+
+
+def billing_control_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return reconciliation.billing_control_totals(t.erp_lines, t.operation_rules)
+
+
+def billing_monthly_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return reconciliation.billing_monthly_comparison(t.erp_lines, t.invoice_lines, t.operation_rules)
+
+
+def billing_item_differences(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return reconciliation.billing_item_differences(t.erp_lines, t.invoice_lines, t.operation_rules)
+
+
+def launch_histograms(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return launches.launch_histograms(t.invoice_lines, t.products)
+
+
+def launch_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return launches.launch_outliers(t.invoice_lines, t.products)
+
+
+def unresolved_consignment_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return consignment.unresolved_consignment_names(_spliced(t), t.invoice_headers, t.products)

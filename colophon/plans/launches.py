@@ -220,3 +220,42 @@ def print_run_summary(print_runs: DataFrame) -> DataFrame:
                       F.col("total_cost").cast(MONEY).alias("total_cost"),
                       ratio("total_cost", "total_quantity").alias("unit_cost"),
                       ratio("_fc", "_fq").alias("first_unit_cost"))
+
+
+def title_scorecard(lines: DataFrame, products: DataFrame, print_runs: DataFrame,
+                    history: DataFrame) -> DataFrame:
+    """One row per launched book: launch sales and consignment per horizon, print runs,
+    lifetime units, months on sale, balances at the end of the last sales month and loss.
+
+    loss = produced - lifetime units - (own + third + event balance); positive means
+    copies are missing. Balances are the product's latest consolidated day at or
+    before the end of its last sales month (as-of join by product name).
+    """
+    from colophon.plans.stock import product_name_map
+    from colophon.functions import upper_key
+    sales = launch_sales(lines)
+    cons = launch_consignment(lines)
+    runs = print_run_summary(print_runs).select("isbn", "initial_quantity", "total_quantity", "unit_cost")
+    books = book_lines(lines)
+    life = books.groupBy("isbn").agg(F.sum("units").alias("lifetime_units"),
+                                     F.max("month").alias("last_sales_month"))
+    names = product_name_map(products).select("name_key", "isbn")
+    named = history.withColumn("name_key", upper_key("product")).join(names, "name_key")
+    asof = (named.join(life.select("isbn", "last_sales_month"), "isbn")
+            .where(F.col("balance_date") <= F.last_day("last_sales_month"))
+            .groupBy("isbn")
+            .agg(F.max_by(F.struct("own_balance", "third_balance", "event_balance"), "balance_date").alias("_b")))
+    card = (sales.join(cons, "isbn", "left").join(runs, "isbn", "left").join(life, "isbn", "left")
+            .join(asof, "isbn", "left"))
+    months_on_sale = (F.year("last_sales_month") * 12 + F.month("last_sales_month")
+                      - F.year("launch_month") * 12 - F.month("launch_month") + 1)
+    balance = F.col("_b.own_balance") + F.col("_b.third_balance") + F.col("_b.event_balance")
+    return card.select(
+        "isbn", "launch_month", "launch_units", "units_1", "units_4", "units_6", "units_12",
+        "consigned_1", "sold_1", "consigned_4", "sold_4", "consigned_12", "sold_12",
+        "initial_quantity", "total_quantity", F.col("unit_cost").alias("print_unit_cost"),
+        F.col("lifetime_units").cast("bigint").alias("lifetime_units"),
+        months_on_sale.cast("int").alias("months_on_sale"),
+        F.col("_b.own_balance").alias("own_balance"), F.col("_b.third_balance").alias("third_balance"),
+        F.col("_b.event_balance").alias("event_balance"),
+        (F.col("total_quantity") - F.col("lifetime_units") - balance).cast("bigint").alias("loss"))
