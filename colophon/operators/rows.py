@@ -18,6 +18,20 @@ def distinct_by(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.dropDuplicates(keys)
 
 
+# Invoice lines equal in these columns are copies of one line.
+INVOICE_LINE_KEY = ["branch", "series", "invoice_no", "item_no"]
+
+
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """Invoice lines with repeated copies counted once.
+
+    Copies are equal on the whole row, and lines equal on the line key are
+    copies, so grouping on the key gives the same rows as a whole-row
+    distinct while letting the scan read only the columns a job uses.
+    """
+    return lines.dropDuplicates(INVOICE_LINE_KEY)
+
+
 def union_all(frames: list[DataFrame]) -> DataFrame:
     """Append tables by column name; columns missing from a frame become null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from colophon.functions import invoice_number, strip
-from colophon.operators.rows import distinct_rows
+from colophon.operators.rows import distinct_lines
 
 # Header company of branch 1; any other company is branch 2.
 BRANCH_ONE_COMPANY = "LUMEN EDITORIAL LTDA"
@@ -40,7 +40,7 @@ def import_invoice_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     The header side is first reduced to one row per invoice key, so the
     left join can neither lose nor double a line.
     """
-    distinct = distinct_rows(lines)
+    distinct = distinct_lines(lines)
     trimmed = distinct.select(*[strip(f.name).alias(f.name) if isinstance(f.dataType, T.StringType)
                                 else F.col(f.name) for f in distinct.schema.fields])
     keyed = trimmed.withColumn("_tax", F.col("tax_id"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from colophon.functions import is_book, is_digital, month_start, ratio, strip
 from colophon.operators.ranking import top_k
-from colophon.operators.rows import distinct_rows
+from colophon.operators.rows import distinct_lines
 from colophon.operators.stats import describe, histogram
 from colophon.plans.revenue import programme_isbns
 from colophon.sources.tables import MONEY
@@ -27,7 +27,7 @@ MATURITY_OFFSETS = {1: 1, 4: -3, 6: -6, 12: -12}
 
 def book_lines(lines: DataFrame) -> DataFrame:
     """Distinct invoice lines of book ISBNs, with a trimmed isbn and their month."""
-    return (distinct_rows(lines).withColumn("isbn", strip("isbn")).where(is_book("isbn"))
+    return (distinct_lines(lines).withColumn("isbn", strip("isbn")).where(is_book("isbn"))
             .withColumn("month", month_start("issue_date")))
 
 
@@ -36,9 +36,15 @@ def last_invoice_month(lines: DataFrame) -> Column:
     return lines.agg(F.max(month_start("issue_date"))).scalar()
 
 
-def launch_months(books: DataFrame) -> DataFrame:
-    """Per ISBN: launch_month (first month with positive summed units) and its units."""
-    monthly = books.groupBy("isbn", "month").agg(F.sum("units").alias("units"))
+def monthly_units(books: DataFrame) -> DataFrame:
+    return books.groupBy("isbn", "month").agg(F.sum("units").alias("units"))
+
+
+def launch_months(monthly: DataFrame) -> DataFrame:
+    """Per ISBN: launch_month (first month with positive summed units) and its units.
+
+    ``monthly`` is :func:`monthly_units` output (one row per ISBN and month).
+    """
     return (monthly.where(F.col("units") > 0).groupBy("isbn")
             .agg(F.min_by("units", "month").alias("launch_units"), F.min("month").alias("launch_month")))
 
@@ -50,9 +56,8 @@ def _mature(launch: Column, last: Column, n: int, offsets: dict[int, int]) -> Co
 def launch_sales(lines: DataFrame, horizons: tuple[int, ...] = (1, 4, 6, 12),
                  offsets: dict[int, int] = MATURITY_OFFSETS) -> DataFrame:
     """Per book: launch month, launch-month units and units within each horizon."""
-    books = book_lines(lines)
-    monthly = books.groupBy("isbn", "month").agg(F.sum("units").alias("units"))
-    launch = launch_months(books)
+    monthly = monthly_units(book_lines(lines))
+    launch = launch_months(monthly)
     last = last_invoice_month(lines)
     joined = monthly.join(launch, "isbn")
     sums = [F.sum(F.when(F.col("month") < F.add_months("launch_month", n), F.col("units"))).alias(f"_u{n}")
@@ -66,13 +71,26 @@ def launch_sales(lines: DataFrame, horizons: tuple[int, ...] = (1, 4, 6, 12),
 
 def launch_consigned_mean(lines: DataFrame, horizons: tuple[int, ...] = (4, 6, 12),
                           offsets: dict[int, int] = MATURITY_OFFSETS) -> DataFrame:
-    """Per book: mean over lines within each horizon of the month-restarting consigned sum."""
+    """Per book: mean over lines within each horizon of the month-restarting consigned sum.
+
+    The running sum restarts each month and follows (issue_date, branch,
+    invoice_no, item_no). It is computed as a window within each ISBN and
+    day plus the day's carry-in (the month's earlier days, from a small
+    per-day aggregate), so one task never holds more than a day of one title.
+    """
     books = book_lines(lines)
-    launch = launch_months(books).select("isbn", "launch_month")
-    order = Window.partitionBy("isbn", "month").orderBy(
-        "issue_date", "branch", "invoice_no", "item_no", "series").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    running = books.withColumn("r", F.sum("third_delta").over(order)).join(launch, "isbn")
+    launch = launch_months(monthly_units(books)).select("isbn", "launch_month")
+    in_day = Window.partitionBy("isbn", "issue_date").orderBy(
+        "branch", "invoice_no", "item_no", "series").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    days = books.groupBy("isbn", "month", "issue_date").agg(F.sum("third_delta").alias("_day"))
+    earlier = Window.partitionBy("isbn", "month").orderBy("issue_date").rowsBetween(
+        Window.unboundedPreceding, -1)
+    carry = days.select("isbn", "issue_date",
+                        F.coalesce(F.sum("_day").over(earlier), F.lit(0)).alias("_carry"))
+    running = (books.withColumn("_within", F.sum("third_delta").over(in_day))
+               .join(carry, ["isbn", "issue_date"])
+               .withColumn("r", F.col("_carry") + F.col("_within"))
+               .join(launch, "isbn"))
     last = last_invoice_month(lines)
     means = [F.avg(F.when(F.col("month") < F.add_months("launch_month", n), F.col("r").cast("double")))
              .alias(f"_m{n}") for n in horizons]
@@ -90,7 +108,7 @@ def launch_consignment(lines: DataFrame, horizons: tuple[int, ...] = (1, 4, 12),
     sold = (third == -F.col("units")) & (third != 0)
     monthly = (books.groupBy("isbn", "month")
                .agg(F.sum(F.when(shipped, third)).alias("_c"), F.sum(F.when(sold, third)).alias("_s")))
-    launch = launch_months(books).select("isbn", "launch_month")
+    launch = launch_months(monthly_units(books)).select("isbn", "launch_month")
     last = last_invoice_month(lines)
     within = {n: F.col("month") < F.add_months("launch_month", n) for n in horizons}
     aggs = []

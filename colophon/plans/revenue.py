@@ -15,7 +15,7 @@ from colophon.functions import (
     is_book, is_digital, is_freight, month_diff, month_start, quarter_start, ratio, strip,
 )
 from colophon.operators.calendar import gap_fill
-from colophon.operators.rows import distinct_rows
+from colophon.operators.rows import distinct_lines
 from colophon.sources.tables import MONEY
 
 # Products of this collection are government-programme titles, reported apart.
@@ -45,7 +45,7 @@ def without_blocked(lines: DataFrame, blocked: list[tuple[int, int]] | None) ->
 def sales_lines(lines: DataFrame, products: DataFrame, drop_programme: bool = True,
                 blocked: list[tuple[int, int]] | None = None) -> DataFrame:
     """Distinct non-freight lines with a trimmed ``isbn``, optionally without programme titles."""
-    out = distinct_rows(lines).where(~is_freight("title")).withColumn("isbn", strip("isbn"))
+    out = distinct_lines(lines).where(~is_freight("title")).withColumn("isbn", strip("isbn"))
     out = without_blocked(out, blocked)
     if drop_programme:
         out = out.join(programme_isbns(products), "isbn", "left_anti")
@@ -55,7 +55,7 @@ def sales_lines(lines: DataFrame, products: DataFrame, drop_programme: bool = Tr
 def monthly_revenue(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Monthly net revenue with and without programme titles, gap-filled with zeros."""
     prog = programme_isbns(products).withColumn("_prog", F.lit(True))
-    flagged = distinct_rows(lines).withColumn("isbn", strip("isbn")).join(prog, "isbn", "left")
+    flagged = distinct_lines(lines).withColumn("isbn", strip("isbn")).join(prog, "isbn", "left")
     monthly = (flagged.groupBy(month_start("issue_date").alias("month"))
                .agg(F.sum("net").alias("net_total"),
                     F.sum(F.when(F.col("_prog").isNull(), F.col("net"))).alias("net_without_programme")))
@@ -67,7 +67,7 @@ def monthly_revenue(lines: DataFrame, products: DataFrame) -> DataFrame:
 def launch_backlist_revenue(lines: DataFrame, products: DataFrame,
                             horizons: tuple[int, ...] = (6, 12)) -> DataFrame:
     """Monthly net revenue of launch and backlist titles at each horizon, plus freight."""
-    distinct = distinct_rows(lines)
+    distinct = distinct_lines(lines)
     months = distinct.select(month_start("issue_date").alias("month")).distinct()
     freight = (distinct.where(is_freight("title"))
                .groupBy(month_start("issue_date").alias("month")).agg(F.sum("net").alias("freight")))
@@ -186,7 +186,7 @@ def launch_date_mismatches(lines: DataFrame, products: DataFrame,
 def listed_buyer_sales(lines: DataFrame, buyers: list[str] | None = None,
                        buyer_group: str = "NATIONAL SCHOOL BOOK FUND") -> DataFrame:
     """Monthly net revenue per listed public buyer (freight included); month null = total."""
-    distinct = distinct_rows(lines).withColumn("tax_id", strip("tax_id"))
+    distinct = distinct_lines(lines).withColumn("tax_id", strip("tax_id"))
     if buyers:
         listed = lines.sparkSession.createDataFrame([(b,) for b in buyers], "tax_id string")
     else:
@@ -220,7 +220,7 @@ def approx_distinct_titles_by_month(lines: DataFrame, rsd: float = 0.01) -> Data
 
 def year_over_year(lines: DataFrame, year: int = 2024, account: str | None = None) -> DataFrame:
     """Monthly net revenue of ``year`` against the year before, with year-to-date sums."""
-    sales = distinct_rows(lines).where(~is_freight("title"))
+    sales = distinct_lines(lines).where(~is_freight("title"))
     if account is not None:
         sales = sales.where(strip("customer_group") == account)
     sales = sales.where(F.year("issue_date").isin(year, year - 1))
@@ -276,7 +276,7 @@ def title_lifecycle(lines: DataFrame, products: DataFrame,
 def lifecycle_variance(lines: DataFrame, products: DataFrame, account: str = "MEGASHELF",
                        year: int = 2024) -> DataFrame:
     """One account's launch and backlist revenue per month against the year before."""
-    own = distinct_rows(lines).where(strip("customer_group") == account)
+    own = distinct_lines(lines).where(strip("customer_group") == account)
     life = title_lifecycle(own, products).where(F.year("month").isin(year, year - 1))
     is_cur = F.year("month") == year
     monthly = (life.groupBy("class", F.month("month").alias("month"))
@@ -299,7 +299,7 @@ def lifecycle_variance(lines: DataFrame, products: DataFrame, account: str = "ME
 def account_title_matrix(lines: DataFrame, products: DataFrame, account: str = "MEGASHELF",
                          scope: str = "launch") -> DataFrame:
     """One account's revenue and units per title and quarter, with a 'Total' row per quarter."""
-    own = distinct_rows(lines).where(strip("customer_group") == account)
+    own = distinct_lines(lines).where(strip("customer_group") == account)
     life = title_lifecycle(own, products)
     if scope == "launch":
         rows = life.where(F.col("class") == "launch")
