@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from colophon.functions import is_book, is_digital, month_start, ratio, strip
+from colophon.operators.ordering import running_sum_totals
 from colophon.operators.ranking import top_k
 from colophon.operators.rows import distinct_lines
 from colophon.operators.stats import describe, histogram
@@ -74,28 +75,24 @@ def launch_consigned_mean(lines: DataFrame, horizons: tuple[int, ...] = (4, 6, 1
     """Per book: mean over lines within each horizon of the month-restarting consigned sum.
 
     The running sum restarts each month and follows (issue_date, branch,
-    invoice_no, item_no). It is computed as a window within each ISBN and
-    day plus the day's carry-in (the month's earlier days, from a small
-    per-day aggregate), so one task never holds more than a day of one title.
+    invoice_no, item_no). Horizons cover whole months, so each mean is the
+    sum of the months' running-sum totals over their line counts; those
+    totals come from a cluster-wide sort rather than a window, so a
+    best-selling title's busiest day is still split over many tasks.
     """
     books = book_lines(lines)
     launch = launch_months(monthly_units(books)).select("isbn", "launch_month")
-    in_day = Window.partitionBy("isbn", "issue_date").orderBy(
-        "branch", "invoice_no", "item_no", "series").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    days = books.groupBy("isbn", "month", "issue_date").agg(F.sum("third_delta").alias("_day"))
-    earlier = Window.partitionBy("isbn", "month").orderBy("issue_date").rowsBetween(
-        Window.unboundedPreceding, -1)
-    carry = days.select("isbn", "issue_date",
-                        F.coalesce(F.sum("_day").over(earlier), F.lit(0)).alias("_carry"))
-    running = (books.withColumn("_within", F.sum("third_delta").over(in_day))
-               .join(carry, ["isbn", "issue_date"])
-               .withColumn("r", F.col("_carry") + F.col("_within"))
-               .join(launch, "isbn"))
+    months = running_sum_totals(books, ["isbn", "month"],
+                                ["issue_date", "branch", "invoice_no", "item_no", "series"], "third_delta")
     last = last_invoice_month(lines)
-    means = [F.avg(F.when(F.col("month") < F.add_months("launch_month", n), F.col("r").cast("double")))
-             .alias(f"_m{n}") for n in horizons]
-    per = running.groupBy("isbn", "launch_month").agg(*means)
-    return per.select("isbn", *[F.when(_mature(F.col("launch_month"), last, n, offsets), F.col(f"_m{n}"))
+    within = {n: F.col("month") < F.add_months("launch_month", n) for n in horizons}
+    sums = []
+    for n in horizons:
+        sums += [F.sum(F.when(within[n], F.col("running_total"))).alias(f"_t{n}"),
+                 F.sum(F.when(within[n], F.col("n"))).alias(f"_n{n}")]
+    per = months.join(launch, "isbn").groupBy("isbn", "launch_month").agg(*sums)
+    means = {n: F.when(F.col(f"_n{n}") > 0, F.col(f"_t{n}").cast("double") / F.col(f"_n{n}")) for n in horizons}
+    return per.select("isbn", *[F.when(_mature(F.col("launch_month"), last, n, offsets), means[n])
                                 .alias(f"mean_{n}") for n in horizons])
 
 

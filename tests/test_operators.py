@@ -54,3 +54,37 @@ def test_checked_join_rejects_a_duplicated_dimension(spark):
     with pytest.raises(DuplicateKeyError):
         checked_join(facts, dim, ["k"])
     assert checked_join(facts, dim.limit(1), ["k"]).count() == 2
+
+
+def test_running_sum_totals_match_a_sequential_scan_with_one_hot_group(spark):
+    from colophon.operators.ordering import running_sum_totals
+    rng = random.Random(11)
+    rows = []
+    # Group "hot" holds most rows, so the sort spreads it over many partitions;
+    # leading nulls in "nul" leave those rows without a running sum.
+    for g, size in (("hot", 400), ("a", 7), ("b", 1), ("nul", 5)):
+        for i in range(size):
+            value = rng.randint(-5, 9)
+            if g == "nul" and i < 2 or rng.random() < 0.05:
+                value = None
+            rows.append((g, i // 3, i, value))
+    rng.shuffle(rows)
+    df = spark.createDataFrame(rows, "g string, day int, seq int, v long").repartition(9)
+    expected = {}
+    for g in {r[0] for r in rows}:
+        running, total, counted = None, 0, 0
+        for _, _, _, v in sorted(r for r in rows if r[0] == g):
+            if v is not None:
+                running = (running or 0) + v
+            if running is not None:
+                total, counted = total + running, counted + 1
+        expected[g] = (counted, total)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    try:
+        got = {r.g: (r.n, int(r.running_total))
+               for r in running_sum_totals(df, ["g"], ["day", "seq"], "v").collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+    assert got == expected
