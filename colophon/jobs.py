@@ -399,3 +399,15 @@ def launch_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
 def unresolved_consignment_names(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return consignment.unresolved_consignment_names(_spliced(t), t.invoice_headers, t.products)
+
+
+def opening_cost_basis(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return movements.opening_cost_basis(stock_movements(spark, base_dir), stock.daily_balances(_spliced(t)),
+                                        t.products, t.print_runs, t.invoice_lines)
+
+
+def balances_from_opening(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return movements.balances_from_opening(stock_movements(spark, base_dir), stock.daily_balances(_spliced(t)),
+                                           t.products, t.print_runs)

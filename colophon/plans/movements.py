@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from colophon.functions import is_digital, strip, upper_key
-from colophon.plans.stock import product_name_map
+from colophon.plans.stock import book_sales_by_day, isbn_daily_balances, product_name_map
 
 # Unregistered customers and missing settlement dates count from this day.
 EARLY_DATE = date(2000, 1, 1)
@@ -144,3 +144,92 @@ def receipt_differences(movements: DataFrame, print_runs: DataFrame,
               .when(F.col("printed") != F.col("received"), F.lit("quantity differs")))
     out = both.withColumn("status", status).where(F.col("status").isNotNull())
     return out.where((F.col("status") != "run without receipt") | (F.col("day") >= F.lit(since)))
+
+
+# --------------------------------------------------------------------------- opening cost basis
+
+# Operation of a physical stock count; a product's first one opens its costed stock.
+STOCK_COUNT = "STOCK COUNT ADJUSTMENT"
+# Stock counts from this day on are too late to open a product's cost basis.
+OPENING_LIMIT = date(2021, 1, 1)
+
+
+def first_stock_counts(movements: DataFrame, before: date = OPENING_LIMIT) -> DataFrame:
+    """Per ISBN, the day of its first stock count, kept when it falls before ``before``."""
+    return (movements.where(F.col("operation") == STOCK_COUNT)
+            .groupBy("isbn").agg(F.min("issue_date").alias("count_day"))
+            .where(F.col("count_day") < F.lit(before)))
+
+
+def _opening_days(counts: DataFrame, print_runs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Split print runs at each ISBN's first stock count.
+
+    Returns (earlier, later, opening): runs strictly before the count summed per
+    ISBN, every other run as is, and the opening day per ISBN that has earlier runs.
+    """
+    runs = print_runs.select(strip("isbn").alias("isbn"), "run_date", "quantity", "cost")
+    dated = runs.join(counts, "isbn", "left")
+    before = F.coalesce(F.col("run_date") < F.col("count_day"), F.lit(False))
+    earlier = (dated.where(before).groupBy("isbn", F.col("count_day").alias("day"))
+               .agg(F.sum("quantity").alias("runs_before_quantity"), F.sum("cost").alias("runs_before_cost")))
+    later = dated.where(~before).select("isbn", F.col("run_date").alias("day"),
+                                         F.col("quantity").alias("run_quantity"), F.col("cost").alias("run_cost"))
+    return earlier, later, earlier.select("isbn", "day")
+
+
+def _opening_balance(balances: DataFrame, opening: DataFrame) -> DataFrame:
+    """Per ISBN, the latest reported balance on or before its opening day (or its latest
+    balance when it has no opening day)."""
+    upto = balances.join(opening, "isbn", "left").where(
+        F.col("day").isNull() | (F.col("balance_date") <= F.col("day")))
+    last = F.max_by(F.struct("balance_date", "own_balance", "third_balance", "event_balance"), "balance_date")
+    return upto.groupBy("isbn", "day").agg(last.alias("_b")).select("isbn", "day", "_b.*")
+
+
+def opening_cost_basis(movements: DataFrame, history: DataFrame, products: DataFrame,
+                       print_runs: DataFrame, invoice_lines: DataFrame,
+                       before: date = OPENING_LIMIT) -> DataFrame:
+    """Cost basis of each book's opening stock, with the print runs that follow it.
+
+    A product whose first stock count falls before ``before`` and that has print
+    runs strictly earlier opens on that count day: the earlier runs (summed), the
+    reported balance as of that day and the units sold up to it make up its
+    opening stock. Other products open at their latest reported balance (``day``
+    is null). Every remaining print run is full-joined on (isbn, day), so a run on
+    the opening day lands on the opening row and the others form rows of their own.
+
+    ``history`` is the report's daily balances with their file position
+    (:func:`colophon.plans.stock.daily_balances`). All inputs are reduced to
+    per-ISBN or per-(ISBN, day) aggregates before they meet, so a hot ISBN
+    costs one partial aggregate, never one long task.
+    """
+    counts = first_stock_counts(movements, before)
+    earlier, later, opening = _opening_days(counts, print_runs)
+    balance = _opening_balance(isbn_daily_balances(history, products), opening)
+    sold = (book_sales_by_day(invoice_lines).join(counts, "isbn")
+            .where(F.col("ledger_date") <= F.col("count_day"))
+            .groupBy("isbn").agg(F.sum("units").alias("units_sold")))
+    rows = (balance.join(earlier, ["isbn", "day"], "left").join(counts, "isbn", "left")
+            .join(sold, "isbn", "left"))
+    # A null opening day never equals a run date, so those rows stay apart as they should.
+    return (rows.join(later, ["isbn", "day"], "full")
+            .select("isbn", "day", "count_day", "runs_before_quantity", "runs_before_cost",
+                    "balance_date", "own_balance", "third_balance", "event_balance", "units_sold",
+                    "run_quantity", "run_cost"))
+
+
+def balances_from_opening(movements: DataFrame, history: DataFrame, products: DataFrame,
+                          print_runs: DataFrame, before: date = OPENING_LIMIT) -> DataFrame:
+    """Reported balances of each ISBN from its opening balance on: the opening row of
+    :func:`opening_cost_basis` followed by every later reported day.
+
+    Products without an opening day contribute only their latest balance.
+    """
+    counts = first_stock_counts(movements, before)
+    _, _, opening = _opening_days(counts, print_runs)
+    balances = isbn_daily_balances(history, products)
+    first = _opening_balance(balances, opening).withColumn("opening", F.lit(True))
+    after = (balances.join(opening, "isbn").where(F.col("balance_date") > F.col("day"))
+             .withColumn("opening", F.lit(False)))
+    cols = ["isbn", "balance_date", "own_balance", "third_balance", "event_balance", "opening"]
+    return first.select(*cols).unionByName(after.select(*cols))

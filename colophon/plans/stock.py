@@ -74,6 +74,20 @@ def unmatched_report_names(history: DataFrame, products: DataFrame) -> DataFrame
     return names.join(product_name_map(products), "name_key", "left_anti").select("product")
 
 
+def isbn_daily_balances(history: DataFrame, products: DataFrame) -> DataFrame:
+    """Closing balances per ISBN and day.
+
+    ``history`` is :func:`daily_balances` output. Report names map to an ISBN
+    through :func:`product_name_map`; when several names of one ISBN report
+    the same day, the one whose last line comes latest in file order wins.
+    """
+    names = product_name_map(products).select("name_key", "isbn")
+    return (history.withColumn("name_key", upper_key("product")).join(names, "name_key")
+            .groupBy("isbn", "balance_date")
+            .agg(F.max_by(F.struct("own_balance", "third_balance", "event_balance"), "last_pos").alias("_b"))
+            .select("isbn", "balance_date", "_b.*"))
+
+
 # --------------------------------------------------------------------------- daily ledger
 
 def book_sales_by_day(lines: DataFrame) -> DataFrame:
@@ -94,13 +108,7 @@ def build_ledger(history: DataFrame, products: DataFrame, print_runs: DataFrame,
     shrinkage (closing - previous closing - produced + units; 0 on the
     calendar's first day, negative means missing).
     """
-    names = product_name_map(products).select("name_key", "isbn")
-    bal = (history.withColumn("name_key", upper_key("product")).join(names, "name_key")
-           .groupBy("isbn", F.col("balance_date").alias("ledger_date"))
-           .agg(F.max_by(F.struct("own_balance", "third_balance", "event_balance"), "last_pos")
-                .alias("_b"))
-           .select("isbn", "ledger_date", "_b.*"))
-    bal = materialize(bal)
+    bal = materialize(isbn_daily_balances(history, products).withColumnRenamed("balance_date", "ledger_date"))
 
     first_balance = bal.agg(F.min("ledger_date")).scalar()
     runs = (print_runs
