@@ -22,14 +22,23 @@ def distinct_by(df: DataFrame, keys: list[str]) -> DataFrame:
 INVOICE_LINE_KEY = ["branch", "series", "invoice_no", "item_no"]
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
+def distinct_lines(lines: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Invoice lines with repeated copies counted once.
 
     Copies are equal on the whole row, and lines equal on the line key are
     copies, so grouping on the key gives the same rows as a whole-row
     distinct while letting the scan read only the columns a job uses.
+
+    Without ``cols`` every column is kept, one row per line key; Spark plans
+    that as a sort aggregate because it picks a first value of string
+    columns. With ``cols`` only the line key and those columns are kept and
+    the projected rows are de-duplicated whole: the same rows, planned as a
+    hash aggregate whose map-side partial step also absorbs a hot line
+    copied many times.
     """
-    return lines.dropDuplicates(INVOICE_LINE_KEY)
+    if cols is None:
+        return lines.dropDuplicates(INVOICE_LINE_KEY)
+    return lines.select(*INVOICE_LINE_KEY, *[c for c in cols if c not in INVOICE_LINE_KEY]).distinct()
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:

@@ -28,7 +28,8 @@ MATURITY_OFFSETS = {1: 1, 4: -3, 6: -6, 12: -12}
 
 def book_lines(lines: DataFrame) -> DataFrame:
     """Distinct invoice lines of book ISBNs, with a trimmed isbn and their month."""
-    return (distinct_lines(lines).withColumn("isbn", strip("isbn")).where(is_book("isbn"))
+    cols = ["isbn", "issue_date", "units", "own_delta", "third_delta"]
+    return (distinct_lines(lines, cols).withColumn("isbn", strip("isbn")).where(is_book("isbn"))
             .withColumn("month", month_start("issue_date")))
 
 

@@ -56,7 +56,8 @@ def stock_reconciliation(lines: DataFrame, erp_lines: DataFrame, headers: DataFr
     neutral = (headers.where(F.col("doc_type") == NEUTRAL_DOC_TYPE)
                .select("issue_date", invoice_number("invoice_no").alias("invoice_no"))
                .where(F.col("invoice_no") != 0).distinct().withColumn("_neutral", F.lit(True)))
-    inv = distinct_lines(lines).join(neutral, ["issue_date", "invoice_no"], "left")
+    used = ["issue_date", "isbn", "fiscal_code", "units", "own_delta", "third_delta"]
+    inv = distinct_lines(lines, used).join(neutral, ["issue_date", "invoice_no"], "left")
     zero = F.col("_neutral").isNotNull() | strip("fiscal_code").isin(list(NEUTRAL_FISCAL_CODES))
     inv_side = inv.select(
         strip("isbn").alias("isbn"), month_start("issue_date").alias("month"), F.col("units").alias("sales"),
@@ -117,7 +118,7 @@ def billing_reconciliation(erp_lines: DataFrame, lines: DataFrame, rules: DataFr
     freight = (erp.groupBy(*key, "doc_no").agg(F.max("freight").alias("_f"))
                .groupBy(*key).agg(F.sum("_f").alias("erp_freight")))
     erp_side = items.join(freight, key, "full")
-    inv = distinct_lines(lines).where(F.year("issue_date").between(years[0], years[1]))
+    inv = distinct_lines(lines, ["issue_date", "title", "net"]).where(F.year("issue_date").between(years[0], years[1]))
     fr = is_freight("title")
     inv_side = inv.groupBy(*key).agg(
         F.sum(F.when(~fr & (F.col("net") != 0), F.col("net"))).alias("invoice_items"),
@@ -149,7 +150,7 @@ def billing_monthly_comparison(erp_lines: DataFrame, lines: DataFrame, rules: Da
     erp_items = diffs_input.groupBy(month).agg(F.sum("amount").alias("erp_items"))
     erp_freight = (diffs_input.groupBy("issue_date", "invoice_no", "doc_no").agg(F.max("freight").alias("_f"))
                    .groupBy(month_start("issue_date").alias("month")).agg(F.sum("_f").alias("erp_freight")))
-    inv = distinct_lines(lines).where(F.year("issue_date").between(years[0], years[1]))
+    inv = distinct_lines(lines, ["issue_date", "title", "net"]).where(F.year("issue_date").between(years[0], years[1]))
     fr = is_freight("title")
     inv_side = inv.groupBy(month).agg(F.sum(F.when(~fr, F.col("net"))).alias("invoice_items"),
                                       F.sum(F.when(fr, F.col("net"))).alias("invoice_freight"))
@@ -170,8 +171,9 @@ def billing_item_differences(erp_lines: DataFrame, lines: DataFrame, rules: Data
     erp_side = (erp.select("issue_date", invoice_number("invoice_no").alias("invoice_no"),
                            strip("isbn").alias("isbn"), (F.col("amount") * sign).alias("a"))
                 .groupBy(*key).agg(F.sum("a").alias("erp_items")))
-    inv = (distinct_lines(lines).where(F.year("issue_date").between(years[0], years[1])
-                                      & ~is_freight("title") & (F.col("net") != 0))
+    used = ["issue_date", "title", "net", "isbn"]
+    inv = (distinct_lines(lines, used).where(F.year("issue_date").between(years[0], years[1])
+                                            & ~is_freight("title") & (F.col("net") != 0))
            .withColumn("isbn", strip("isbn")))
     inv_side = inv.groupBy(*key).agg(F.sum("net").alias("invoice_items"))
     both = erp_side.join(inv_side, key, "full").select(
@@ -186,7 +188,8 @@ def billing_summary(items: DataFrame, lines: DataFrame) -> DataFrame:
               .groupBy(F.try_to_date(F.concat(month_text, F.lit("-01")), "yyyy-MM-dd").alias("month"))
               .agg(F.sum("quantity").alias("export_quantity"), F.sum("amount").alias("export_amount")))
     fr = is_freight("title")
-    inv = (distinct_lines(lines).groupBy(month_start("issue_date").alias("month"))
+    used = ["issue_date", "title", "units", "net"]
+    inv = (distinct_lines(lines, used).groupBy(month_start("issue_date").alias("month"))
            .agg(F.sum(F.when(~fr, F.col("units"))).alias("invoice_units"),
                 F.sum(F.when(~fr, F.col("net"))).alias("invoice_net"),
                 F.sum(F.when(fr, F.col("net"))).alias("invoice_freight")))

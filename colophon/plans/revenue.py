@@ -55,7 +55,8 @@ def sales_lines(lines: DataFrame, products: DataFrame, drop_programme: bool = Tr
 def monthly_revenue(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Monthly net revenue with and without programme titles, gap-filled with zeros."""
     prog = programme_isbns(products).withColumn("_prog", F.lit(True))
-    flagged = distinct_lines(lines).withColumn("isbn", strip("isbn")).join(prog, "isbn", "left")
+    flagged = (distinct_lines(lines, ["isbn", "issue_date", "net"]).withColumn("isbn", strip("isbn"))
+               .join(prog, "isbn", "left"))
     monthly = (flagged.groupBy(month_start("issue_date").alias("month"))
                .agg(F.sum("net").alias("net_total"),
                     F.sum(F.when(F.col("_prog").isNull(), F.col("net"))).alias("net_without_programme")))
@@ -67,7 +68,7 @@ def monthly_revenue(lines: DataFrame, products: DataFrame) -> DataFrame:
 def launch_backlist_revenue(lines: DataFrame, products: DataFrame,
                             horizons: tuple[int, ...] = (6, 12)) -> DataFrame:
     """Monthly net revenue of launch and backlist titles at each horizon, plus freight."""
-    distinct = distinct_lines(lines)
+    distinct = distinct_lines(lines, ["isbn", "title", "issue_date", "net"])
     months = distinct.select(month_start("issue_date").alias("month")).distinct()
     freight = (distinct.where(is_freight("title"))
                .groupBy(month_start("issue_date").alias("month")).agg(F.sum("net").alias("freight")))
@@ -220,7 +221,7 @@ def approx_distinct_titles_by_month(lines: DataFrame, rsd: float = 0.01) -> Data
 
 def year_over_year(lines: DataFrame, year: int = 2024, account: str | None = None) -> DataFrame:
     """Monthly net revenue of ``year`` against the year before, with year-to-date sums."""
-    sales = distinct_lines(lines).where(~is_freight("title"))
+    sales = distinct_lines(lines, ["title", "customer_group", "issue_date", "net"]).where(~is_freight("title"))
     if account is not None:
         sales = sales.where(strip("customer_group") == account)
     sales = sales.where(F.year("issue_date").isin(year, year - 1))

@@ -93,7 +93,7 @@ def isbn_daily_balances(history: DataFrame, products: DataFrame) -> DataFrame:
 def book_sales_by_day(lines: DataFrame) -> DataFrame:
     """Units of distinct invoice lines per book ISBN and day."""
     isbn = strip("isbn")
-    return (distinct_lines(lines).where(is_book(isbn))
+    return (distinct_lines(lines, ["isbn", "issue_date", "units"]).where(is_book(isbn))
             .groupBy(isbn.alias("isbn"), F.col("issue_date").alias("ledger_date"))
             .agg(F.sum("units").alias("units")))
 
@@ -200,7 +200,7 @@ def monthly_stock_valuation(ledger: DataFrame) -> DataFrame:
 
 def book_sales_by_month(lines: DataFrame) -> DataFrame:
     """Gross, net and units of distinct non-freight invoice lines per ISBN and month."""
-    return (distinct_lines(lines).where(~is_freight("title"))
+    return (distinct_lines(lines, ["title", "isbn", "issue_date", "gross", "net", "units"]).where(~is_freight("title"))
             .groupBy(strip("isbn").alias("isbn"), month_start("issue_date").alias("month"))
             .agg(F.sum("gross").alias("gross"), F.sum("net").alias("net"),
                  F.sum("units").alias("units")))
@@ -256,7 +256,7 @@ def title_margin(ledger: DataFrame, products: DataFrame, lines: DataFrame,
 
 def missing_royalty_rates(products: DataFrame, lines: DataFrame) -> DataFrame:
     """Book ISBNs sold whose product has no royalty rate (they take the default)."""
-    sold = distinct_lines(lines).select(strip("isbn").alias("isbn")).where(is_book("isbn")).distinct()
+    sold = distinct_lines(lines, ["isbn"]).select(strip("isbn").alias("isbn")).where(is_book("isbn")).distinct()
     return sold.join(products.where(F.col("royalty_rate").isNull())
                      .select(strip("isbn").alias("isbn")), "isbn")
 

@@ -88,3 +88,24 @@ def test_running_sum_totals_match_a_sequential_scan_with_one_hot_group(spark):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
         spark.conf.set("spark.sql.shuffle.partitions", "4")
     assert got == expected
+
+
+def test_distinct_lines_on_columns_equals_the_whole_row_distinct(spark):
+    from colophon.operators.rows import INVOICE_LINE_KEY, distinct_lines
+    from tests.builders import table
+    # Made-up invoice lines: one line copied many times, a null isbn,
+    # padded text and two lines that differ only in item_no.
+    base = {"issue_date": dt.date(2024, 3, 1), "branch": 1, "series": "1", "invoice_no": 10,
+            "customer_name": "A", "title": "T", "fiscal_code": "5102", "gross": 10, "net": 8,
+            "own_delta": -1, "third_delta": 0}
+    rows = [dict(base, item_no=1, isbn="978 ", units=1)] * 40
+    rows += [dict(base, item_no=2, isbn="978 ", units=1), dict(base, item_no=3, isbn=None, units=2)]
+    rows += [dict(base, item_no=3, isbn=None, units=2), dict(base, invoice_no=11, item_no=1, isbn="979", units=5)]
+    lines = table(spark, "invoice_lines", rows).repartition(5)
+    cols = ["isbn", "units", "issue_date"]
+    got = sorted(distinct_lines(lines, cols).collect())
+    whole = sorted(lines.distinct().select(*INVOICE_LINE_KEY, *cols).collect())
+    assert got == whole == sorted(distinct_lines(lines).select(*INVOICE_LINE_KEY, *cols).collect())
+    assert len(got) == 4
+    plan = distinct_lines(lines, cols)._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan
