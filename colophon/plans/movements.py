@@ -26,9 +26,24 @@ class DuplicatePrintRunError(ValueError):
     """Two print runs share an ISBN and date; costing cannot tell them apart."""
 
 
-def distinct_erp_lines(erp_lines: DataFrame) -> DataFrame:
-    """Each (source_file, row_no) once; a line delivered twice is a copy."""
-    return erp_lines.dropDuplicates(["source_file", "row_no"])
+# ERP lines equal in these columns are copies of one delivered line.
+ERP_LINE_KEY = ["source_file", "row_no"]
+
+
+def distinct_erp_lines(erp_lines: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """Each (source_file, row_no) once; a line delivered twice is a copy.
+
+    With ``cols``, only the key and those columns, de-duplicated as whole
+    projected rows (a hash aggregate rather than a sort; see
+    :func:`colophon.operators.rows.distinct_lines`).
+    """
+    if cols is None:
+        return erp_lines.dropDuplicates(ERP_LINE_KEY)
+    return erp_lines.select(*ERP_LINE_KEY, *[c for c in cols if c not in ERP_LINE_KEY]).distinct()
+
+
+# ERP columns that the signed movements read.
+MOVEMENT_INPUT = ["doc_no", "operation", "isbn", "issue_date", "quantity"]
 
 
 def customer_cutoffs(customers: DataFrame) -> DataFrame:
@@ -47,7 +62,7 @@ def signed_lines(erp_lines: DataFrame, headers: DataFrame, customers: DataFrame,
                  rules: DataFrame) -> DataFrame:
     """ERP lines with physical, consigned and event quantities (lines lacking a header or
     rule are dropped; see :func:`unmatched_erp_lines`)."""
-    lines = distinct_erp_lines(erp_lines).withColumn("operation", strip("operation"))
+    lines = distinct_erp_lines(erp_lines, MOVEMENT_INPUT).withColumn("operation", strip("operation"))
     head = headers.select("doc_no", "doc_type", F.col("issue_date").alias("_h_issue"), "end_date",
                           strip("tax_id").alias("_tax"))
     natures = rules.select(strip("operation").alias("operation"), "nature").dropDuplicates(["operation"])

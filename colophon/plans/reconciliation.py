@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from colophon.functions import business_text, invoice_number, is_book, is_freight, month_start, strip
 from colophon.operators.rows import distinct_lines, filter_any_nonzero
-from colophon.plans.movements import distinct_erp_lines
+from colophon.plans.movements import MOVEMENT_INPUT, distinct_erp_lines
 from colophon.sources.tables import MONEY
 
 # Fiscal codes of miscellaneous stock issues and receipts, which move no stock
@@ -45,7 +45,7 @@ def _erp_effects(lines: DataFrame, rules: DataFrame) -> DataFrame:
 def stock_reconciliation(lines: DataFrame, erp_lines: DataFrame, headers: DataFrame,
                          rules: DataFrame) -> DataFrame:
     """Invoice-side minus ERP-side sales, own and third-party stock per ISBN and month."""
-    erp = distinct_erp_lines(erp_lines)
+    erp = distinct_erp_lines(erp_lines, MOVEMENT_INPUT)
     head = headers.select("doc_no", strip("series").alias("_series"), "status", "doc_type",
                           strip("e_invoice_key").alias("_key"))
     with_head = erp.join(head, "doc_no", "left")
@@ -90,7 +90,8 @@ def last_divergence(differences: DataFrame, before=None) -> DataFrame:
 def duplicate_invoice_numbers(erp_lines: DataFrame) -> DataFrame:
     """ERP lines of documents sharing a non-zero invoice number with another document of
     the same company."""
-    lines = distinct_erp_lines(erp_lines).withColumn("company", strip("company")).withColumn(
+    lines = distinct_erp_lines(erp_lines, ["company", "invoice_no", "doc_no", "isbn"]).withColumn(
+        "company", strip("company")).withColumn(
         "_inv", invoice_number("invoice_no"))
     numbered = lines.where(F.col("_inv").isNotNull() & (F.col("_inv") != 0))
     shared = (numbered.groupBy("company", "_inv").agg(F.count_distinct("doc_no").alias("_docs"))
@@ -102,7 +103,8 @@ def duplicate_invoice_numbers(erp_lines: DataFrame) -> DataFrame:
 def _erp_billing(erp_lines: DataFrame, rules: DataFrame) -> DataFrame:
     sales_ops = (rules.where(F.col("sales_factor") != 0).select(strip("operation").alias("operation"))
                  .distinct())
-    erp = distinct_erp_lines(erp_lines).withColumn("operation", strip("operation")).join(
+    used = ["operation", "issue_date", "invoice_no", "doc_no", "amount", "freight"]
+    erp = distinct_erp_lines(erp_lines, used).withColumn("operation", strip("operation")).join(
         F.broadcast(sales_ops), "operation", "left_semi")
     sign = F.when(F.col("operation") == RETURN_OPERATION, F.lit(-1)).otherwise(F.lit(1))
     return erp.select("issue_date", invoice_number("invoice_no").alias("invoice_no"), "doc_no",
@@ -134,7 +136,8 @@ def billing_reconciliation(erp_lines: DataFrame, lines: DataFrame, rules: DataFr
 
 def billing_control_totals(erp_lines: DataFrame, rules: DataFrame) -> DataFrame:
     """Amount and freight per operation and month, after negating returns (month null = all)."""
-    erp = distinct_erp_lines(erp_lines).withColumn("operation", strip("operation"))
+    used = ["operation", "issue_date", "amount", "freight"]
+    erp = distinct_erp_lines(erp_lines, used).withColumn("operation", strip("operation"))
     sign = F.when(F.col("operation") == RETURN_OPERATION, F.lit(-1)).otherwise(F.lit(1))
     signed = erp.select("operation", month_start("issue_date").alias("month"),
                         (F.col("amount") * sign).alias("amount"), (F.col("freight") * sign).alias("freight"))
@@ -164,7 +167,8 @@ def billing_item_differences(erp_lines: DataFrame, lines: DataFrame, rules: Data
                              years: tuple[int, int] = (2019, 2024), tolerance: float = 0.005) -> DataFrame:
     """Item totals per (issue date, invoice number, ISBN) where the systems differ."""
     sales_ops = rules.where(F.col("sales_factor") != 0).select(strip("operation").alias("operation")).distinct()
-    erp = distinct_erp_lines(erp_lines).withColumn("operation", strip("operation")).join(
+    used = ["operation", "issue_date", "invoice_no", "isbn", "amount"]
+    erp = distinct_erp_lines(erp_lines, used).withColumn("operation", strip("operation")).join(
         F.broadcast(sales_ops), "operation", "left_semi")
     sign = F.when(F.col("operation") == RETURN_OPERATION, F.lit(-1)).otherwise(F.lit(1))
     key = ["issue_date", "invoice_no", "isbn"]
