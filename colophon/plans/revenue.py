@@ -42,10 +42,14 @@ def without_blocked(lines: DataFrame, blocked: list[tuple[int, int]] | None) ->
     return lines.join(F.broadcast(block), ["branch", "invoice_no"], "left_anti")
 
 
+# Invoice-line columns that the sales views read, beside the line key.
+SALES_COLUMNS = ["isbn", "title", "issue_date", "units", "gross", "net"]
+
+
 def sales_lines(lines: DataFrame, products: DataFrame, drop_programme: bool = True,
                 blocked: list[tuple[int, int]] | None = None) -> DataFrame:
     """Distinct non-freight lines with a trimmed ``isbn``, optionally without programme titles."""
-    out = distinct_lines(lines).where(~is_freight("title")).withColumn("isbn", strip("isbn"))
+    out = distinct_lines(lines, SALES_COLUMNS).where(~is_freight("title")).withColumn("isbn", strip("isbn"))
     out = without_blocked(out, blocked)
     if drop_programme:
         out = out.join(programme_isbns(products), "isbn", "left_anti")
@@ -187,7 +191,8 @@ def launch_date_mismatches(lines: DataFrame, products: DataFrame,
 def listed_buyer_sales(lines: DataFrame, buyers: list[str] | None = None,
                        buyer_group: str = "NATIONAL SCHOOL BOOK FUND") -> DataFrame:
     """Monthly net revenue per listed public buyer (freight included); month null = total."""
-    distinct = distinct_lines(lines).withColumn("tax_id", strip("tax_id"))
+    distinct = distinct_lines(lines, ["tax_id", "customer_group", "issue_date", "net"]).withColumn(
+        "tax_id", strip("tax_id"))
     if buyers:
         listed = lines.sparkSession.createDataFrame([(b,) for b in buyers], "tax_id string")
     else:
@@ -277,7 +282,8 @@ def title_lifecycle(lines: DataFrame, products: DataFrame,
 def lifecycle_variance(lines: DataFrame, products: DataFrame, account: str = "MEGASHELF",
                        year: int = 2024) -> DataFrame:
     """One account's launch and backlist revenue per month against the year before."""
-    own = distinct_lines(lines).where(strip("customer_group") == account)
+    # Copies share their group, so the lifecycle's own de-duplication still counts each line once.
+    own = lines.where(strip("customer_group") == account)
     life = title_lifecycle(own, products).where(F.year("month").isin(year, year - 1))
     is_cur = F.year("month") == year
     monthly = (life.groupBy("class", F.month("month").alias("month"))
@@ -300,7 +306,8 @@ def lifecycle_variance(lines: DataFrame, products: DataFrame, account: str = "ME
 def account_title_matrix(lines: DataFrame, products: DataFrame, account: str = "MEGASHELF",
                          scope: str = "launch") -> DataFrame:
     """One account's revenue and units per title and quarter, with a 'Total' row per quarter."""
-    own = distinct_lines(lines).where(strip("customer_group") == account)
+    # Copies share their group, so the lifecycle's own de-duplication still counts each line once.
+    own = lines.where(strip("customer_group") == account)
     life = title_lifecycle(own, products)
     if scope == "launch":
         rows = life.where(F.col("class") == "launch")
