@@ -72,3 +72,16 @@ def is_individual(tax_id: Column | str, exceptions: list[str] | None = None) ->
     if exceptions:
         flag = flag & ~F.coalesce(t.isin(list(exceptions)), F.lit(False))
     return flag
+
+
+def canonical_name(c: Column | str, rules: list[tuple[str, str]] | tuple = ()) -> Column:
+    """Repair truncated names: a value matching a rule's pattern (a regular expression
+    searched anywhere in it) is replaced whole by the rule's name.
+
+    Rules apply one after another, so a later rule sees the result of the
+    earlier ones. Null stays null; with no rules the column is unchanged.
+    """
+    out = _col(c)
+    for pattern, name in rules:
+        out = F.when(out.rlike(pattern), F.lit(name)).otherwise(out)
+    return out

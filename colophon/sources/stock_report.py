@@ -16,7 +16,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from colophon.functions import parse_count, parse_day_first, strip
+from colophon.functions import canonical_name, parse_count, parse_day_first, strip
 from colophon.operators.fill import DEFAULT_BLOCK_SIZE, fill_down
 
 # Prefix of the header line that names the product of the lines below.
@@ -39,12 +39,16 @@ BASE_FILE = r"stock-history-\d{2}(\.[^/]*)?$"
 DEFAULT_CUTOVER = date(2023, 1, 1)
 
 
-def parse_stock_report(grid: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+def parse_stock_report(grid: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE,
+                       name_rules: list[tuple[str, str]] | tuple = ()) -> DataFrame:
     """Flatten report grids into typed movement lines, one per dated line.
 
     ``product`` is the text after the prefix on the nearest preceding header
     line of the same file (by ``row_no``), trimmed; only the prefix is
-    removed. Quantities become integers, blank or null as 0.
+    removed. The report cuts long product names short; ``name_rules``
+    (pattern, full name) pairs restore them before any name lookup
+    (:func:`colophon.functions.canonical_name`). Quantities become
+    integers, blank or null as 0.
     """
     col_a = F.col("col_a")
     marker = F.when(col_a.startswith(PRODUCT_MARKER),
@@ -54,7 +58,7 @@ def parse_stock_report(grid: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) ->
     moves = filled.withColumn("movement_date", parse_day_first(col_a)).where(
         F.col("movement_date").isNotNull())
     return moves.select(
-        "source_file", "row_no", "product", "movement_date",
+        "source_file", "row_no", canonical_name("product", name_rules).alias("product"), "movement_date",
         strip("invoice_no").alias("invoice_no"), strip("customer_name").alias("customer_name"),
         strip("operation").alias("operation"),
         *[parse_count(c).alias(c) for c in QUANTITY_COLUMNS])

@@ -2,7 +2,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from colophon.functions import br_number, br_percent, is_book, is_digital, month_diff, parse_day_first, strip
+from colophon.functions import (
+    br_number, br_percent, canonical_name, is_book, is_digital, month_diff, parse_day_first, strip,
+)
 from colophon.plans.expenses import operating_expenses
 from tests.builders import table
 
@@ -40,3 +42,14 @@ def test_expense_text_expands_to_months(spark):
     out = operating_expenses(table(spark, "expense_series", rows)).orderBy("month").collect()
     assert [(r.month, float(r.amount)) for r in out] == [
         (dt.date(2021, 11, 1), 1234.50), (dt.date(2021, 12, 1), 99.00), (dt.date(2022, 1, 1), 7.5)]
+
+
+def test_canonical_name_applies_rules_in_order(spark):
+    # Made-up truncated titles and repair rules.
+    rules = [("^THE LONG ROAD", "THE LONG ROAD HOME"), ("ROAD HOME$", "THE LONG ROAD HOME (2nd ed.)"),
+             ("A.C", "ABC")]
+    df = spark.createDataFrame([("THE LONG ROAD H",), ("XAYC",), ("OTHER",), (None,)], "name string")
+    got = [r[0] for r in df.select(canonical_name("name", rules)).collect()]
+    # The first rule's result matches the second; "." is a pattern, not a literal dot.
+    assert got == ["THE LONG ROAD HOME (2nd ed.)", "ABC", "OTHER", None]
+    assert [r[0] for r in df.select(canonical_name("name")).collect()] == ["THE LONG ROAD H", "XAYC", "OTHER", None]

@@ -16,6 +16,15 @@ def _ledger(spark, grid, runs, lines=()):
     return stock.build_ledger(history, products, table(spark, "print_runs", runs), table(spark, "invoice_lines", list(lines)))
 
 
+def test_report_names_are_repaired_before_use(spark):
+    # Made-up report: the product header is cut short, as long names are in the report.
+    grid = [grid_row(MONTHLY, 1, "Produto: BOOK A WITH A VERY LO"),
+            grid_row(MONTHLY, 2, "03/01/2023", own_in="5", own_balance="5")]
+    rules = [("^BOOK A WITH A VERY", "BOOK A WITH A VERY LONG NAME")]
+    rows = parse_stock_report(table(spark, "stock_report", grid), name_rules=rules).collect()
+    assert [r.product for r in rows] == ["BOOK A WITH A VERY LONG NAME"]
+
+
 def test_report_product_prefix_only_is_removed(spark):
     grid = [grid_row(MONTHLY, 1, "Produto: Conto  "), grid_row(MONTHLY, 2, "03/01/2023", own_in="5", own_balance="5"),
             grid_row(MONTHLY, 3, "Total"), grid_row(MONTHLY, 4, "31/02/2023", own_balance="9")]
