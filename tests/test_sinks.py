@@ -33,3 +33,29 @@ def test_partitioned_refresh_replaces_only_the_refreshed_months(spark, sf0001):
         refresh_partitioned_table(spark, f"{out}/headers", fresh, "issue_date", cutoff)
         table = spark.read.parquet(f"{out}/headers").drop(MONTH_PARTITION).select(*headers.columns)
         assert _rows(table) == _rows(headers)
+
+
+def test_typed_csv_drops_the_index_column_and_keeps_declared_types(spark):
+    from pyspark.sql import types as T
+    from colophon.sources.files import read_typed_csv
+    out = tempfile.mkdtemp(prefix="colophon-test-")
+    # Made-up export with a leading unnamed index column and one bad number.
+    with open(f"{out}/runs.csv", "w", encoding="utf-8") as f:
+        f.write(",isbn,quantity,run_date\n0,978 ,1000,2023-03-01\n1,979,x,2023-04-02\n")
+    schema = T.StructType([T.StructField("isbn", T.StringType()), T.StructField("quantity", T.LongType()),
+                           T.StructField("run_date", T.DateType())])
+    df = read_typed_csv(spark, f"{out}/runs.csv", schema, index_column=True)
+    assert df.schema == schema
+    assert sorted(map(tuple, df.collect())) == [("978 ", 1000, dt.date(2023, 3, 1)), ("979", None, dt.date(2023, 4, 2))]
+
+
+def test_scan_with_lineage_tags_rows_with_their_file_or_period(spark):
+    from colophon.sources.files import scan_with_lineage
+    out = tempfile.mkdtemp(prefix="colophon-test-")
+    for name, n in (("stock-history-2023-01", 2), ("stock-history-2023-02", 3), ("stock-history-07", 1)):
+        spark.range(n).coalesce(1).write.parquet(f"{out}/site00/{name}")
+    tagged = scan_with_lineage(spark, f"{out}/site00/*", period_pattern=r"stock-history-(\d{4}-\d{2})/")
+    counts = {r[0]: r[1] for r in tagged.groupBy("source_file").count().collect()}
+    assert counts == {"2023-01": 2, "2023-02": 3, None: 1}
+    paths = scan_with_lineage(spark, f"{out}/site00/stock-history-07").select("source_file").collect()
+    assert len(paths) == 1 and "site00/stock-history-07/" in paths[0][0]
