@@ -66,3 +66,28 @@ def test_billing_control_totals_negate_returns_and_roll_up(spark):
             sums[key][1] += sign * Decimal(r["freight"])
     want = sorted([(k[0], k[1], a, f) for k, (a, f) in sums.items()], key=lambda r: tuple((x is None, str(x)) for x in r))
     assert _rows(got) == want
+
+
+def test_consigned_balance_differences_follow_the_running_sum(spark):
+    # Made-up report balances and consignment movements. "book a " and "BOOK A" are one
+    # product by name key; "TWIN" names two products, so its balances match no ISBN.
+    products = table(spark, "products", [{"isbn": "978A", "erp_name": "BOOK A"},
+                                         {"isbn": "978T1", "erp_name": "TWIN"},
+                                         {"isbn": "978T2", "erp_name": "twin "}])
+    d = [dt.date(2023, 1, day) for day in range(1, 8)]
+    reported = [("BOOK A", d[1], -5), ("book a ", d[1], -6), ("book a ", d[3], -5), ("BOOK A", d[5], -8),
+                ("BOOK A", d[6], -9), ("TWIN", d[1], 4)]
+    moves = [("978A", d[0], -3), ("978A", d[1], -2), ("978A", d[2], 0), ("978A", d[4], -3),
+             ("978A", d[4], -1), ("978A", d[6], 2), ("978T1", d[0], 4)]
+    history = spark.createDataFrame([(p, day, 0, t, 0) for p, day, t in reported],
+                                    "product string, balance_date date, own_balance bigint, "
+                                    "third_balance bigint, event_balance bigint")
+    mv = spark.createDataFrame(moves, "isbn string, issue_date date, consigned bigint")
+    got = movements.consigned_balance_differences(history, mv, products)
+    want = []
+    for day in sorted({r[1] for r in reported if r[0].strip().upper() == "BOOK A"}):
+        balance = max(t for p, dd, t in reported if p.strip().upper() == "BOOK A" and dd == day)
+        running = sum(c for i, dd, c in moves if i == "978A" and dd <= day)
+        if balance != running:
+            want.append(("978A", day, balance, running))
+    assert len(want) == 2 and _rows(got) == want
