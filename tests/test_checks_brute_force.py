@@ -91,3 +91,45 @@ def test_consigned_balance_differences_follow_the_running_sum(spark):
         if balance != running:
             want.append(("978A", day, balance, running))
     assert len(want) == 2 and _rows(got) == want
+
+
+def test_receipt_differences_match_a_per_day_comparison(spark):
+    # Made-up receipts and print runs: equal, unequal, a receipt split over two lines,
+    # an old and a recent run without receipt, a receipt without run, and a padded ISBN.
+    since = dt.date(2019, 1, 1)
+    d_old, d1, d2, d3 = dt.date(2018, 5, 1), dt.date(2020, 1, 2), dt.date(2020, 3, 4), dt.date(2021, 7, 8)
+    moves = [("978A", d1, "PRINTER RECEIPT", 1000), ("978A", d2, "PRINTER RECEIPT", 600),
+             ("978A", d2, "PRINTER RECEIPT", 400), ("978B", d1, "PRINTER RECEIPT", 500),
+             ("978C", d3, "PRINTER RECEIPT", 200), ("978A", d3, "SALE", -5)]
+    runs = [(" 978A", d1, 1000), ("978A", d2, 900), ("978B", d1, 450), ("978D", d_old, 300), ("978D", d3, 100)]
+    mv = spark.createDataFrame(moves, "isbn string, issue_date date, operation string, physical bigint")
+    pr = table(spark, "print_runs", [{"isbn": i, "run_date": d, "quantity": q, "cost": 1} for i, d, q in runs])
+    received, printed = defaultdict(int), defaultdict(int)
+    for i, d, op, q in moves:
+        if op == "PRINTER RECEIPT":
+            received[(i, d)] += q
+    for i, d, q in runs:
+        printed[(i.strip(), d)] += q
+    want = []
+    for key in set(received) | set(printed):
+        r, p = received.get(key), printed.get(key)
+        if p is None:
+            want.append((*key, r, None, "receipt without run"))
+        elif r is None:
+            if key[1] >= since:
+                want.append((*key, None, p, "run without receipt"))
+        elif r != p:
+            want.append((*key, r, p, "quantity differs"))
+    got = movements.receipt_differences(mv, pr, since).select("isbn", "day", "received", "printed", "status")
+    assert len(want) == 4 and _rows(got) == sorted(want, key=lambda r: tuple((x is None, str(x)) for x in r))
+
+
+def test_books_without_print_run_are_registered_physical_movers(spark):
+    # Made-up movements and register: an e-book, an unregistered ISBN, a zero-only mover.
+    moves = [("978A", 5), ("978B", -2), ("978E", 3), ("978X", 1), ("978Z", 0)]
+    products = table(spark, "products", [{"isbn": "978A ", "title": "A"}, {"isbn": "978B", "title": "B"},
+                                         {"isbn": "978E", "title": "E (ebook)"}, {"isbn": "978Z", "title": "Z"}])
+    pr = table(spark, "print_runs", [{"isbn": " 978A", "run_date": dt.date(2020, 1, 1), "quantity": 1, "cost": 1}])
+    mv = spark.createDataFrame(moves, "isbn string, physical bigint")
+    got = movements.books_without_print_run(mv, products, pr)
+    assert _rows(got) == [("978B",)]
