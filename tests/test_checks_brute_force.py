@@ -133,3 +133,19 @@ def test_books_without_print_run_are_registered_physical_movers(spark):
     mv = spark.createDataFrame(moves, "isbn string, physical bigint")
     got = movements.books_without_print_run(mv, products, pr)
     assert _rows(got) == [("978B",)]
+
+
+def test_last_divergence_per_isbn_and_measure(spark):
+    # Made-up monthly differences, with nulls, zeros and a month past the limit.
+    m = [dt.date(2023, k, 1) for k in range(1, 7)]
+    diffs = [("978A", m[0], 1, 0, None), ("978A", m[2], 0, -2, 0), ("978A", m[5], 3, 0, 0),
+             ("978B", m[1], 0, 0, 4), ("978B", m[3], None, 0, -1), ("978C", m[4], 0, 0, 0)]
+    df = spark.createDataFrame(diffs, "isbn string, month date, sales_diff bigint, own_diff bigint, third_diff bigint")
+    for before in (None, m[5]):
+        last = {}
+        for isbn, month, *vals in diffs:
+            for measure, v in zip(("sales", "own", "third"), vals):
+                if v not in (None, 0) and (before is None or month < before):
+                    last[(isbn, measure)] = max(last.get((isbn, measure), month), month)
+        want = sorted((i, meas, mo) for (i, meas), mo in last.items())
+        assert _rows(reconciliation.last_divergence(df, before)) == want
