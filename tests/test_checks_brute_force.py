@@ -149,3 +149,54 @@ def test_last_divergence_per_isbn_and_measure(spark):
                     last[(isbn, measure)] = max(last.get((isbn, measure), month), month)
         want = sorted((i, meas, mo) for (i, meas), mo in last.items())
         assert _rows(reconciliation.last_divergence(df, before)) == want
+
+
+def test_billing_monthly_comparison_counts_freight_once_per_document(spark):
+    # Made-up ERP lines (freight repeated on each line of a document, a delivered copy, a
+    # return, an operation outside sales) and invoice lines (a freight line, a copy, an old year).
+    j, f = dt.date(2023, 1, 10), dt.date(2023, 2, 3)
+    base = {"company": "1", "customer_name": "C", "isbn": "978", "erp_name": "B", "quantity": 1,
+            "unit_price": 1, "fiscal_code": "5102"}
+    erp = [dict(base, source_file="e", row_no=1, invoice_no="0007", doc_no=1, operation="SALE", issue_date=j,
+                amount=100, freight=6),
+           dict(base, source_file="e", row_no=2, invoice_no="0007", doc_no=1, operation="SALE", issue_date=j,
+                amount=50, freight=6),
+           dict(base, source_file="e", row_no=2, invoice_no="0007", doc_no=1, operation="SALE", issue_date=j,
+                amount=50, freight=6),
+           dict(base, source_file="e", row_no=3, invoice_no="8", doc_no=2, operation="SALES RETURN", issue_date=f,
+                amount=20, freight=1),
+           dict(base, source_file="e", row_no=4, invoice_no="9", doc_no=3, operation="TRANSFER", issue_date=f,
+                amount=999, freight=9)]
+    rules = table(spark, "operation_rules", [{"operation": "SALE", "sales_factor": 1},
+                                             {"operation": "SALES RETURN", "sales_factor": -1},
+                                             {"operation": "TRANSFER", "sales_factor": 0}])
+    line = {"branch": 1, "series": "1", "customer_name": "C", "fiscal_code": "5102", "gross": 0, "units": 1,
+            "own_delta": 0, "third_delta": 0, "isbn": "978"}
+    inv = [dict(line, invoice_no=7, item_no=1, issue_date=j, title="B", net=150),
+           dict(line, invoice_no=7, item_no=2, issue_date=j, title="Freight", net=6),
+           dict(line, invoice_no=7, item_no=2, issue_date=j, title="Freight", net=6),
+           dict(line, invoice_no=8, item_no=1, issue_date=f, title="B", net=-20),
+           dict(line, invoice_no=5, item_no=1, issue_date=dt.date(2010, 1, 5), title="B", net=70)]
+    got = reconciliation.billing_monthly_comparison(table(spark, "erp_lines", erp), table(spark, "invoice_lines", inv),
+                                                    rules, years=(2019, 2024))
+    cols = defaultdict(lambda: [Decimal(0)] * 4)
+    seen, doc_freight = set(), {}
+    for r in erp:
+        if (r["source_file"], r["row_no"]) in seen or r["operation"] == "TRANSFER":
+            continue
+        seen.add((r["source_file"], r["row_no"]))
+        sign = -1 if r["operation"] == "SALES RETURN" else 1
+        cols[r["issue_date"].replace(day=1)][0] += sign * r["amount"]
+        key = (r["issue_date"], int(r["invoice_no"]), r["doc_no"])
+        doc_freight[key] = max(doc_freight.get(key, sign * r["freight"]), sign * r["freight"])
+    for (day, _, _), fr in doc_freight.items():
+        cols[day.replace(day=1)][1] += fr
+    seen = set()
+    for r in inv:
+        key = (r["branch"], r["series"], r["invoice_no"], r["item_no"])
+        if key in seen or not 2019 <= r["issue_date"].year <= 2024:
+            continue
+        seen.add(key)
+        cols[r["issue_date"].replace(day=1)][3 if r["title"] == "Freight" else 2] += r["net"]
+    want = sorted((m, *v) for m, v in cols.items())
+    assert _rows(got) == want
