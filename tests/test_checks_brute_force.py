@@ -200,3 +200,30 @@ def test_billing_monthly_comparison_counts_freight_once_per_document(spark):
         cols[r["issue_date"].replace(day=1)][3 if r["title"] == "Freight" else 2] += r["net"]
     want = sorted((m, *v) for m, v in cols.items())
     assert _rows(got) == want
+
+
+def test_launch_histograms_bin_print_titles_launch_units(spark):
+    from colophon.plans import launches
+    # Made-up catalogue: two print books, an e-book, a programme title, an unregistered book,
+    # with a late line so that every horizon is mature.
+    products = table(spark, "products", [
+        {"isbn": "978A", "title": "A"}, {"isbn": "978B", "title": "B"},
+        {"isbn": "978E", "title": "E ebook"}, {"isbn": "978P", "title": "P", "collection": "Programme"}])
+    line = {"branch": 1, "series": "1", "customer_name": "C", "fiscal_code": "5102", "gross": 0, "net": 0,
+            "own_delta": 0, "third_delta": 0, "title": "T"}
+    sales = [("978A", dt.date(2020, 1, 5), 120), ("978A", dt.date(2020, 3, 5), 380), ("978A", dt.date(2020, 9, 1), 600),
+             ("978B", dt.date(2020, 2, 2), 50), ("978B", dt.date(2020, 2, 20), 950), ("978E", dt.date(2020, 1, 1), 10),
+             ("978P", dt.date(2020, 1, 1), 20), ("978U", dt.date(2020, 1, 1), 30), ("978A", dt.date(2023, 6, 1), 1)]
+    lines = table(spark, "invoice_lines", [dict(line, isbn=i, issue_date=d, units=u, invoice_no=n, item_no=1)
+                                           for n, (i, d, u) in enumerate(sales)])
+    got = launches.launch_histograms(lines, products, horizons=(1, 4, 12), lo=0.0, hi=1000.0, bins=20)
+    per_title = {r["isbn"]: r for r in launches.launch_sales(lines).collect()}
+    want = []
+    for n in (1, 4, 12):
+        values = [per_title[i][f"units_{n}"] for i in ("978A", "978B", "978U") if per_title[i][f"units_{n}"] is not None]
+        for b in range(1, 21):
+            lower, upper = (b - 1) * 50.0, b * 50.0
+            count = sum(1 for v in values if lower <= v < upper or (b == 20 and v == upper))
+            want.append((n, b, lower, upper, count))
+    assert sum(w[4] for w in want) > 0
+    assert sorted(map(tuple, got.select("horizon", "bin", "lower", "upper", "titles").collect())) == sorted(want)
