@@ -258,7 +258,7 @@ def missing_royalty_rates(products: DataFrame, lines: DataFrame) -> DataFrame:
     """Book ISBNs sold whose product has no royalty rate (they take the default)."""
     sold = distinct_lines(lines, ["isbn"]).select(strip("isbn").alias("isbn")).where(is_book("isbn")).distinct()
     return sold.join(products.where(F.col("royalty_rate").isNull())
-                     .select(strip("isbn").alias("isbn")), "isbn")
+                     .select(strip("isbn").alias("isbn")), "isbn", "left_semi")
 
 
 def ledger_isbns_without_title(ledger: DataFrame, products: DataFrame) -> DataFrame:

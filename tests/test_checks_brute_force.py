@@ -227,3 +227,52 @@ def test_launch_histograms_bin_print_titles_launch_units(spark):
             want.append((n, b, lower, upper, count))
     assert sum(w[4] for w in want) > 0
     assert sorted(map(tuple, got.select("horizon", "bin", "lower", "upper", "titles").collect())) == sorted(want)
+
+
+def _sold_lines(spark, sales):
+    line = {"branch": 1, "series": "1", "customer_name": "C", "fiscal_code": "5102", "gross": 0, "net": 1,
+            "own_delta": 0, "third_delta": 0, "issue_date": dt.date(2023, 1, 1), "units": 1}
+    return table(spark, "invoice_lines", [dict(line, isbn=i, title=t, invoice_no=n, item_no=1)
+                                          for n, (i, t) in enumerate(sales)])
+
+
+def test_reference_gaps_in_the_product_register(spark):
+    # Made-up register: a product listed twice without a rate, one with a rate, one without a
+    # launch date; sales include freight, a null ISBN, an unregistered book and merchandise.
+    products = table(spark, "products", [
+        {"isbn": "978A", "title": "A", "launch_date": dt.date(2020, 1, 1), "royalty_rate": 0.1},
+        {"isbn": "978B ", "title": "B", "launch_date": dt.date(2020, 1, 1)},
+        {"isbn": "978B", "title": "B", "launch_date": dt.date(2020, 1, 1)},
+        {"isbn": "978C", "title": "C"}])
+    sales = [("978A", "A"), (" 978B", "B"), ("978B", "B"), ("978C", "C"), ("978U", "U"), (None, "N"),
+             ("FRT", "Freight"), ("MRC1", "Mug")]
+    lines = _sold_lines(spark, sales)
+    reg = [("978A", 0.1, dt.date(2020, 1, 1)), ("978B", None, dt.date(2020, 1, 1)), ("978C", None, None)]
+    sold = {i.strip() for i, t in sales if i is not None}
+    books = {i for i in sold if "9" < i < "A"}
+    no_rate = sorted((i,) for i in books if any(r[0] == i and r[1] is None for r in reg))
+    assert _rows(stock.missing_royalty_rates(products, lines)) == no_rate == [("978B",), ("978C",)]
+    from colophon.plans.revenue import isbns_without_launch_date
+    sold_titles = {i.strip() for i, t in sales if i is not None and t != "Freight"}
+    no_launch = sorted((i,) for i in sold_titles if not any(r[0] == i and r[2] is not None for r in reg))
+    assert _rows(isbns_without_launch_date(lines, products)) == no_launch
+
+
+def test_report_names_against_the_register_and_the_erp(spark):
+    # Made-up names: case and padding differ, one ERP name belongs to two products.
+    products = table(spark, "products", [{"isbn": "978A", "erp_name": "Book A"}, {"isbn": "978T1", "erp_name": "TWIN"},
+                                         {"isbn": "978T2", "erp_name": "twin"}])
+    names = ["BOOK A ", "book a", "TWIN", "NEW BOOK"]
+    history = spark.createDataFrame([(n, dt.date(2023, 1, 1), 0, 0, 0) for n in names],
+                                    "product string, balance_date date, own_balance bigint, "
+                                    "third_balance bigint, event_balance bigint")
+    keys = Counter(n.strip().upper() for n in ("Book A", "TWIN", "twin"))
+    want = sorted((n,) for n in names if keys.get(n.strip().upper()) != 1)
+    assert _rows(stock.unmatched_report_names(history, products)) == want
+    base = {"company": "1", "customer_name": "C", "isbn": "978", "quantity": 1, "unit_price": 1, "amount": 1,
+            "freight": 0, "fiscal_code": "5102", "invoice_no": "1", "doc_no": 1, "operation": "SALE",
+            "issue_date": dt.date(2023, 1, 1), "source_file": "e"}
+    erp = table(spark, "erp_lines", [dict(base, erp_name=n, row_no=k) for k, n in enumerate([" book a", "Other"])])
+    moved = {" book a".strip().upper(), "OTHER"}
+    want = sorted((n,) for n in set(names) if n.strip().upper() not in moved)
+    assert _rows(movements.products_without_movements(history, erp)) == want
