@@ -276,3 +276,35 @@ def test_report_names_against_the_register_and_the_erp(spark):
     moved = {" book a".strip().upper(), "OTHER"}
     want = sorted((n,) for n in set(names) if n.strip().upper() not in moved)
     assert _rows(movements.products_without_movements(history, erp)) == want
+
+
+def test_billing_item_differences_keep_gaps_at_or_above_the_tolerance(spark):
+    # Made-up ERP and invoice items: equal, a cent apart (above the half-cent tolerance), a
+    # return, items on one side only, a zero-revenue invoice line and a freight line.
+    d = dt.date(2023, 4, 1)
+    base = {"company": "1", "customer_name": "C", "erp_name": "B", "quantity": 1, "unit_price": 1, "freight": 0,
+            "fiscal_code": "5102", "issue_date": d, "source_file": "e", "doc_no": 1}
+    erp = [("0001", "978A", "SALE", "10.00"), ("0002", "978A", "SALE", "10.00"), ("3", "978A", "SALE", "10.00"),
+           ("4", "978B", "SALES RETURN", "5.00"), ("5", "978C", "SALE", "7.00")]
+    erp_rows = [dict(base, invoice_no=n, isbn=i, operation=op, amount=Decimal(a), row_no=k)
+                for k, (n, i, op, a) in enumerate(erp)]
+    rules = table(spark, "operation_rules", [{"operation": "SALE", "sales_factor": 1},
+                                             {"operation": "SALES RETURN", "sales_factor": -1}])
+    line = {"branch": 1, "series": "1", "customer_name": "C", "fiscal_code": "5102", "gross": 0, "units": 1,
+            "own_delta": 0, "third_delta": 0, "issue_date": d}
+    inv = [(1, "978A", "B", "10.00"), (2, "978A", "B", "10.00"), (3, "978A", "B", "10.01"),
+           (4, "978B", "B", "-5.00"), (6, "978D", "B", "3.00"), (6, "978E", "B", "0"), (6, None, "Freight", "2.00")]
+    inv_rows = [dict(line, invoice_no=n, item_no=k, isbn=i, title=t, net=Decimal(v)) for k, (n, i, t, v) in enumerate(inv)]
+    got = reconciliation.billing_item_differences(table(spark, "erp_lines", erp_rows),
+                                                  table(spark, "invoice_lines", inv_rows), rules,
+                                                  years=(2019, 2024), tolerance=0.005)
+    sides = defaultdict(lambda: [Decimal(0), Decimal(0)])
+    for n, i, op, a in erp:
+        sides[(d, int(n), i)][0] += (-1 if op == "SALES RETURN" else 1) * Decimal(a)
+    for n, i, t, v in inv:
+        if t != "Freight" and Decimal(v) != 0:
+            sides[(d, n, i)][1] += Decimal(v)
+    want = sorted((*k, e.quantize(Decimal("0.01")), v.quantize(Decimal("0.01")))
+                  for k, (e, v) in sides.items() if abs(e - v) >= Decimal("0.005"))
+    assert len(want) == 3
+    assert _rows(got) == want
