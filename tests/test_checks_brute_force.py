@@ -308,3 +308,22 @@ def test_billing_item_differences_keep_gaps_at_or_above_the_tolerance(spark):
                   for k, (e, v) in sides.items() if abs(e - v) >= Decimal("0.005"))
     assert len(want) == 3
     assert _rows(got) == want
+
+
+def test_unmatched_erp_lines_give_one_row_per_reason(spark):
+    # Made-up ERP lines: matched, headerless, ruleless, both, and a delivered copy.
+    base = {"company": "1", "customer_name": "C", "isbn": "978", "erp_name": "B", "quantity": 1, "unit_price": 1,
+            "amount": 1, "freight": 0, "fiscal_code": "5102", "invoice_no": "1", "issue_date": dt.date(2023, 1, 1),
+            "source_file": "e"}
+    erp = [(1, 10, "SALE"), (2, 99, "SALE"), (3, 10, " GIFT "), (4, 98, "GIFT"), (4, 98, "GIFT")]
+    erp_rows = [dict(base, row_no=r, doc_no=doc, operation=op) for r, doc, op in erp]
+    headers = table(spark, "invoice_headers", [{"doc_no": 10}])
+    rules = table(spark, "operation_rules", [{"operation": "SALE ", "sales_factor": 1}])
+    got = movements.unmatched_erp_lines(table(spark, "erp_lines", erp_rows), headers, rules)
+    want = []
+    for r, doc, op in sorted(set(erp)):
+        if doc != 10:
+            want.append((r, "header"))
+        if op.strip() != "SALE":
+            want.append((r, "operation"))
+    assert sorted(map(tuple, got.select("row_no", "reason").collect())) == sorted(want)
