@@ -327,3 +327,25 @@ def test_unmatched_erp_lines_give_one_row_per_reason(spark):
         if op.strip() != "SALE":
             want.append((r, "operation"))
     assert sorted(map(tuple, got.select("row_no", "reason").collect())) == sorted(want)
+
+
+def test_unresolved_consignment_names_on_consigning_lines_only(spark):
+    from colophon.plans import consignment
+    # Made-up report lines: consignment moves under known and unknown customers and products,
+    # a null customer, and a non-consignment line whose unknown names must not count.
+    cols = ["product", "customer_name", "third_in", "third_out", "event_in", "event_out"]
+    spliced_rows = [("BOOK A", " Shop One", 5, 0, 0, 0), ("book a", "Shop Two", 0, 2, 0, 0),
+                    ("MYSTERY", "Shop One", 0, 0, 1, 0), ("BOOK A", None, 0, 0, 0, 3),
+                    ("GHOST", "Nobody", 0, 0, 0, 0)]
+    spliced = spark.createDataFrame(spliced_rows, "product string, customer_name string, third_in bigint, "
+                                    "third_out bigint, event_in bigint, event_out bigint")
+    headers = table(spark, "invoice_headers", [{"doc_no": 1, "customer_name": "Shop One "}])
+    products = table(spark, "products", [{"isbn": "978A", "erp_name": "BOOK A"}])
+    moving = [dict(zip(cols, r)) for r in spliced_rows if any(r[2:])]
+    known = {"Shop One"}
+    want = {("customer", n) for n in {(r["customer_name"].strip() if r["customer_name"] else None) for r in moving}
+            if n not in known}
+    want |= {("product", r["product"]) for r in moving if r["product"].strip().upper() != "BOOK A"}
+    got = consignment.unresolved_consignment_names(spliced, headers, products)
+    assert _rows(got) == sorted(want, key=lambda r: tuple((x is None, str(x)) for x in r))
+    assert ("customer", None) in want and ("product", "GHOST") not in want
