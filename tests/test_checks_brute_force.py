@@ -349,3 +349,30 @@ def test_unresolved_consignment_names_on_consigning_lines_only(spark):
     got = consignment.unresolved_consignment_names(spliced, headers, products)
     assert _rows(got) == sorted(want, key=lambda r: tuple((x is None, str(x)) for x in r))
     assert ("customer", None) in want and ("product", "GHOST") not in want
+
+
+def test_title_scorecard_lifetime_balance_and_loss(spark):
+    from colophon.plans import launches
+    # Made-up books: A sells over three months and has balances before, on and after its last
+    # sales month end; B has no print run and no balances; M is merchandise.
+    products = table(spark, "products", [{"isbn": "978A", "erp_name": "BOOK A"}, {"isbn": "978B", "erp_name": "BOOK B"}])
+    sales = [("978A", dt.date(2022, 11, 20), 30), ("978A", dt.date(2023, 1, 3), 12), ("978A", dt.date(2023, 1, 28), -2),
+             ("978B", dt.date(2023, 1, 9), 4), ("MRC1", dt.date(2023, 2, 1), 9)]
+    line = {"branch": 1, "series": "1", "customer_name": "C", "fiscal_code": "5102", "gross": 0, "net": 0,
+            "own_delta": 0, "third_delta": 0, "title": "T"}
+    lines = table(spark, "invoice_lines", [dict(line, isbn=i, issue_date=d, units=u, invoice_no=n, item_no=1)
+                                           for n, (i, d, u) in enumerate(sales)])
+    runs = table(spark, "print_runs", [{"isbn": "978A", "run_date": dt.date(2022, 10, 1), "quantity": 100, "cost": 500},
+                                       {"isbn": "978A", "run_date": dt.date(2023, 5, 1), "quantity": 50, "cost": 300}])
+    balances = [("BOOK A", dt.date(2022, 12, 1), 60, 5, 0), ("book a ", dt.date(2023, 1, 31), 50, 4, 1),
+                ("BOOK A", dt.date(2023, 2, 15), 40, 4, 1)]
+    history = spark.createDataFrame(balances, "product string, balance_date date, own_balance bigint, "
+                                    "third_balance bigint, event_balance bigint")
+    got = {r["isbn"]: r for r in launches.title_scorecard(lines, products, runs, history).collect()}
+    assert set(got) == {"978A", "978B"}
+    a = got["978A"]
+    assert (a["lifetime_units"], a["months_on_sale"]) == (40, 3)
+    assert (a["own_balance"], a["third_balance"], a["event_balance"]) == (50, 4, 1)
+    assert a["loss"] == 150 - 40 - (50 + 4 + 1)
+    b = got["978B"]
+    assert (b["lifetime_units"], b["months_on_sale"], b["own_balance"], b["loss"]) == (4, 1, None, None)
