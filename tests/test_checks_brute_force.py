@@ -4,7 +4,7 @@ import datetime as dt
 from collections import Counter, defaultdict
 from decimal import Decimal
 
-from colophon.plans import movements, reconciliation, stock
+from colophon.plans import invoices, movements, reconciliation, stock
 from tests.builders import table
 
 
@@ -376,3 +376,46 @@ def test_title_scorecard_lifetime_balance_and_loss(spark):
     assert a["loss"] == 150 - 40 - (50 + 4 + 1)
     b = got["978B"]
     assert (b["lifetime_units"], b["months_on_sale"], b["own_balance"], b["loss"]) == (4, 1, None, None)
+
+
+def test_lines_without_header_match_no_usable_header(spark):
+    # Made-up invoices: a padded tax id that still matches, a line copied twice, a header of
+    # a correction letter and one numbered 0 (neither identifies an invoice), a header of the
+    # other branch, and a line with no tax id.
+    d = dt.date(2023, 4, 3)
+    headers = [(1, "LUMEN EDITORIAL LTDA", "000101", d, "T1", "1", "SALE"),
+               (2, "LUMEN EDITORIAL LTDA", "000102", d, "T2", "CC", "SALE"),
+               (3, "LUMEN EDITORIAL LTDA", "0", d, "T3", "1", "SALE"),
+               (4, "OTHER LTDA", "000104", d, "T4", "1", "SALE"),
+               (5, "LUMEN EDITORIAL LTDA", "000105", d, "T5", "1", "GIFT")]
+    lines = [(d, 1, "1", 101, 1, " T1 "), (d, 1, "1", 101, 2, "T1"), (d, 1, "1", 102, 1, "T2"),
+             (d, 1, "1", 102, 1, "T2"), (d, 1, "1", 0, 1, "T3"), (d, 2, "1", 104, 1, "T4"),
+             (d, 1, "1", 104, 1, "T4"), (d, 1, "1", 105, 1, None), (d, 1, "1", 105, 2, "T5")]
+    header_df = table(spark, "invoice_headers", [
+        {"doc_no": n, "company": c, "invoice_no": i, "issue_date": day, "tax_id": t, "series": s, "operation": o}
+        for n, c, i, day, t, s, o in headers])
+    line_df = table(spark, "invoice_lines", [
+        {"issue_date": day, "branch": b, "series": s, "invoice_no": i, "item_no": k, "tax_id": t, "isbn": "978"}
+        for day, b, s, i, k, t in lines])
+    usable = set()
+    for _, c, i, day, t, s, _ in headers:
+        if s.strip() != "CC" and int(i) != 0:
+            usable.add((day, 1 if c.strip() == "LUMEN EDITORIAL LTDA" else 2, int(i), t.strip()))
+    want = sorted({(b, s, i, k) for day, b, s, i, k, t in lines
+                   if t is None or (day, b, i, t.strip()) not in usable})
+    imported = invoices.import_invoice_lines(line_df, header_df)
+    got = invoices.lines_without_header(imported).select("branch", "series", "invoice_no", "item_no")
+    assert _rows(got) == want
+
+
+def test_ledger_isbns_without_title_are_calendar_books_off_the_register(spark):
+    # Made-up ledger keys: a padded register ISBN that still counts as titled, a non-book
+    # code, an ISBN seen only outside the calendar, and one ISBN on several days.
+    ledger = spark.createDataFrame(
+        [("978A", True), ("978A", True), ("978B", True), ("978C", False), ("978D", True),
+         ("ABC", True), ("0123", True)], "isbn string, in_calendar boolean")
+    products = table(spark, "products", [{"isbn": " 978B "}, {"isbn": "978X"}])
+    titled = {"978B", "978X"}
+    want = sorted({(i,) for i, cal in ledger.collect()
+                   if cal and "9" < i < "A" and i not in titled})
+    assert _rows(stock.ledger_isbns_without_title(ledger, products)) == want
