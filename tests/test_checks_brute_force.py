@@ -419,3 +419,41 @@ def test_ledger_isbns_without_title_are_calendar_books_off_the_register(spark):
     want = sorted({(i,) for i, cal in ledger.collect()
                    if cal and "9" < i < "A" and i not in titled})
     assert _rows(stock.ledger_isbns_without_title(ledger, products)) == want
+
+
+def _interpolated(values, p):
+    s = sorted(values)
+    pos = p * (len(s) - 1)
+    lo = int(pos)
+    hi = min(lo + 1, len(s) - 1)
+    return s[lo] + (s[hi] - s[lo]) * (pos - lo)
+
+
+def test_launch_outliers_exceed_the_median_fence_of_their_horizon(spark):
+    from colophon.plans import launches
+    # Made-up catalogue: eight print books with one far-selling launch, an e-book and a
+    # programme title that sell more still but are not print titles, a book with two lines on
+    # its launch month, and a late line so that every horizon is mature.
+    products = table(spark, "products", [{"isbn": f"978{c}", "title": c} for c in "ABCDEFGH"]
+                     + [{"isbn": "978E1", "title": "E1 ebook"},
+                        {"isbn": "978P1", "title": "P1", "collection": "Programme"}])
+    line = {"branch": 1, "series": "1", "customer_name": "C", "fiscal_code": "5102", "gross": 0, "net": 0,
+            "own_delta": 0, "third_delta": 0, "title": "T"}
+    sales = [("978A", dt.date(2021, 1, 4), 10), ("978B", dt.date(2021, 1, 4), 12), ("978C", dt.date(2021, 1, 4), 11),
+             ("978D", dt.date(2021, 1, 4), 13), ("978E", dt.date(2021, 1, 4), 9), ("978F", dt.date(2021, 1, 4), 10),
+             ("978G", dt.date(2021, 1, 4), 7), ("978G", dt.date(2021, 1, 20), 5), ("978H", dt.date(2021, 1, 4), 500),
+             ("978H", dt.date(2021, 6, 4), 900), ("978A", dt.date(2021, 3, 1), 40), ("978E1", dt.date(2021, 1, 4), 5000),
+             ("978P1", dt.date(2021, 1, 4), 4000), ("978A", dt.date(2024, 6, 1), 1)]
+    lines = table(spark, "invoice_lines", [dict(line, isbn=i, issue_date=d, units=u, invoice_no=n, item_no=1)
+                                           for n, (i, d, u) in enumerate(sales)])
+    per_title = {r["isbn"]: r for r in launches.launch_sales(lines).collect()}
+    print_isbns = [f"978{c}" for c in "ABCDEFGH"]
+    want = []
+    for n in (1, 4, 12):
+        values = {i: per_title[i][f"units_{n}"] for i in print_isbns if per_title[i][f"units_{n}"] is not None}
+        q1, med, q3 = (_interpolated(values.values(), p) for p in (0.25, 0.5, 0.75))
+        fence = med + 1.5 * (q3 - q1)
+        want += sorted([(n, i, v) for i, v in values.items() if v > fence], key=lambda r: (-r[2], r[1]))
+    assert any(i == "978H" for _, i, _ in want)
+    got = launches.launch_outliers(lines, products, horizons=(1, 4, 12), k=1.5)
+    assert [(r["horizon"], r["isbn"], r["value"]) for r in got.collect()] == want
