@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from colophon.llm import repeats
 from colophon.llm.repeats import MIX, binary_array, covered, per_row, routed, runs, words_at
-from colophon.llm.words import split_words, text_column
+from colophon.llm.words import Words, number_pairs, split_words, text_column
 
 GROUP = 3  # words of a minimiser: single words are too common to deal out windows by
 
@@ -52,9 +52,7 @@ def sort_windows(length: int):
     def sort(text: bytes, sizes: np.ndarray, windows: np.ndarray):
         """Record and offset of every window in sorted order, and whether it equals the one before."""
         bounds = np.concatenate([[0], np.flatnonzero(np.frombuffer(text, "u1") == 32) + 1])
-        words = pa.Array.from_buffers(pa.binary(), len(bounds) - 1,
-                                      [None, pa.py_buffer(bounds.astype("i4")), pa.py_buffer(text)])
-        names = words.dictionary_encode().indices.to_numpy().astype("u8")
+        names = Words(text, bounds, bounds[:0]).array().dictionary_encode().indices.to_numpy().astype("u8")
         counts = windows + length - 1
         base = np.cumsum(counts, dtype=np.int64) - counts
         record = np.repeat(np.arange(len(windows), dtype="i4"), windows)
@@ -62,26 +60,15 @@ def sort_windows(length: int):
         # Number the distinct sequences of 2, 4, 8 ... words by sorting pairs of shorter ones.
         span = 1
         while 2 * span < length:
-            names, _, _ = _pairs(names[:-span], names[span:])
+            names, _, _ = number_pairs(names[:-span], names[span:])
             span *= 2
         at = base[record] + offset
-        _, order, same = _pairs(names[at], names[at + length - span])
+        _, order, same = number_pairs(names[at], names[at + length - span])
         return record[order], offset[order], same
 
     return sort
 
 
-def _pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A number for each distinct pair, the sorted order, and whether each pair in it equals the one before."""
-    keys = (left << np.uint64(32)) | right
-    order = np.argsort(keys)
-    keys = keys[order]
-    same = np.concatenate([[False], keys[1:] == keys[:-1]])
-    names = np.empty(len(keys), "u8")
-    names[order] = np.cumsum(~same)
-    return names, order, same
-
-
 def _cut(texts: pa.Array, row: np.ndarray, start: np.ndarray, stop: np.ndarray) -> list[pa.Array]:
     words = split_words(*text_column(texts))
     count = np.diff(words.docs)

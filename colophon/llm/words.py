@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SPACES = np.zeros(256, bool)
 SPACES[[9, 10, 11, 12, 13, 32]] = True
@@ -49,13 +51,27 @@ def text_column(batch_column: pa.Array) -> tuple[bytes, np.ndarray]:
     return (data[int(offsets[0]):int(offsets[-1])].to_pybytes() if data and len(texts) else b""), offsets - offsets[0]
 
 
-def portions(column: pa.Array, size: int = 4 << 20):
-    """Slices (first row, past the last row) of a column of texts, of about ``size`` bytes each."""
-    lengths = np.diff(np.frombuffer(column.cast(pa.binary()).buffers()[1], "i4")[column.offset:column.offset + len(column) + 1])
-    ends = np.cumsum(lengths, dtype=np.int64)
-    first = 0
-    while first < len(column):
-        start = ends[first - 1] if first else 0
-        last = max(first + 1, int(np.searchsorted(ends, start + size, "right")))
-        yield first, last
-        first = last
+def number_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A number for each distinct pair, the sorted order, and whether each pair in it equals the one before.
+
+    Applied to the numbers of neighbouring words, then of those pairs and so on, it numbers word sequences.
+    """
+    keys = (left << np.uint64(32)) | right
+    order = np.argsort(keys)
+    keys = keys[order]
+    same = np.concatenate([np.zeros(min(1, len(keys)), bool), keys[1:] == keys[:-1]])
+    names = np.empty(len(keys), "u8")
+    names[order] = np.cumsum(~same)
+    return names, order, same
+
+
+def portions(batches: Iterator[pa.RecordBatch], column: int | str, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of one text column."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        first = 0
+        while first < len(ends):
+            start = ends[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(ends, start + size, "right")))
+            yield batch.slice(first, last - first)
+            first = last
