@@ -27,11 +27,13 @@ class Words:
                                      [None, pa.py_buffer(self.bounds.astype("i4")), pa.py_buffer(self.text)])
 
 
-def split_words(data: bytes, offsets: np.ndarray) -> Words:
-    """Words of the texts that ``offsets`` cut ``data`` into."""
+def split_words(data: bytes, offsets: np.ndarray, cuts: np.ndarray | None = None) -> Words:
+    """Words of the texts that ``offsets`` cut ``data`` into; ``cuts`` are places where a word ends as well."""
     letters = ~SPACES[np.frombuffer(data, "u1")]
     starts = np.zeros(len(data) + 1, bool)
     starts[offsets] = True
+    if cuts is not None:
+        starts[cuts] = True
     stops = starts.copy()
     starts[1:] |= ~letters
     stops[:-1] |= ~letters
