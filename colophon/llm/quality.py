@@ -39,7 +39,7 @@ def good_line(line: str) -> bool:
     if not line.endswith(SENTENCE_ENDS):
         return False
     words = line.count(" ") + 1
-    if 10 * sum(map(line.count, SYMBOLS)) > words or 3 * len(SEPARATORS.findall(line)) > words:
+    if 4 * sum(map(line.count, SYMBOLS)) > words or 3 * len(SEPARATORS.findall(line)) > words:
         return False
     if "!!" in line or "??" in line:
         if 5 * len(SHOUTS.findall(line)) > words:
