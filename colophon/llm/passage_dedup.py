@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colophon.llm import repeats
-from colophon.llm.repeats import MIX, binary_array, covered, per_row, routed, runs, words_at
+from colophon.llm.repeats import MIX, binary_array, joined, routed, runs, without, words_at
 from colophon.llm.words import Words, number_pairs, split_words, text_column
 
 GROUP = 3  # words of a minimiser: single words are too common to deal out windows by
@@ -50,7 +50,7 @@ def _to_rows(length: int):
 
 def sort_windows(length: int):
     def sort(text: bytes, sizes: np.ndarray, windows: np.ndarray):
-        """Record and offset of every window in sorted order, and whether it equals the one before."""
+        """Record and offset of the windows that occur twice or more, sorted, and whether each equals the one before."""
         bounds = np.concatenate([[0], np.flatnonzero(np.frombuffer(text, "u1") == 32) + 1])
         names = Words(text, bounds, bounds[:0]).array().dictionary_encode().indices.to_numpy().astype("u8")
         counts = windows + length - 1
@@ -64,28 +64,23 @@ def sort_windows(length: int):
             span *= 2
         at = base[record] + offset
         _, order, same = number_pairs(names[at], names[at + length - span])
-        return record[order], offset[order], same
+        twins = np.flatnonzero(same | np.append(same[1:], False))
+        order = order[twins]
+        return record[order], offset[order], same[twins]
 
     return sort
 
 
 def _cut(texts: pa.Array, row: np.ndarray, start: np.ndarray, stop: np.ndarray) -> list[pa.Array]:
     words = split_words(*text_column(texts))
-    count = np.diff(words.docs)
-    gone = covered(int(words.docs[-1]), start + words.docs[row], stop + words.docs[row])
-    begins = gone & ~np.concatenate([[False], gone[:-1]])
-    inner = words.docs[1:-1]
-    inner = inner[(inner > 0) & (inner < len(gone))]
-    begins[inner] = gone[inner]
-    sizes = np.diff(words.bounds)
-    letters = np.repeat(~gone, sizes)
-    last = np.searchsorted(np.flatnonzero(~gone), words.docs[1:]) - 1  # the last word kept of each text has no space after it
-    ends = words.bounds[1:][~gone] - 1
-    bytes_ = per_row(letters, words.bounds[words.docs])
-    letters[ends[last[bytes_ > 0]]] = False
-    kept = np.frombuffer(words.text, "u1")[letters].tobytes()
-    return [binary_array(kept, np.maximum(bytes_ - 1, 0)), pa.array(count), pa.array(per_row(gone, words.docs)),
-            pa.array(per_row(begins, words.docs))]
+    row, start, stop = joined(row, start + words.docs[row], stop + words.docs[row])
+    count, removed = np.diff(words.docs), np.bincount(row, stop - start, len(texts)).astype("i8")
+    start, stop = words.bounds[start], words.bounds[stop]
+    size = np.diff(words.bounds[words.docs]) - np.bincount(row, stop - start, len(texts)).astype("i8")
+    ends = np.cumsum(size)
+    last = ends[size > 0] - 1  # no space follows the last word of a text
+    kept = without(without(words.text, start, stop), last, last + 1)
+    return [binary_array(kept, np.maximum(size - 1, 0)), pa.array(count), pa.array(removed), pa.array(np.bincount(row, minlength=len(texts)))]
 
 
 def remove_repeated_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 13) -> DataFrame:

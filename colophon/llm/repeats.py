@@ -33,7 +33,7 @@ from colophon.llm.storage import stored
 
 LAST = np.iinfo(np.int64).max  # stands for a null document number: it sorts after all others
 SLICE_BYTES = 4 << 20
-PORTION_BYTES = 16 << 20
+PORTION_BYTES = 8 << 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -72,7 +72,7 @@ def _packed(arrays: list[np.ndarray], dtypes: tuple[str, ...], text: bytes = b""
     planes = [np.ascontiguousarray(a, dtype=d).view("u1").reshape(len(a), -1).T.tobytes()
               for a, d in zip(arrays, dtypes)]
     body = b"".join([len(arrays[0]).to_bytes(8, "little"), *planes, text])
-    return len(body).to_bytes(8, "little") + pa.Codec("zstd", 3).compress(body, asbytes=True)
+    return len(body).to_bytes(8, "little") + pa.Codec("zstd", 1).compress(body, asbytes=True)
 
 
 def _unpacked(payload: bytes, dtypes: tuple[str, ...]) -> tuple[list[np.ndarray], bytes]:
@@ -140,6 +140,13 @@ def runs(hashes: np.ndarray, offsets: np.ndarray, group: int, length: int):
     return doc[fits], first[fits], count[fits], least[first[fits]]
 
 
+def _new_stretches(text: bytes, begin: np.ndarray, end: np.ndarray, ids: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+    """The stretches, and which of them no smaller document has in full; they must come by document number."""
+    seen: dict[bytes, int] = {}
+    pieces = [text[a:b] for a, b in zip(begin.tolist(), end.tolist())]
+    return pieces, np.fromiter((seen.setdefault(p, i) == i for p, i in zip(pieces, ids.tolist())), bool, len(ids))
+
+
 def routed(ids, tags, docs, starts, windows, keys, text: bytes, begin, end, buckets: int) -> Iterator[dict]:
     """One row per bucket with the records of a slice; ``begin`` and ``end`` bound each record's bytes."""
     if not len(docs):
@@ -149,9 +156,7 @@ def routed(ids, tags, docs, starts, windows, keys, text: bytes, begin, end, buck
     order = np.lexsort((ids, home))  # by document number, so the smallest document is seen first
     ids, tags, starts, windows, home = ids[order], tags[order], starts[order], windows[order], home[order]
     begin, end = begin[order], end[order]
-    seen: dict[bytes, int] = {}
-    pieces = [text[a:b] for a, b in zip(begin.tolist(), end.tolist())]
-    new = np.fromiter((seen.setdefault(p, i) == i for p, i in zip(pieces, ids.tolist())), bool, len(ids))
+    pieces, new = _new_stretches(text, begin, end, ids)
     sizes = np.where(new, end - begin, 0)
     # Decided windows need no partner: any bucket can pass them on, so they are dealt out by document.
     home = np.where(new, home, (ids.astype("u8") * MIX >> np.uint64(20)) % np.uint64(buckets)).astype(np.int64)
@@ -176,13 +181,15 @@ def _runs_of(marked: np.ndarray, bases: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def decide(r: Records, length: int, sort_windows: Callable) -> tuple[list[np.ndarray], Records]:
     """Repeated spans (ids, tags, start, stop) of some records, and the records that still hold other windows."""
-    known = r.sizes == 0
+    ends = np.cumsum(r.sizes, dtype=np.int64)
+    order = np.argsort(r.ids, kind="stable")
+    pieces, new = _new_stretches(r.text, (ends - r.sizes)[order], ends[order], r.ids[order])
+    new &= r.sizes[order] > 0
+    live = Records(*(getattr(r, f.name)[order[new]] for f in fields(r)[:-1]), b"".join(compress(pieces, new.tolist())))
+    known = order[~new]
     spans = [[r.ids[known], r.tags[known], r.starts[known], r.starts[known] + r.windows[known] + length - 1]]
-    live = Records(*(getattr(r, f.name)[~known] for f in fields(r)[:-1]), r.text)
     if len(live.ids):
         record, offset, same = sort_windows(live.text, live.sizes, live.windows)
-        twins = same | np.append(same[1:], False)
-        record, offset, same = record[twins], offset[twins], same[twins]
         marked = np.zeros(int(live.windows.sum()), bool)
         base = np.cumsum(live.windows, dtype=np.int64) - live.windows
         if len(record):
@@ -258,14 +265,14 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, length: int, tex
 
 
 def cut_repeats(docs: DataFrame, id_col: str, text_col: str, length: int, to_rows: Callable,
-                sort_windows: Callable, cut: Callable, bucket_bytes: int = 4 << 20) -> DataFrame:
+                sort_windows: Callable, cut: Callable, bucket_bytes: int = 3 << 20) -> DataFrame:
     """``docs`` with what remains of each text.
 
     Adds ``kept`` (binary), ``n_units``, ``n_removed`` and ``n_spans``. ``cut(texts, row, start, stop)``
     gets the texts of one slot and the spans of its rows, and returns those four as Arrow arrays.
     """
     text_bytes = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    slots = max(1, text_bytes // (2 * bucket_bytes))
+    slots = max(1, text_bytes // (3 * bucket_bytes))
     spans = stored(repeated_spans(docs, id_col, text_col, length, text_bytes, to_rows, sort_windows,
                                   bucket_bytes, slots))
     names = docs.columns
@@ -300,9 +307,22 @@ def cut_repeats(docs: DataFrame, id_col: str, text_col: str, length: int, to_row
     return found.toDF(*names, *added)
 
 
+def joined(row: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Overlapping and touching spans of each row as one, in order."""
+    order = np.lexsort((start, row))
+    row, start, stop = row[order], start[order], np.maximum.accumulate(stop[order])
+    first = np.concatenate([np.ones(min(1, len(row)), bool), (start[1:] > stop[:-1]) | (row[1:] != row[:-1])])
+    return row[first], start[first], stop[np.append(first[1:], True)[:len(row)]]
+
+
+def without(data: bytes, start: np.ndarray, stop: np.ndarray) -> bytes:
+    """The data between spans that are in order and don't overlap."""
+    return b"".join([data[a:b] for a, b in zip([0, *stop.tolist()], [*start.tolist(), len(data)])])
+
+
 def covered(size: int, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
     """Which of ``size`` units lie in any span."""
-    steps = np.bincount(start, minlength=size + 1).astype("i4") - np.bincount(stop, minlength=size + 1).astype("i4")
+    steps = np.bincount(start, minlength=size + 1) - np.bincount(stop, minlength=size + 1)
     return np.cumsum(steps[:size]) > 0
 
 

@@ -15,25 +15,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colophon.llm import repeats
-from colophon.llm.repeats import MIX, binary_array, covered, per_row, routed, runs, words_at
+from colophon.llm.repeats import MIX, binary_array, joined, routed, runs, without, words_at
+from colophon.llm.words import text_column
 
 GROUP = 8  # bytes of a minimiser
 
 
+def _equal(words: np.ndarray, at: np.ndarray, other: np.ndarray, length: int) -> np.ndarray:
+    """Where ``length`` bytes are equal: their ends differ most often, so these come first."""
+    found = np.flatnonzero(words[at + length - 8] == words[other + length - 8])
+    for depth in range(0, length - 8, 8):
+        found = found[words[at[found] + depth] == words[other[found] + depth]]
+    return found
+
+
 def _by_prefix(at: np.ndarray, words: np.ndarray, length: int) -> np.ndarray:
     """Positions in the order of the ``length`` bytes from each on; ties are refined four bytes at a time."""
     keys = words[at]
     order = np.argsort(keys)
     at, keys = at[order], keys[order]
-    same = np.concatenate([[False], keys[1:] == keys[:-1]])
+    tie = np.concatenate([np.zeros(min(1, len(at)), bool), keys[1:] == keys[:-1]])  # with the position before
     for depth in range(8, length, 4):
-        tied = np.flatnonzero(same | np.append(same[1:], False))
+        tied = np.flatnonzero(tie | np.append(tie[1:], False))
         if not len(tied):
             break
-        keys = (np.cumsum(~same[tied]).astype("u8") << np.uint64(32)) | (words[at[tied] + depth] >> np.uint64(32))
+        firsts = np.flatnonzero(~tie[tied])
+        if depth == 16:  # most ties left are copies in full; they need no order
+            copy = np.zeros(len(tied), bool)
+            copy[_equal(words, at[tied[1:]], at[tied[:-1]], length) + 1] = True
+            copy[firsts] = True
+            done = np.repeat(np.logical_and.reduceat(copy, firsts), np.diff(np.append(firsts, len(tied))))
+            tie[tied[done]] = False
+            tied = tied[~done]
+            if not len(tied):
+                break
+        keys = np.cumsum(~tie[tied], dtype="u8")
+        keys <<= np.uint64(32)
+        keys |= words[at[tied] + depth] >> np.uint64(32)
         order = np.argsort(keys)
-        at[tied], keys = at[tied][order], keys[order]
-        same[tied] = np.concatenate([[False], keys[1:] == keys[:-1]])
+        at[tied], keys = at[tied[order]], keys[order]
+        tie[tied[1:]] = keys[1:] == keys[:-1]
     return at
 
 
@@ -82,7 +103,7 @@ def rising(text: np.ndarray) -> np.ndarray:
 
 def sort_windows(length: int):
     def sort(data: bytes, sizes: np.ndarray, windows: np.ndarray):
-        """Record and offset of every window in suffix order, and whether it equals the one before."""
+        """Record and offset of the windows that occur twice or more, in suffix order, and whether each equals the one before."""
         text = np.frombuffer(data + bytes(2), "u1")
         words = words_at(data + bytes(length))
         base = np.cumsum(sizes, dtype=np.int64) - sizes
@@ -98,12 +119,10 @@ def sort_windows(length: int):
         order = sorted_suffixes(text, words, wanted, rises, length)
         order = order[window[order]]
         same = np.zeros(len(order), bool)
-        last = words[order + length - 8]  # common prefixes of neighbours, from their most telling end on
-        equal = np.flatnonzero(last[1:] == last[:-1]) + 1
-        for depth in range(0, length - 8, 8):
-            equal = equal[words[order[equal] + depth] == words[order[equal - 1] + depth]]
-        same[equal] = True
-        record = np.repeat(np.arange(len(sizes), dtype="i4"), sizes)[order]
+        same[_equal(words, order[1:], order[:-1], length) + 1] = True  # common prefixes of neighbours
+        twins = np.flatnonzero(same | np.append(same[1:], False))
+        order, same = order[twins], same[twins]
+        record = np.searchsorted(base, order, "right") - 1
         return record, order - base[record], same
 
     return sort
@@ -119,22 +138,16 @@ def _to_rows(length: int):
 
 
 def _cut(texts: pa.Array, row: np.ndarray, start: np.ndarray, stop: np.ndarray, whole_characters: bool) -> list[pa.Array]:
-    offsets = np.frombuffer(texts.buffers()[1], "i4")[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
-    data = texts.buffers()[2]
-    data = np.frombuffer(data, "u1")[offsets[0]:offsets[-1]] if data and offsets[-1] else np.zeros(0, "u1")
-    offsets = offsets - offsets[0]
-    gone = covered(len(data), start + offsets[row], stop + offsets[row])
-    if whole_characters and len(data):
-        first = np.flatnonzero((data & 0xC0) != 0x80)
-        gone = np.repeat(np.logical_or.reduceat(gone, first), np.diff(np.append(first, len(data))))
-    removed = per_row(gone, offsets)
-    begins = gone & ~np.concatenate([[False], gone[:-1]]) if len(gone) else gone
-    inner = offsets[1:-1]
-    inner = inner[(inner > 0) & (inner < len(gone))]
-    begins[inner] = gone[inner]
-    size = np.diff(offsets)
-    return [binary_array(data[~gone].tobytes(), size - removed), pa.array(size), pa.array(removed),
-            pa.array(per_row(begins, offsets))]
+    data, offsets = text_column(texts)
+    start, stop = start + offsets[row], stop + offsets[row]
+    if whole_characters:
+        inner = (np.frombuffer(data + b" ", "u1") & 0xC0) == 0x80
+        for _ in range(3):  # a character has three further bytes at most
+            start, stop = start - inner[start], stop + inner[stop]
+    row, start, stop = joined(row, start, stop)
+    size, removed = np.diff(offsets), np.bincount(row, stop - start, len(texts)).astype("i8")
+    return [binary_array(without(data, start, stop), size - removed), pa.array(size), pa.array(removed),
+            pa.array(np.bincount(row, minlength=len(texts)))]
 
 
 def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50,
