@@ -12,6 +12,9 @@ kinds of line travel as text.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +26,9 @@ BLANKS = r"[ \t\r\x0B\f]+"
 
 def open_fields(line: Column) -> Column:
     """The line's tokens, parted by single spaces, with every number left open."""
-    return F.btrim(F.regexp_replace(F.regexp_replace(line, "[0-9]+", "<*>"), BLANKS, " "))
+    opened = F.regexp_replace(line, "[0-9]+", "<*>")
+    uneven = reduce(or_, (F.contains(line, F.lit(b)) for b in ("  ", "\t", "\r", "\x0B", "\f")))
+    return F.btrim(F.when(uneven, F.regexp_replace(opened, BLANKS, " ")).otherwise(opened))  # few lines need the second pass
 
 
 def _lines(docs: DataFrame, depth: int) -> DataFrame:
