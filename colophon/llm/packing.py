@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colophon.llm.word_ids import WordIds, read_tokenizer
+from colophon.llm.word_ids import read_tokenizer, shared_word_ids
 from colophon.llm.words import portions
 
 PIECES = "piece int, start long, length long, ids_crc32 long"
@@ -64,7 +64,7 @@ def cut_documents(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id",
     schema = f"doc_id long, {PIECES}"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, end = WordIds(tokenizer_json), np.array([end_id], "<u4")
+        ids, end = shared_word_ids(tokenizer_json), np.array([end_id], "<u4")
         for batch in portions(batches, 1):
             rows = []
             for doc, tokens in zip(batch.column(0).to_pylist(), ids.of_texts(batch.column(1))):

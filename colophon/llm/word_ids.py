@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +41,7 @@ class WordIds:
     The tokenizer must lower-case, and must part letters from the marks ``.,;:!?`` after them.
     """
 
-    def __init__(self, tokenizer_json: str, most_words: int = 700_000):
+    def __init__(self, tokenizer_json: str, most_words: int = 800_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         from tokenizers import Tokenizer
 
@@ -87,3 +88,9 @@ class WordIds:
             cuts = (4 * np.flatnonzero(ids == self.mark)).tolist()
             data = ids.tobytes()
             self.known.update(zip(group, [data[a:b] for a, b in zip([0, *(c + 4 for c in cuts)], [*cuts, len(data)])]))
+
+
+@lru_cache(maxsize=1)
+def shared_word_ids(tokenizer_json: str) -> WordIds:
+    """The word ids that all tasks of a worker process share."""
+    return WordIds(tokenizer_json)
