@@ -70,7 +70,7 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = open_model(model)
         for batch in batches:
-            texts = [ids if ids is None else processor.decode(ids) for ids in batch.column("ids").to_pylist()]
+            texts = [processor.decode(ids.values.to_numpy().tolist()) if ids.is_valid else None for ids in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["id", "ids", "text"])
 
     return encoded.select("id", "ids").mapInArrow(run, "id long, ids array<int>, text string")
