@@ -45,8 +45,8 @@ def invoice_number(c: Column | str) -> Column:
 
 
 def parse_count(c: Column | str) -> Column:
-    """Report quantity text to an integer; blank, null or non-numeric give 0."""
-    return F.coalesce(strip(c).try_cast("bigint"), F.lit(0).cast("bigint"))
+    """Report quantity text to an integer; blank and null give 0, anything else that is no integer fails."""
+    return F.coalesce(business_text(c).cast("bigint"), F.lit(0).cast("bigint"))
 
 
 def is_book(isbn: Column | str) -> Column:

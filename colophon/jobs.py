@@ -383,7 +383,7 @@ def billing_monthly_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def billing_item_differences(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return reconciliation.billing_item_differences(t.erp_lines, t.invoice_lines, t.operation_rules)
+    return reconciliation.billing_item_differences(t.erp_lines, t.invoice_lines, t.operation_rules, t.products)
 
 
 def launch_histograms(spark: SparkSession, base_dir: str) -> DataFrame:

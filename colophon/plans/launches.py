@@ -163,7 +163,7 @@ def _launch_values(lines: DataFrame, products: DataFrame, horizons: tuple[int, .
 
 def launch_distribution(lines: DataFrame, products: DataFrame,
                         horizons: tuple[int, ...] = (1, 4, 12), k: float = 1.5) -> DataFrame:
-    """Per horizon: summary statistics, interpolated quartiles, outlier fence and count.
+    """Per horizon: summary statistics, interpolated quartiles, outlier fence and count (0 without mature titles).
 
     The fence starts at the median: median + k x (q3 - q1).
     """
@@ -173,8 +173,9 @@ def launch_distribution(lines: DataFrame, products: DataFrame,
     fences = stats.select("horizon", "fence")
     outliers = (values.join(F.broadcast(fences), "horizon")
                 .groupBy("horizon").agg(F.count(F.when(F.col("value") > F.col("fence"), 1)).alias("outliers")))
-    return (stats.join(outliers, "horizon", "left")
-            .select(F.col("horizon").cast("int").alias("horizon"), F.col("count").cast("bigint").alias("count"),
+    wanted = lines.sparkSession.createDataFrame([(h,) for h in horizons], "horizon int")
+    return (wanted.join(stats, "horizon", "left").join(outliers, "horizon", "left")
+            .select("horizon", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
                     "mean", "stddev", F.col("min").cast("bigint").alias("min"), "q1", "median", "q3",
                     F.col("max").cast("bigint").alias("max"), "fence",
                     F.coalesce("outliers", F.lit(0)).cast("bigint").alias("outliers")))

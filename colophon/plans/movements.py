@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from colophon.functions import is_digital, strip, upper_key
+from colophon.functions import is_book, is_digital, strip, upper_key
 from colophon.plans.stock import book_sales_by_day, isbn_daily_balances, product_name_map
 
 # Unregistered customers and missing settlement dates count from this day.
@@ -124,8 +124,8 @@ def consigned_balance_differences(history: DataFrame, movements: DataFrame,
 
 
 def books_without_print_run(movements: DataFrame, products: DataFrame, print_runs: DataFrame) -> DataFrame:
-    """Non-digital products that moved but have no print run."""
-    moved = movements.where(F.col("physical") != 0).select("isbn").distinct()
+    """Registered print books that moved but have no print run."""
+    moved = movements.where((F.col("physical") != 0) & is_book("isbn")).select("isbn").distinct()
     digital = products.where(is_digital("title")).select(strip("isbn").alias("isbn"))
     runs = print_runs.select(strip("isbn").alias("isbn"))
     known = products.select(strip("isbn").alias("isbn"))

@@ -8,7 +8,9 @@ grouping instead of a full outer join of raw lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colophon.functions import business_text, invoice_number, is_book, is_freight, month_start, strip
@@ -111,6 +113,11 @@ def _erp_billing(erp_lines: DataFrame, rules: DataFrame) -> DataFrame:
                       (F.col("amount") * sign).alias("amount"), (F.col("freight") * sign).alias("freight"))
 
 
+def _issued_in(years: tuple[int, int]) -> Column:
+    """From the first to the last of these years, as a date range that scans can use."""
+    return F.col("issue_date").between(F.lit(date(years[0], 1, 1)), F.lit(date(years[1], 12, 31)))
+
+
 def billing_reconciliation(erp_lines: DataFrame, lines: DataFrame, rules: DataFrame,
                            years: tuple[int, int] = (2019, 2024), tolerance: float = 0.005) -> DataFrame:
     """Item totals and freight per (issue date, invoice number) where the systems differ."""
@@ -120,7 +127,7 @@ def billing_reconciliation(erp_lines: DataFrame, lines: DataFrame, rules: DataFr
     freight = (erp.groupBy(*key, "doc_no").agg(F.max("freight").alias("_f"))
                .groupBy(*key).agg(F.sum("_f").alias("erp_freight")))
     erp_side = items.join(freight, key, "full")
-    inv = distinct_lines(lines, ["issue_date", "title", "net"]).where(F.year("issue_date").between(years[0], years[1]))
+    inv = distinct_lines(lines, ["issue_date", "title", "net"]).where(_issued_in(years))
     fr = is_freight("title")
     inv_side = inv.groupBy(*key).agg(
         F.sum(F.when(~fr & (F.col("net") != 0), F.col("net"))).alias("invoice_items"),
@@ -153,7 +160,7 @@ def billing_monthly_comparison(erp_lines: DataFrame, lines: DataFrame, rules: Da
     erp_items = diffs_input.groupBy(month).agg(F.sum("amount").alias("erp_items"))
     erp_freight = (diffs_input.groupBy("issue_date", "invoice_no", "doc_no").agg(F.max("freight").alias("_f"))
                    .groupBy(month_start("issue_date").alias("month")).agg(F.sum("_f").alias("erp_freight")))
-    inv = distinct_lines(lines, ["issue_date", "title", "net"]).where(F.year("issue_date").between(years[0], years[1]))
+    inv = distinct_lines(lines, ["issue_date", "title", "net"]).where(_issued_in(years))
     fr = is_freight("title")
     inv_side = inv.groupBy(month).agg(F.sum(F.when(~fr, F.col("net"))).alias("invoice_items"),
                                       F.sum(F.when(fr, F.col("net"))).alias("invoice_freight"))
@@ -163,9 +170,12 @@ def billing_monthly_comparison(erp_lines: DataFrame, lines: DataFrame, rules: Da
     return out.select("month", *cols)
 
 
-def billing_item_differences(erp_lines: DataFrame, lines: DataFrame, rules: DataFrame,
+def billing_item_differences(erp_lines: DataFrame, lines: DataFrame, rules: DataFrame, products: DataFrame,
                              years: tuple[int, int] = (2019, 2024), tolerance: float = 0.005) -> DataFrame:
-    """Item totals per (issue date, invoice number, ISBN) where the systems differ."""
+    """Item totals per (issue date, invoice number, ISBN) where the systems differ.
+
+    An invoice line without ISBN counts for the product with its title, if there is exactly one.
+    """
     sales_ops = rules.where(F.col("sales_factor") != 0).select(strip("operation").alias("operation")).distinct()
     used = ["operation", "issue_date", "invoice_no", "isbn", "amount"]
     erp = distinct_erp_lines(erp_lines, used).withColumn("operation", strip("operation")).join(
@@ -176,9 +186,14 @@ def billing_item_differences(erp_lines: DataFrame, lines: DataFrame, rules: Data
                            strip("isbn").alias("isbn"), (F.col("amount") * sign).alias("a"))
                 .groupBy(*key).agg(F.sum("a").alias("erp_items")))
     used = ["issue_date", "title", "net", "isbn"]
-    inv = (distinct_lines(lines, used).where(F.year("issue_date").between(years[0], years[1])
+    inv = (distinct_lines(lines, used).where(_issued_in(years)
                                             & ~is_freight("title") & (F.col("net") != 0))
-           .withColumn("isbn", strip("isbn")))
+           .withColumns({"isbn": business_text("isbn"), "title": strip("title")}))
+    named = (products.groupBy(strip("title").alias("title")).agg(F.min(strip("isbn")).alias("_first"), F.max(strip("isbn")).alias("_last"))
+             .where("_first = _last").select("title", F.col("_first").alias("_named")))
+    # Titles are looked up for sums, not for single lines.
+    inv = (inv.groupBy(*key, F.when(F.col("isbn").isNull(), F.col("title")).alias("title")).agg(F.sum("net").alias("net"))
+           .join(named, "title", "left").withColumn("isbn", F.coalesce("isbn", "_named")))
     inv_side = inv.groupBy(*key).agg(F.sum("net").alias("invoice_items"))
     both = erp_side.join(inv_side, key, "full").select(
         *key, *[F.coalesce(c, F.lit(0)).cast(MONEY).alias(c) for c in ("erp_items", "invoice_items")])
@@ -187,7 +202,7 @@ def billing_item_differences(erp_lines: DataFrame, lines: DataFrame, rules: Data
 
 def billing_summary(items: DataFrame, lines: DataFrame) -> DataFrame:
     """Monthly billing-export totals of items with an ISBN beside invoice-table totals."""
-    month_text = F.regexp_extract("source_file", r"billing-(\d{4}-\d{2})", 1)
+    month_text = F.regexp_extract("source_file", r"(\d{4}-\d{2})[^/]*$", 1)
     export = (items.where(business_text("isbn").isNotNull())
               .groupBy(F.try_to_date(F.concat(month_text, F.lit("-01")), "yyyy-MM-dd").alias("month"))
               .agg(F.sum("quantity").alias("export_quantity"), F.sum("amount").alias("export_amount")))
@@ -235,5 +250,5 @@ def missing_references(lines: DataFrame, erp_lines: DataFrame, products: DataFra
         operation).unionByName(header).distinct()
     if allow:
         allowed = lines.sparkSession.createDataFrame(allow, "kind string, key string")
-        out = out.join(F.broadcast(allowed), ["kind", "key"], "left_anti")
+        out = out.join(allowed, ["kind", "key"], "left_anti")
     return out

@@ -39,7 +39,7 @@ def without_blocked(lines: DataFrame, blocked: list[tuple[int, int]] | None) ->
     if not blocked:
         return lines
     block = lines.sparkSession.createDataFrame(blocked, "branch int, invoice_no bigint")
-    return lines.join(F.broadcast(block), ["branch", "invoice_no"], "left_anti")
+    return lines.join(block, ["branch", "invoice_no"], "left_anti")
 
 
 # Invoice-line columns that the sales views read, beside the line key.

@@ -52,7 +52,7 @@ def parse_stock_report(grid: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE,
     """
     col_a = F.col("col_a")
     marker = F.when(col_a.startswith(PRODUCT_MARKER),
-                    strip(F.substring(col_a, len(PRODUCT_MARKER) + 1, 1 << 20)))
+                    strip(F.substr(col_a, F.lit(len(PRODUCT_MARKER) + 1))))
     tagged = grid.withColumn("_marker", marker)
     filled = fill_down(tagged, "source_file", "row_no", "_marker", "product", block_size)
     moves = filled.withColumn("movement_date", parse_day_first(col_a)).where(

@@ -60,8 +60,17 @@ SCHEMAS: dict[str, T.StructType] = {
 
 
 def read_source(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Scan ``<base_dir>/<name>.parquet`` with the table's declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    """Scan ``<base_dir>/<name>.parquet``; fail if a declared column is missing or has another type."""
+    return declared(spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet"), name)
+
+
+def declared(table: DataFrame, name: str) -> DataFrame:
+    """The declared columns of a table; the Parquet reader itself would fill a missing one with nulls."""
+    found = {f.name: f.dataType for f in table.schema.fields}
+    wrong = [f.name for f in SCHEMAS[name].fields if found.get(f.name) != f.dataType]
+    if wrong:
+        raise ValueError(f"{name}: columns missing or of another type than declared: {', '.join(wrong)}")
+    return table.select([f.name for f in SCHEMAS[name].fields])
 
 
 class Tables:

@@ -20,8 +20,8 @@ def normalize_erp_lines(lines: DataFrame) -> DataFrame:
     """Each (source_file, row_no) once; invoice number as an integer, fiscal code without
     its dot ('5.102' -> '5102'), other strings trimmed.
 
-    A line delivered twice is repeated within the same file, so de-duplicating
-    inside one delivery (one micro-batch) is enough.
+    This settles copies within one micro-batch; the sink leaves out lines that
+    an earlier one has stored.
     """
     distinct = lines.dropDuplicates(["source_file", "row_no"])
     cols = []
@@ -48,7 +48,7 @@ def start_erp_ingest(spark: SparkSession, source_dir: str, sink_dir: str, checkp
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(source_dir)
-    writer = (stream.writeStream.foreachBatch(idempotent_batch_writer(sink_dir, normalize_erp_lines))
+    writer = (stream.writeStream.foreachBatch(idempotent_batch_writer(sink_dir, normalize_erp_lines, ["source_file", "row_no"]))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

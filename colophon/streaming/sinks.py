@@ -5,19 +5,25 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 BATCH_COLUMN = "batch"
 
 
-def idempotent_batch_writer(sink_dir: str, transform: Callable[[DataFrame], DataFrame]):
+def idempotent_batch_writer(sink_dir: str, transform: Callable[[DataFrame], DataFrame], key: list[str] | None = None):
     """``foreachBatch`` function writing each micro-batch to its own ``batch=<id>`` folder.
 
     A micro-batch that is replayed after a failure (same id, same input files
     per the checkpoint's file log) overwrites exactly its own folder, so the
-    sink never loses or doubles rows.
+    sink never loses or doubles rows. With a ``key``, rows whose key an earlier
+    micro-batch has stored are left out.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        transform(batch).write.mode("overwrite").parquet(f"{sink_dir.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+        rows = transform(batch)
+        if key and batch_id:
+            stored = batch.sparkSession.read.parquet(sink_dir).where(F.col(BATCH_COLUMN) < batch_id)
+            rows = rows.join(stored.select(key), key, "left_anti").select(rows.columns)
+        rows.write.mode("overwrite").parquet(f"{sink_dir.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
     return write
 
 

@@ -293,17 +293,20 @@ def test_billing_item_differences_keep_gaps_at_or_above_the_tolerance(spark):
     line = {"branch": 1, "series": "1", "customer_name": "C", "fiscal_code": "5102", "gross": 0, "units": 1,
             "own_delta": 0, "third_delta": 0, "issue_date": d}
     inv = [(1, "978A", "B", "10.00"), (2, "978A", "B", "10.00"), (3, "978A", "B", "10.01"),
-           (4, "978B", "B", "-5.00"), (6, "978D", "B", "3.00"), (6, "978E", "B", "0"), (6, None, "Freight", "2.00")]
+           (4, "978B", "B", "-5.00"), (6, "978D", "B", "3.00"), (6, "978E", "B", "0"), (6, None, "Freight", "2.00"),
+           (5, None, "Only C", "7.00"), (7, None, "Shared", "4.00")]
+    products = table(spark, "products", [{"isbn": "978C", "title": "Only C "}, {"isbn": "978F", "title": "Shared"},
+                                         {"isbn": "978G", "title": "Shared"}])
     inv_rows = [dict(line, invoice_no=n, item_no=k, isbn=i, title=t, net=Decimal(v)) for k, (n, i, t, v) in enumerate(inv)]
     got = reconciliation.billing_item_differences(table(spark, "erp_lines", erp_rows),
-                                                  table(spark, "invoice_lines", inv_rows), rules,
+                                                  table(spark, "invoice_lines", inv_rows), rules, products,
                                                   years=(2019, 2024), tolerance=0.005)
     sides = defaultdict(lambda: [Decimal(0), Decimal(0)])
     for n, i, op, a in erp:
         sides[(d, int(n), i)][0] += (-1 if op == "SALES RETURN" else 1) * Decimal(a)
     for n, i, t, v in inv:
         if t != "Freight" and Decimal(v) != 0:
-            sides[(d, n, i)][1] += Decimal(v)
+            sides[(d, n, "978C" if t == "Only C" else i)][1] += Decimal(v)
     want = sorted((*k, e.quantize(Decimal("0.01")), v.quantize(Decimal("0.01")))
                   for k, (e, v) in sides.items() if abs(e - v) >= Decimal("0.005"))
     assert len(want) == 3

@@ -59,3 +59,26 @@ def test_scan_with_lineage_tags_rows_with_their_file_or_period(spark):
     assert counts == {"2023-01": 2, "2023-02": 3, None: 1}
     paths = scan_with_lineage(spark, f"{out}/site00/stock-history-07").select("source_file").collect()
     assert len(paths) == 1 and "site00/stock-history-07/" in paths[0][0]
+
+
+def test_renamed_or_retyped_column_fails(spark, sf0001):
+    import pytest
+    out = tempfile.mkdtemp(prefix="colophon-test-")
+    runs = read_source(spark, sf0001, "print_runs")
+    runs.withColumnRenamed("cost", "price").write.parquet(f"{out}/renamed/print_runs.parquet")
+    runs.withColumn("quantity", F.col("quantity").cast("string")).write.parquet(f"{out}/retyped/print_runs.parquet")
+    for folder, column in (("renamed", "cost"), ("retyped", "quantity")):
+        with pytest.raises(ValueError, match=column):
+            read_source(spark, f"{out}/{folder}", "print_runs")
+
+
+def test_line_delivered_again_in_a_later_batch_is_stored_once(spark, sf0001):
+    from colophon.streaming.erp_exports import normalize_erp_lines
+    from colophon.streaming.sinks import idempotent_batch_writer, read_sink
+    out = tempfile.mkdtemp(prefix="colophon-test-")
+    lines = read_source(spark, sf0001, "erp_lines").limit(40).cache()
+    write = idempotent_batch_writer(out, normalize_erp_lines, ["source_file", "row_no"])
+    want = _rows(normalize_erp_lines(lines))
+    for batch, rows in ((0, lines.limit(25)), (1, lines), (1, lines)):  # the last is a replay
+        write(rows, batch)
+    assert _rows(read_sink(spark, out, normalize_erp_lines(lines).schema)) == want
