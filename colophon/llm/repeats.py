@@ -33,7 +33,7 @@ from colophon.llm.storage import stored
 
 LAST = np.iinfo(np.int64).max  # stands for a null document number: it sorts after all others
 SLICE_BYTES = 4 << 20
-PORTION_BYTES = 8 << 20
+PORTION_BYTES = 4 << 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
