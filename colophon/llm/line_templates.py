@@ -2,8 +2,8 @@
 
 Lines are parsed down a tree of fixed depth: by their number of tokens, then by their leading tokens,
 with numbers left open. In each leaf the most common line stands for the template. Lines of the leaf that
-agree with it in at least half of the tokens differ only in variable fields, so they share the template;
-every other line is a template by itself. A template found in enough documents stays in the first of
+agree with it in at least three quarters of the tokens after the leading ones, and in enough words there,
+differ only in variable fields, so they share the template; every other line is a template by itself. A template found in enough documents stays in the first of
 them and is dropped from the others.
 
 Everything is DataFrame expressions. Lines travel as hashes; only lines of leaves that hold several
@@ -39,18 +39,20 @@ def _lines(docs: DataFrame, depth: int) -> DataFrame:
                                              F.xxhash64("line").alias("kind"), "line")
 
 
-def _shared_templates(lines: DataFrame, kinds: DataFrame, min_docs: int, similarity: float) -> DataFrame:
+def _shared_templates(lines: DataFrame, kinds: DataFrame, min_docs: int, depth: int, similarity: float, min_fixed: int) -> DataFrame:
     """``(leaf, kind, template)`` of the lines that follow their leaf's most common line."""
     leaves = kinds.groupBy("leaf").agg(F.sum("n").alias("n"), F.count("*").alias("kinds"), F.max(F.struct("n", "kind"))["kind"].alias("template")).filter(
         (F.col("n") >= min_docs) & (F.col("kinds") > 1)).select("leaf", "template")
     texts = stored(lines.select("leaf", "kind", "line").join(leaves, "leaf").distinct())
     common = texts.filter("kind = template").select("leaf", F.split("line", " ").alias("pattern"))
-    same = F.size(F.filter(F.zip_with("pattern", F.split("line", " "), lambda a, b: a == b), lambda x: x))
-    return texts.join(common, "leaf").filter(same >= similarity * F.size("pattern")).select("leaf", "kind", "template")
+    same = F.zip_with("pattern", F.split("line", " "), lambda a, b: F.when(a == b, a))
+    agreed = F.filter(same, lambda token, i: (i >= depth) & token.isNotNull())
+    alike = (F.size(agreed) >= similarity * (F.size("pattern") - depth)) & (F.size(F.array_remove(agreed, "<*>")) >= min_fixed)
+    return texts.join(common, "leaf").filter((F.col("kind") == F.col("template")) | alike).select("leaf", "kind", "template")
 
 
 def drop_template_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_docs: int = 3, depth: int = 3,
-                        similarity: float = 0.5) -> DataFrame:
+                        similarity: float = 0.75, min_fixed: int = 5) -> DataFrame:
     """``docs`` with ``cleaned``, ``n_lines`` and ``n_dropped``.
 
     Lines without tokens stay. Null texts stay null and have no lines. Null document numbers sort last
@@ -63,7 +65,7 @@ def drop_template_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     lines = _lines(texts, depth)
     hashed = stored(lines.drop("line"))
     kinds = hashed.groupBy("leaf", "kind").agg(F.count("*").alias("n"))
-    shared = _shared_templates(lines, kinds, min_docs, similarity)
+    shared = _shared_templates(lines, kinds, min_docs, depth, similarity, min_fixed)
     named = hashed.join(shared, ["leaf", "kind"], "left").withColumn("template", F.coalesce("template", "kind"))
     recurring = (named.groupBy("leaf", "template", "doc").agg(F.lit(1).alias("one")).groupBy("leaf", "template")
                  .agg(F.count("*").alias("n"), F.min("doc").alias("first")).filter(F.col("n") >= min_docs))

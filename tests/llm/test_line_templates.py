@@ -30,7 +30,9 @@ def brute(rows, min_docs=3, depth=3):
 
     def template(t):
         best = common[len(t), *t[:depth]]
-        return best if best and 2 * sum(a == b for a, b in zip(t, best)) >= len(t) else tuple(t)
+        agreed = [a for a, b in zip(t[depth:], best[depth:]) if a == b]
+        alike = 4 * len(agreed) >= 3 * (len(t) - depth) and sum(a != "<*>" for a in agreed) >= 5
+        return best if best and alike else tuple(t)
     docs = defaultdict(set)
     for i, lines in parsed:
         for t in lines:
@@ -45,7 +47,7 @@ def test_matches_brute_force(spark):
     rows = [(None, "Page 1 of 9\nown text"), (None, "Page 2 of 9"), (1, None), (2, ""), (3, "\n\n \n"), (4, "Page 3 of 10\n\nPage 4 of 10")]
     for i in range(5, 60):
         lines = [f"Page {i} of  {i * 7}", f"word{r.randrange(10**6)}x own line " + " ".join(r.choice("abcdefgh") for _ in range(9)), ""]
-        lines += ["Posted by the editor on a day"] * 2 if r.random() < .5 else [f"Posted by the {r.choice('XYZ')} on a day"]
+        lines += ["Posted by the editor on a day in the spring"] * 2 if r.random() < .5 else [f"Posted by the {r.choice('XYZ')} on a day in the spring"]
         lines += [f"We saw the {' '.join(r.choice('abcdefgh') + str(r.random()).translate(str.maketrans('0123456789.', 'abcdefghijk')) for _ in range(7))}"]
         r.shuffle(lines)
         rows.append((i, "\n".join(lines[:r.randrange(1, 6)])))
@@ -55,6 +57,12 @@ def test_matches_brute_force(spark):
     assert got == dict(enumerate(brute(rows)))
 
 
+def test_ordinary_sentences_with_the_same_beginning_stay(spark):
+    texts = ["I do not know.", "I do not care.", "I do not mind.", "I do not know what he said", "I do not know what she said", "I do not know what they said"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.cleaned for r in drop_template_lines(docs).collect()} == dict(enumerate(texts))
+
+
 def test_keeps_columns_and_copes_with_long_and_empty_input(spark):
     long = "\n".join(f"{'abcdefghij'[i % 10]} {i}" for i in range(60_000))
     docs = spark.createDataFrame([(i, long, "en", "a", 1) for i in range(4)], "doc_id long, text string, lang string, source string, n_chars long")
