@@ -1,20 +1,23 @@
 """Drop lines that follow a template which recurs across documents.
 
 Lines are parsed down a tree of fixed depth: by their number of tokens, then by their leading tokens,
-with numbers left open. In each leaf the most common line stands for the template. Lines of the leaf that
-agree with it in at least three quarters of the tokens after the leading ones, and in enough words there,
-differ only in variable fields, so they share the template; every other line is a template by itself. A template found in enough documents stays in the first of
-them and is dropped from the others.
+with numbers left open. Each leaf holds as many templates as its lines need. Taken from the most common
+line to the rarest, a line follows the first template that has enough of the same words at the same
+places after the leading tokens; a line that follows none is a new template. A template found in enough
+documents stays in the first of them and is dropped from the others.
 
-Everything is DataFrame expressions. Lines travel as hashes; only lines of leaves that hold several
-kinds of line travel as text.
+Lines travel as hashes; only long enough lines of leaves that hold several kinds of line travel as text.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections import defaultdict
+from collections.abc import Iterator
+from functools import partial, reduce
+from math import ceil
 from operator import or_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,16 +42,42 @@ def _lines(docs: DataFrame, depth: int) -> DataFrame:
                                              F.xxhash64("line").alias("kind"), "line")
 
 
+def _families(batches: Iterator[pa.RecordBatch], depth: int, similarity: float, min_fixed: int) -> Iterator[pa.RecordBatch]:
+    """``(leaf, kind, template)`` of the lines that follow another line of their leaf; leaves come in one piece, common lines first.
+
+    Two lines that share enough words share one of the first few in any fixed order, so templates are
+    looked up by these. Long words come first, as few lines have them at the same place.
+    """
+    leaf, templates, number = None, defaultdict(list), 0
+    for batch in batches:
+        found = []
+        for at, kind, line in zip(*(batch.column(c).to_pylist() for c in ("leaf", "kind", "line"))):
+            if at != leaf:
+                leaf, templates, number = at, defaultdict(list), 0
+            words = sorted((-len(w), w, i) for i, w in enumerate(line.split(" ")[depth:]) if "<*>" not in w)
+            if len(words) < min_fixed:
+                continue
+            need, own = max(min_fixed, ceil(similarity * len(words))), set(words)
+            keys = words[:len(words) - need + 1]
+            first = min(((n, template) for key in keys for n, template, least, other in templates.get(key, ())
+                         if len(own & other) >= max(need, least)), default=None)
+            if first:
+                found.append((at, kind, first[1]))
+                continue
+            for key in keys:
+                templates[key].append((number, kind, need, own))
+            number += 1
+        yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in range(3)], ["leaf", "kind", "template"])
+
+
 def _shared_templates(lines: DataFrame, kinds: DataFrame, min_docs: int, depth: int, similarity: float, min_fixed: int) -> DataFrame:
-    """``(leaf, kind, template)`` of the lines that follow their leaf's most common line."""
-    leaves = kinds.groupBy("leaf").agg(F.sum("n").alias("n"), F.count("*").alias("kinds"), F.max(F.struct("n", "kind"))["kind"].alias("template")).filter(
-        (F.col("n") >= min_docs) & (F.col("kinds") > 1)).select("leaf", "template")
-    texts = stored(lines.select("leaf", "kind", "line").join(leaves, "leaf").distinct())
-    common = texts.filter("kind = template").select("leaf", F.split("line", " ").alias("pattern"))
-    same = F.zip_with("pattern", F.split("line", " "), lambda a, b: F.when(a == b, a))
-    agreed = F.filter(same, lambda token, i: (i >= depth) & token.isNotNull())
-    alike = (F.size(agreed) >= similarity * (F.size("pattern") - depth)) & (F.size(F.array_remove(agreed, "<*>")) >= min_fixed)
-    return texts.join(common, "leaf").filter((F.col("kind") == F.col("template")) | alike).select("leaf", "kind", "template")
+    """``(leaf, kind, template)`` of the lines that follow another line's template."""
+    leaves = kinds.groupBy("leaf").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).filter(
+        (F.col("n") >= min_docs) & (F.col("kinds") > 1)).select("leaf")
+    long = lines.filter(F.substring_index("line", " ", depth + min_fixed) != F.col("line"))  # shorter ones can't share enough words
+    texts = long.select("leaf", "kind", "line").join(leaves, "leaf").groupBy("leaf", "kind", "line").agg(F.count("*").alias("n"))
+    return stored(texts.repartition("leaf").sortWithinPartitions("leaf", F.desc("n"), F.desc("kind")).mapInArrow(
+        partial(_families, depth=depth, similarity=similarity, min_fixed=min_fixed), "leaf long, kind long, template long"))
 
 
 def drop_template_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_docs: int = 3, depth: int = 3,

@@ -15,7 +15,7 @@ def signed_hash(text):
 
 
 def brute(rows, min_docs=3, depth=3):
-    """Cleaned text per row, by the same tree in plain Python; the larger hash settles ties for a leaf's most common line."""
+    """Cleaned text per row, by the same tree in plain Python; the larger hash settles which of equally common lines comes first."""
     leaves = defaultdict(Counter)
     parsed = []
     for i, text in rows:
@@ -24,15 +24,20 @@ def brute(rows, min_docs=3, depth=3):
         for t in lines:
             if t != [""]:
                 leaves[len(t), *t[:depth]][tuple(t)] += 1
-    common = {}
-    for leaf, kinds in leaves.items():
-        common[leaf] = max(kinds, key=lambda t: (kinds[t], signed_hash(" ".join(t)))) if sum(kinds.values()) >= min_docs else ()
+
+    def alike(a, b):
+        same = sum(x == y and "<*>" not in x for x, y in zip(a[depth:], b[depth:]))
+        return same >= 5 and all(4 * same >= 3 * sum("<*>" not in x for x in t[depth:]) for t in (a, b))
+    found = {}
+    for kinds in leaves.values():
+        templates = []
+        for t in sorted(kinds, key=lambda t: (kinds[t], signed_hash(" ".join(t))), reverse=True):
+            found[t] = next((other for other in templates if alike(t, other)), t)
+            if found[t] == t:
+                templates.append(t)
 
     def template(t):
-        best = common[len(t), *t[:depth]]
-        agreed = [a for a, b in zip(t[depth:], best[depth:]) if a == b]
-        alike = 4 * len(agreed) >= 3 * (len(t) - depth) and sum(a != "<*>" for a in agreed) >= 5
-        return best if best and alike else tuple(t)
+        return found[tuple(t)]
     docs = defaultdict(set)
     for i, lines in parsed:
         for t in lines:
@@ -63,6 +68,14 @@ def test_ordinary_sentences_with_the_same_beginning_stay(spark):
     assert {r.doc_id: r.cleaned for r in drop_template_lines(docs).collect()} == dict(enumerate(texts))
 
 
+def test_every_family_of_a_leaf_is_found(spark):
+    """Both families begin alike and have as many words; a name is their variable field."""
+    names = ["Ada", "Ben", "Cleo", "Dan"]
+    texts = [f"This page was written by {n} for the village history society\nThis page was printed for {n} at the old harbour press" for n in names]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.cleaned for r in drop_template_lines(docs).collect()} == {0: texts[0], 1: "", 2: "", 3: ""}
+
+
 def test_keeps_columns_and_copes_with_long_and_empty_input(spark):
     long = "\n".join(f"{'abcdefghij'[i % 10]} {i}" for i in range(60_000))
     docs = spark.createDataFrame([(i, long, "en", "a", 1) for i in range(4)], "doc_id long, text string, lang string, source string, n_chars long")
