@@ -123,21 +123,20 @@ def _signatures(batches: Iterator[pa.RecordBatch], plan: list[tuple[list[int], i
                 for flips in combinations(group, k):
                     keys = own ^ np.uint64(sum(1 << b for b in flips))
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(keys), part, "i4")), pa.array(keys.view("i8")), batch.column("print"), batch.column("id")],
-                        ["part", "key", "print", "id"])
+                        [pa.array(np.full(len(keys), part, "i4")), pa.array(keys.view("i8")), batch.column("print")], ["part", "key", "print"])
 
 
-def _near(prints: np.ndarray, ids: np.ndarray, distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _near(prints: np.ndarray, distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Links that join what is near within one large group: each fingerprint is reached once."""
-    while len(ids):
-        reach, prints, ids = [(prints[0], ids[0])], prints[1:], ids[1:]
-        while reach and len(ids):
-            print_, id_ = reach.pop()
+    while len(prints):
+        reach, prints = [prints[0]], prints[1:]
+        while reach and len(prints):
+            print_ = reach.pop()
             near = np.bitwise_count(prints ^ print_) <= distance
             if near.any():
-                yield np.full(int(near.sum()), id_), ids[near]
-                reach.extend(zip(prints[near], ids[near]))
-                prints, ids = prints[~near], ids[~near]
+                yield np.full(int(near.sum()), print_), prints[near]
+                reach.extend(prints[near])
+                prints = prints[~near]
 
 
 def _links(batches: Iterator[pa.RecordBatch], distance: int, small: int = 32) -> Iterator[pa.RecordBatch]:
@@ -145,20 +144,20 @@ def _links(batches: Iterator[pa.RecordBatch], distance: int, small: int = 32) ->
     held: list[pa.RecordBatch] = []
 
     def settle(rows: pa.Table) -> pa.RecordBatch:
-        part, key, prints, ids = (rows.column(c).to_numpy() for c in ("part", "key", "print", "id"))
+        part, key, prints = (rows.column(c).to_numpy() for c in ("part", "key", "print"))
         prints = prints.view("u8")
         begins = np.flatnonzero(np.concatenate([[True], (part[1:] != part[:-1]) | (key[1:] != key[:-1])]))
-        sizes = np.diff(np.append(begins, len(ids)))
-        found = [(ids[:0], ids[:0])]
+        sizes = np.diff(np.append(begins, len(prints)))
+        found = [(prints[:0], prints[:0])]
         at = np.flatnonzero(np.repeat(sizes <= small, sizes))
         last = np.repeat(begins + sizes, sizes)
         for step in range(1, small):
             at = at[at + step < last[at]]
             near = at[np.bitwise_count(prints[at] ^ prints[at + step]) <= distance]
-            found.append((ids[near], ids[near + step]))
+            found.append((prints[near], prints[near + step]))
         for begin, size in zip(begins[sizes > small].tolist(), sizes[sizes > small].tolist()):
-            found.extend(_near(prints[begin:begin + size], ids[begin:begin + size], distance))
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], ["a", "b"])
+            found.extend(_near(prints[begin:begin + size], distance))
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).view("i8")) for x in zip(*found)], ["a", "b"])
 
     for batch in batches:
         if not batch.num_rows:
@@ -175,38 +174,47 @@ def _links(batches: Iterator[pa.RecordBatch], distance: int, small: int = 32) ->
         yield settle(pa.Table.from_batches(held))
 
 
-def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4, distance: int = 4) -> DataFrame:
-    """``(id, print, component)`` per row of ``docs``.
-
-    ``component`` is the smallest document number that links lead to; fingerprints link at
-    ``distance`` differing bits or fewer. Null texts count as empty. Rows without a document number
-    take part; a component of such rows only is null.
-    """
-    prints = stored(fingerprints(docs, id_col, text_col, shingle))
-    distinct = stored(prints.groupBy("print").agg(F.coalesce(F.min("id"), F.lit(int(LAST))).alias("id")))
+def _groups(prints: DataFrame, distance: int) -> DataFrame:
+    """``(print, group)`` for every fingerprint; a group is named by one of its fingerprints."""
+    distinct = stored(prints.select("print").distinct())
     rows = distinct.count()
-    counts = distinct.select("print").mapInArrow(_bit_counts, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    counts = distinct.mapInArrow(_bit_counts, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
     together = np.zeros(BITS * BITS)
     for pair, n in counts.collect():  # 64 x 64 numbers at any size
         together[pair] = n
     plan = plan_probes(together.reshape(BITS, BITS), rows, distance)
-    links = (distinct.mapInArrow(partial(_signatures, plan=plan), "part int, key long, print long, id long")
+    links = (distinct.mapInArrow(partial(_signatures, plan=plan), "part int, key long, print long")
              .repartition("part", "key").sortWithinPartitions("part", "key")
              .mapInArrow(partial(_links, distance=distance), "a long, b long"))
     found = connected_components(links)
-    groups = distinct.join(found, distinct["id"] == found["node"], "left").select(
-        "print", F.coalesce("component", distinct["id"]).alias("component"))
-    return prints.join(groups, "print").select("id", "print", F.when(F.col("component") < int(LAST), F.col("component")).alias("component"))
-
-
-def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The document with the smallest number of each group of near-copies, with the same columns."""
-    number = F.coalesce(F.col("doc_id").cast("long"), F.lit(int(LAST)))
-    groups = near_copies(docs)
-    first = groups.select(F.coalesce("component", F.lit(int(LAST))).alias("first_id")).distinct()
-    names = docs.columns
-    return (docs.withColumn("first_id", number).join(first, "first_id", "left_semi")
-            .dropDuplicates(["first_id"]).select(names))
+    return distinct.join(found, distinct["print"] == found["node"], "left").select("print", F.coalesce("component", "print").alias("group"))
+
+
+def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4, distance: int = 4) -> DataFrame:
+    """``(id, print, component)`` per row of ``docs``.
+
+    ``component`` is the smallest document number that links lead to; fingerprints link at
+    ``distance`` differing bits or fewer, whatever their documents' numbers. Null texts count as empty.
+    Rows without a document number take part; a component of such rows only is null.
+    """
+    prints = stored(fingerprints(docs, id_col, text_col, shingle))
+    groups = stored(prints.groupBy("print").agg(F.min("id").alias("id")).join(_groups(prints, distance), "print"))
+    least = groups.groupBy("group").agg(F.min("id").alias("component"))
+    return prints.join(groups.join(least, "group").select("print", "component"), "print").select("id", "print", "component")
+
+
+def keep_one_of_each(docs: DataFrame, distance: int = 4) -> DataFrame:
+    """The document with the smallest number of each group of near-copies, with the same columns.
+
+    Documents without a number come last. Different texts that share a number, or have none, stay apart.
+    """
+    number, text = F.coalesce(F.col("doc_id").cast("long"), F.lit(int(LAST))), F.xxhash64("text")
+    prints = stored(fingerprints(docs.withColumn("text_id", text), "text_id").distinct())
+    numbers = docs.select(number.alias("number"), text.alias("text_id")).groupBy("text_id").agg(F.min("number").alias("number"))
+    first = (numbers.join(prints.withColumnRenamed("id", "text_id"), "text_id").join(_groups(prints, distance), "print")
+             .groupBy("group").agg(F.min(F.struct("number", "text_id")).alias("first")).select("first.*"))
+    return (docs.withColumns({"number": number, "text_id": text}).join(first, ["number", "text_id"], "left_semi")
+            .dropDuplicates(["number", "text_id"]).select(docs.columns))
 
 
 def simhash_groups(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -50,6 +50,16 @@ def test_groups_match_brute_force(spark):
     assert stay == sorted(set(want.values()))
 
 
+def test_texts_with_missing_or_shared_numbers_stay_apart(spark):
+    r = random.Random(4)
+    a, b, c, d, e = (" ".join(r.choice("abcdefghijklmnop") * 3 + str(r.randrange(99)) for _ in range(80)) for _ in range(5))
+    docs = spark.createDataFrame([(None, a), (None, b), (1, b), (2, c), (2, d), (None, e), (None, e)], "doc_id long, text string")
+    assert sorted((x.doc_id or 0, x.text) for x in keep_one_of_each(docs).collect()) == sorted([(0, a), (1, b), (2, c), (2, d), (0, e)])
+    want = [(None, a, None), (None, b, 1), (1, b, 1), (2, c, 2), (2, d, 2), (None, e, None), (None, e, None)]
+    got = [(x.id, x.print % 2**64, x.component) for x in near_copies(docs).collect()]
+    assert sorted(got, key=str) == sorted(((i, brute_print(t), g) for i, t, g in want), key=str)
+
+
 def test_every_near_pair_meets():
     """Whatever the bit statistics, the groups and radii account for more than the distance."""
     r = np.random.default_rng(1)
