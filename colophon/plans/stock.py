@@ -1,11 +1,13 @@
-"""Stock, costing and margin: from report grids to a daily ledger and monthly margins.
+"""Stock, costing and margin: from report grids to a stock ledger and monthly margins.
 
 Scale notes. Facts (report lines, print runs, invoice lines) are first
 aggregated per ISBN and day, which is skew-safe because partial aggregation
-happens before the shuffle. The dense ledger is then one row per ISBN and
-calendar day, so every per-ISBN window holds at most one calendar of rows no
-matter how many invoice lines a best-seller has. The ledger's union of facts
-is hash-partitioned by ISBN once; the daily grouping and all ledger windows
+happens before the shuffle. The ledger then has one row per ISBN and change,
+valid until the next one, so a per-ISBN window holds at most one row per day
+however many invoice lines a best-seller has, and a slow title holds little
+more than one row per month. Monthly results weight these rows by their days;
+only the daily ledger itself expands them. The ledger's union of facts is
+hash-partitioned by ISBN once; the daily grouping and all ledger windows
 reuse that partitioning.
 """
 
@@ -20,6 +22,7 @@ from colophon.functions import (
     br_number, br_percent, calendar_start, is_book, is_freight, month_start, ratio, strip,
     upper_key,
 )
+from colophon.operators.calendar import month_series
 from colophon.operators.rows import distinct_lines, union_all
 from colophon.session import materialize
 from colophon.sources.stock_report import DEFAULT_CUTOVER
@@ -100,13 +103,19 @@ def book_sales_by_day(lines: DataFrame) -> DataFrame:
 
 def build_ledger(history: DataFrame, products: DataFrame, print_runs: DataFrame,
                  lines: DataFrame) -> DataFrame:
-    """The daily ledger with helper columns used by the monthly jobs.
-
-    ``history`` is :func:`daily_balances` output. Columns: isbn, ledger_date,
-    in_calendar, the three balances, total_balance, produced,
-    production_cost, run_day, unit_cost, units, cogs, stock_value and
-    shrinkage (closing - previous closing - produced + units; 0 on the
-    calendar's first day, negative means missing).
+    """The stock ledger as intervals: one row per ISBN and change, valid for ``days`` days.
+
+    A new interval starts at every day with a balance, print run or sale and
+    at every month start, so no interval crosses a month. Nothing but the
+    first day of an interval carries movements; balances and unit cost hold
+    throughout. :func:`every_day` expands it to the daily ledger.
+
+    ``history`` is :func:`daily_balances` output. Columns: isbn, ledger_date
+    (the interval's first day), days, in_calendar, the three balances,
+    total_balance, produced, production_cost, run_day, unit_cost, units, cogs,
+    stock_value (per day), prev_total (of the day before) and shrinkage
+    (closing - previous closing - produced + units; 0 on the calendar's first
+    day, negative means missing).
     """
     bal = materialize(isbn_daily_balances(history, products).withColumnRenamed("balance_date", "ledger_date"))
 
@@ -123,12 +132,11 @@ def build_ledger(history: DataFrame, products: DataFrame, print_runs: DataFrame,
     cal_start = calendar_start(first_balance)
     cal_end = F.last_day(last_event)
     skeleton = (bal.select("isbn").unionByName(runs.select("isbn")).distinct()
-                .select("isbn", F.explode(F.sequence(cal_start, cal_end, F.expr("interval 1 day")))
-                        .alias("ledger_date"), F.lit(True).alias("in_calendar")))
+                .select("isbn", month_series(cal_start, cal_end, "ledger_date"), F.lit(True).alias("stocked")))
 
     facts = union_all([skeleton, bal, runs, book_sales_by_day(lines)]).repartition("isbn")
-    daily = facts.groupBy("isbn", "ledger_date").agg(
-        F.coalesce(F.max("in_calendar"), F.lit(False)).alias("in_calendar"),
+    changes = facts.groupBy("isbn", "ledger_date").agg(
+        F.max("stocked").alias("_stocked"),
         F.max("own_balance").alias("_own"), F.max("third_balance").alias("_third"),
         F.max("event_balance").alias("_event"), F.sum("produced").alias("_produced"),
         F.sum("production_cost").alias("_cost"), F.sum("units").alias("_units"))
@@ -143,46 +151,85 @@ def build_ledger(history: DataFrame, products: DataFrame, print_runs: DataFrame,
     def carried(c: str) -> Column:
         return F.when(in_cal, F.coalesce(F.last(c, ignorenulls=True).over(upto), F.lit(0)).cast("bigint"))
 
-    step = (daily
+    # The month starts mark the calendar: from the first of them to the end of the last one's month.
+    step = (changes
+            .withColumn("_start", F.min(F.when(F.col("_stocked"), F.col("ledger_date"))).over(whole))
+            .withColumn("_end", F.last_day(F.max(F.when(F.col("_stocked"), F.col("ledger_date"))).over(whole)))
+            .withColumn("_next", F.lead("ledger_date").over(by_day))
             .withColumn("_first_event", F.min(event_day).over(whole))
             .withColumn("_rate", rate)
+            .withColumn("in_calendar", F.coalesce(F.col("ledger_date").between(F.col("_start"), F.col("_end")), F.lit(False)))
             .withColumn("own_balance", carried("_own"))
             .withColumn("third_balance", carried("_third"))
             .withColumn("event_balance", carried("_event"))
             .withColumn("_latest_rate", F.last("_rate", ignorenulls=True).over(upto))
             .withColumn("_first_rate", F.first("_rate", ignorenulls=True).over(whole)))
+    day_after = F.date_add("_end", 1)
+    days = F.when(in_cal, F.datediff(F.least(F.coalesce("_next", day_after), day_after), "ledger_date")).otherwise(F.lit(1))
     unit_cost = (F.when(~in_cal, F.lit(None).cast("double"))
                  .when(F.col("ledger_date") < F.col("_first_event"), F.lit(0.0))
                  .otherwise(F.coalesce("_latest_rate", "_first_rate", F.lit(0.0))))
     total = F.col("own_balance") + F.col("third_balance") + F.col("event_balance")
     ledger = (step
+              .withColumn("days", days)
               .withColumn("unit_cost", unit_cost)
               .withColumn("total_balance", total)
               .withColumn("produced", F.coalesce("_produced", F.lit(0)).cast("bigint"))
               .withColumn("production_cost", F.coalesce("_cost", F.lit(0)).cast(MONEY))
               .withColumn("run_day", F.col("_produced").isNotNull())
-              .withColumn("units", F.coalesce("_units", F.lit(0)).cast("bigint")))
+              .withColumn("units", F.coalesce("_units", F.lit(0)).cast("bigint"))
+              .withColumn("prev_total", F.when(in_cal, F.lag("total_balance").over(by_day))))
     shrinkage = (F.when(~in_cal, F.lit(None).cast("bigint"))
-                 .when(F.col("ledger_date") == cal_start, F.lit(0).cast("bigint"))
-                 .otherwise(F.col("total_balance") - F.lag("total_balance").over(by_day)
-                            - F.col("produced") + F.col("units")))
+                 .when(F.col("ledger_date") == F.col("_start"), F.lit(0).cast("bigint"))
+                 .otherwise(F.col("total_balance") - F.col("prev_total") - F.col("produced") + F.col("units")))
     return (ledger
             .withColumn("cogs", F.col("units") * F.col("unit_cost"))
             .withColumn("stock_value", F.col("total_balance") * F.col("unit_cost"))
-            .withColumn("prev_total", F.when(in_cal, F.lag("total_balance").over(by_day)))
             .withColumn("shrinkage", shrinkage)
-            .select("isbn", "ledger_date", "in_calendar", "own_balance", "third_balance",
+            .select("isbn", "ledger_date", "days", "in_calendar", "own_balance", "third_balance",
                     "event_balance", "total_balance", "produced", "production_cost", "run_day",
                     "unit_cost", "units", "cogs", "stock_value", "prev_total", "shrinkage"))
 
 
+# What moves on the first day of an interval only.
+MOVEMENTS = ["produced", "production_cost", "units", "cogs", "shrinkage"]
+
+
+def every_day(intervals: DataFrame) -> DataFrame:
+    """One row per day of each interval; movements stay on its first day, all else holds throughout.
+
+    A plain expansion: it neither shuffles nor sorts. Of the columns it needs only
+    ``ledger_date`` and ``days``; movement columns that are missing stay missing.
+    """
+    first = F.col("_day") == 0
+    days = intervals.select("*", F.explode(F.sequence(F.lit(0), F.col("days") - 1)).alias("_day"))
+    flows = {c: F.when(first | F.col(c).isNull(), F.col(c)).otherwise(F.lit(0).cast(intervals.schema[c].dataType)).alias(c)
+             for c in MOVEMENTS if c in intervals.columns}
+    flows["ledger_date"] = F.date_add("ledger_date", F.col("_day")).alias("ledger_date")
+    return days.select(*[flows.get(c, F.col(c)) for c in intervals.columns if c != "days"])
+
+
+def intervals_since(ledger: DataFrame, since: date) -> DataFrame:
+    """The calendar's intervals from a day on; one that runs into the range keeps its days there, not its movements."""
+    start = F.greatest("ledger_date", F.lit(since))
+    end = F.date_add("ledger_date", F.col("days"))
+    inside = F.col("ledger_date") >= F.lit(since)
+    flows = {c: F.when(inside, F.col(c)).otherwise(F.lit(0).cast(ledger.schema[c].dataType)) for c in MOVEMENTS}
+    return ledger.where(F.col("in_calendar") & (end > F.lit(since))).withColumns({**flows, "days": F.datediff(end, start)})
+
+
+def daily_mean(c: str) -> Column:
+    """Mean of a column over days, each interval weighted by its length."""
+    return F.sum(F.col(c).cast("double") * F.col("days")) / F.sum("days")
+
+
 LEDGER_COLUMNS = ["isbn", "ledger_date", "own_balance", "third_balance", "event_balance",
                   "produced", "production_cost", "unit_cost", "units", "cogs", "stock_value"]
 
 
 def daily_stock_ledger(ledger: DataFrame) -> DataFrame:
-    """Public daily ledger columns of :func:`build_ledger`."""
-    return ledger.select(*LEDGER_COLUMNS)
+    """The ledger of :func:`build_ledger` with one row per ISBN and day."""
+    return every_day(ledger.select("days", *LEDGER_COLUMNS))
 
 
 # --------------------------------------------------------------------------- monthly views
@@ -193,7 +240,7 @@ def monthly_stock_valuation(ledger: DataFrame) -> DataFrame:
     return (cal.groupBy("isbn", F.last_day("ledger_date").alias("month_end"))
             .agg(F.sum("cogs").alias("cogs"),
                  F.max_by(F.struct("stock_value", "unit_cost"), "ledger_date").alias("_l"),
-                 F.avg("stock_value").alias("mean_stock_value"))
+                 daily_mean("stock_value").alias("mean_stock_value"))
             .select("isbn", "month_end", "cogs", F.col("_l.stock_value").alias("stock_value"),
                     "mean_stock_value", F.col("_l.unit_cost").alias("unit_cost")))
 
@@ -301,21 +348,21 @@ def moving_average_unit_cost(ledger: DataFrame) -> DataFrame:
                .select("isbn", F.col("p.d").alias("ledger_date"), F.col("p.u").alias("_u")))
     upto = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    out = (cal.select("isbn", "ledger_date", "unit_cost", "run_day")
+    out = (cal.select("isbn", "ledger_date", "days", "unit_cost", "run_day")
            .join(blended, ["isbn", "ledger_date"], "left")
            .withColumn("_first_run", F.min(F.when(F.col("run_day"), F.col("ledger_date"))).over(whole))
            .withColumn("_carry", F.last("_u", ignorenulls=True).over(upto)))
     cost = F.when(F.col("_first_run").isNull() | (F.col("ledger_date") < F.col("_first_run")),
                   F.col("unit_cost")).otherwise(F.col("_carry"))
-    return out.select("isbn", "ledger_date", cost.alias("unit_cost"))
+    return every_day(out.select("isbn", "ledger_date", "days", cost.alias("unit_cost")))
 
 
 def stock_turnover(ledger: DataFrame, since: date = date(2021, 1, 1)) -> DataFrame:
     """Units sold / mean daily stock per ISBN and month, plus company-wide rows (isbn null)."""
-    cal = ledger.where(F.col("in_calendar") & (F.col("ledger_date") >= F.lit(since)))
+    cal = intervals_since(ledger, since)
     per = (cal.groupBy("isbn", month_start("ledger_date").alias("month"))
            .agg(F.sum("units").alias("units"),
-                F.avg(F.col("total_balance").cast("double")).alias("mean_stock")))
+                daily_mean("total_balance").alias("mean_stock")))
     overall = (per.groupBy("month")
                .agg(F.sum("units").alias("units"), F.sum("mean_stock").alias("mean_stock"))
                .select(F.lit(None).cast("string").alias("isbn"), "month", "units", "mean_stock"))
@@ -326,7 +373,7 @@ def stock_turnover(ledger: DataFrame, since: date = date(2021, 1, 1)) -> DataFra
 
 def monthly_cost_flows(ledger: DataFrame, since: date = date(2021, 1, 1)) -> DataFrame:
     """Company-wide monthly production cost, COGS, shrinkage value and its running total."""
-    cal = ledger.where(F.col("in_calendar") & (F.col("ledger_date") >= F.lit(since)))
+    cal = intervals_since(ledger, since)
     monthly = (cal.groupBy(month_start("ledger_date").alias("month"))
                .agg(F.sum("production_cost").cast(MONEY).alias("production_cost"),
                     F.sum("cogs").alias("cogs"),
@@ -348,7 +395,7 @@ def product_stock_panel(ledger: DataFrame, grain: str = "month") -> DataFrame:
                   F.sum("produced").alias("produced"), F.sum("units").alias("units"),
                   F.sum("shrinkage").alias("shrinkage"),
                   F.max_by("total_balance", "ledger_date").alias("closing"),
-                  F.sum("cogs").alias("cogs"), F.avg("stock_value").alias("mean_value"),
+                  F.sum("cogs").alias("cogs"), daily_mean("stock_value").alias("mean_value"),
                   F.sum(F.col("shrinkage") * F.col("unit_cost")).alias("shrinkage_value")))
     first_stocked = F.min(F.when(F.col("closing") != 0, F.col("period"))).over(Window.partitionBy("isbn"))
     return (panel.withColumn("_first", first_stocked)

@@ -1,9 +1,7 @@
-"""Raw export scans, stored tables, report files and incremental refresh."""
+"""Raw export scans, stored tables and report files."""
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,44 +62,3 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 def write_report(df: DataFrame, path: str) -> None:
     """Write a headed, comma-separated text file set for spreadsheet users."""
     df.write.mode("overwrite").option("header", True).csv(path)
-
-
-def refresh_since(stored: DataFrame, fresh: DataFrame, date_col: str,
-                  cutoff: date | None) -> DataFrame:
-    """Stored rows dated before the cutoff plus every fresh row dated on or after it.
-
-    Without a cutoff the fresh extract replaces the store. Applying the
-    refresh again with the same fresh extract gives the same rows.
-    """
-    if cutoff is None:
-        return fresh
-    keep = stored.where(F.col(date_col) < F.lit(cutoff))
-    take = fresh.where(F.col(date_col) >= F.lit(cutoff))
-    return keep.unionByName(take)
-
-
-MONTH_PARTITION = "issue_month"
-
-
-def refresh_partitioned_table(spark: SparkSession, path: str, fresh: DataFrame, date_col: str,
-                              cutoff: date) -> None:
-    """Rewrite only the month partitions of a stored table from the cutoff's month on.
-
-    The table at ``path`` is partitioned by ``issue_month`` (first day of
-    ``date_col``). Rows of the cutoff's month dated before the cutoff are
-    kept; partitions before that month are not touched. Writing uses dynamic
-    partition overwrite, so a rerun or a resumed run rewrites the same
-    partitions with the same rows. A month that the fresh extract no longer
-    has at all keeps its stored partition.
-    """
-    from colophon.session import work_dir
-    work_dir(spark)
-    cut_month = date(cutoff.year, cutoff.month, 1)
-    stored = spark.read.parquet(path).where(F.col(MONTH_PARTITION) >= F.lit(cut_month))
-    kept = stored.drop(MONTH_PARTITION).where(F.col(date_col) < F.lit(cutoff))
-    take = fresh.where(F.col(date_col) >= F.lit(cutoff))
-    new = kept.unionByName(take).withColumn(MONTH_PARTITION, F.trunc(date_col, "month"))
-    # The new rows read from the table being overwritten, so cut the lineage first.
-    staged = new.checkpoint(eager=True)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(MONTH_PARTITION).parquet(path))

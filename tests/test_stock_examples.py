@@ -68,3 +68,48 @@ def test_shrinkage_is_negative_when_stock_goes_missing(spark):
     assert rows[dt.date(2023, 1, 2)] == 0
     assert rows[dt.date(2023, 1, 5)] == -3
     assert sum(v for v in rows.values() if v is not None) == -3
+
+
+def _two_years(spark):
+    # Made-up movements: a run, sales on and off movement days, a loss and a sale before the calendar.
+    grid = [grid_row(MONTHLY, 1, "Produto: BOOK A"), grid_row(MONTHLY, 2, "10/01/2023", own_balance="100"),
+            grid_row(MONTHLY, 3, "20/02/2023", own_balance="80", third_balance="7"), grid_row(MONTHLY, 4, "03/03/2024", own_balance="60")]
+    runs = [{"isbn": ISBN, "title": "Book A", "cost": 500, "quantity": 100, "run_date": dt.date(2023, 1, 10)},
+            {"isbn": ISBN, "title": "Book A", "cost": 90, "quantity": 10, "run_date": dt.date(2024, 2, 12)}]
+    sales = [("2022-12-30", 3), ("2023-02-20", 13), ("2023-02-25", 2), ("2024-03-31", 4)]
+    lines = [{"isbn": ISBN, "title": "Book A", "issue_date": dt.date.fromisoformat(d), "branch": 1, "series": "1",
+              "invoice_no": i, "item_no": 1, "units": u, "gross": 1, "net": 1} for i, (d, u) in enumerate(sales)]
+    return _ledger(spark, grid, runs, lines)
+
+
+def test_every_day_is_listed_once_and_carries_balances(spark):
+    rows = {r.ledger_date: r for r in stock.daily_stock_ledger(_two_years(spark)).collect()}
+    assert len(rows) == 1 + (dt.date(2024, 4, 1) - dt.date(2023, 1, 1)).days
+    assert rows[dt.date(2022, 12, 30)].own_balance is None and rows[dt.date(2022, 12, 30)].units == 3
+    assert (rows[dt.date(2023, 2, 24)].own_balance, rows[dt.date(2023, 2, 24)].units) == (80, 0)
+    assert (rows[dt.date(2023, 2, 25)].units, rows[dt.date(2023, 2, 26)].units) == (2, 0)
+    assert sum(r.produced for r in rows.values()) == 110 and rows[dt.date(2024, 2, 13)].unit_cost == pytest.approx(9.0)
+
+
+def test_turnover_and_flows_from_a_day_within_a_month_match_the_daily_rows(spark):
+    ledger, since = _two_years(spark), dt.date(2023, 2, 21)
+    daily = [r for r in stock.daily_stock_ledger(ledger).collect() if r.ledger_date >= since]
+    per = {}
+    for r in daily:
+        per.setdefault(r.ledger_date.replace(day=1), []).append(r)
+    got = {r.month: r for r in stock.stock_turnover(ledger, since).where("isbn is not null").collect()}
+    assert set(got) == set(per)
+    for month, rows in per.items():
+        stocked = [r.own_balance + r.third_balance + r.event_balance for r in rows]
+        assert got[month].mean_stock == pytest.approx(sum(stocked) / len(stocked))
+        assert got[month].units == sum(r.units for r in rows)
+    flows = {r.month: r.cogs for r in stock.monthly_cost_flows(ledger, since).collect()}
+    assert flows == {m: pytest.approx(sum(r.cogs for r in rows)) for m, rows in per.items()}
+
+
+def test_yearly_stock_panel(spark):
+    panel = stock.product_stock_panel(_two_years(spark), grain="year").orderBy("period").collect()
+    assert [(r.period.year, r.opening, r.produced, r.units, r.shrinkage, r.closing) for r in panel] == [
+        (2023, 0, 100, 15, 2, 87), (2024, 87, 10, 4, -33, 60)]
+    days = 41 * 100 + (365 - 50) * 87
+    assert panel[0].mean_value == pytest.approx(5.0 * days / 365)
