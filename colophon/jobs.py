@@ -101,6 +101,11 @@ def stock_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
                                                t.operation_rules)
 
 
+def reconciliation_movements(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return reconciliation.reconciliation_movements(t.invoice_lines, t.erp_lines, t.invoice_headers, t.operation_rules)
+
+
 def billing_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return reconciliation.billing_reconciliation(t.erp_lines, t.invoice_lines, t.operation_rules)
@@ -250,6 +255,11 @@ def sales_front_loading(spark: SparkSession, base_dir: str) -> DataFrame:
     return launches.sales_front_loading(t.invoice_lines, t.products)
 
 
+def launch_box_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return launches.launch_box_summary(t.invoice_lines, t.products)
+
+
 def approx_launch_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return launches.approx_launch_quantiles(t.invoice_lines, t.products)

@@ -41,6 +41,27 @@ def partition_offsets(pieces: DataFrame) -> DataFrame:
     return F.broadcast(counts.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")))
 
 
+def row_numbers(df: DataFrame, keys: list[str], order: list[str], name: str) -> DataFrame:
+    """Number the rows of each group from 1 in ``order`` (which must be unique within a group).
+
+    The same numbers as a window over ``keys``, but a group of any size is
+    spread over the tasks of a sort. Rows are counted within their sorted
+    partition; only the group a partition starts with can continue an earlier
+    one, so the rows to add form a table with at most one row per partition.
+    Null key values form groups like any other value.
+    """
+    pos = materialize(sorted_positions(df, [*keys, *order]))
+    pieces = pos.groupBy(*keys, "_part").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (pieces.withColumn("_before", F.sum("_n").over(earlier)).where(F.col("_before").isNotNull())
+               .select("_part", F.struct(*keys).alias("_group"), "_before"))
+    local = F.row_number().over(Window.partitionBy("_part", *keys).orderBy("_pos"))
+    same = F.struct(*keys).eqNullSafe(F.col("_group"))
+    return (pos.withColumn("_local", local).join(F.broadcast(carried), "_part", "left")
+            .withColumn(name, (F.col("_local") + F.when(same, F.col("_before")).otherwise(F.lit(0))).cast("int"))
+            .drop("_part", "_pos", "_local", "_group", "_before"))
+
+
 def running_sum_totals(df: DataFrame, keys: list[str], order: list[str], value: str) -> DataFrame:
     """Per group of ``keys``: rows with a running sum (``n``) and the sum of those running sums.
 

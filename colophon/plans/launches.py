@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from colophon.functions import is_book, is_digital, month_start, ratio, strip
 from colophon.operators.ordering import running_sum_totals
 from colophon.operators.ranking import top_k
-from colophon.operators.rows import distinct_lines
-from colophon.operators.stats import describe, histogram
+from colophon.operators.rows import distinct_lines, union_all
+from colophon.operators.stats import box_summary, describe, histogram
 from colophon.plans.revenue import programme_isbns
 from colophon.sources.tables import MONEY
 
@@ -137,11 +137,14 @@ def _print_titles(df: DataFrame, products: DataFrame) -> DataFrame:
             .drop("_digital", "_prog"))
 
 
+def _sell_through_rates(lines: DataFrame, products: DataFrame) -> DataFrame:
+    cons = _print_titles(launch_consignment(lines), products)
+    return cons.select("isbn", *[ratio(f"sold_{n}", f"consigned_{n}").alias(f"rate_{n}") for n in (1, 4, 12)], "sold_12")
+
+
 def consignment_sell_through(lines: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
     """Sold / consigned per horizon for print titles, with top-k ranks by rate and by units."""
-    cons = _print_titles(launch_consignment(lines), products)
-    rates = cons.select("isbn", *[ratio(f"sold_{n}", f"consigned_{n}").alias(f"rate_{n}") for n in (1, 4, 12)],
-                        "sold_12")
+    rates = _sell_through_rates(lines, products)
     by_rate = top_k(rates.where(F.col("rate_12").isNotNull()),
                     [F.col("rate_12").desc(), F.col("isbn").asc()], k, "rank_rate").select("isbn", "rank_rate")
     by_units = top_k(rates.where(F.col("sold_12").isNotNull()),
@@ -198,7 +201,10 @@ def launch_outliers(lines: DataFrame, products: DataFrame, horizons: tuple[int,
 
 def sales_front_loading(lines: DataFrame, products: DataFrame, cap: int = 1000) -> DataFrame:
     """Ratios of 1- to 4-, 4- to 12- and 6- to 12-month units for mature print titles."""
-    sales = _print_titles(launch_sales(lines), products)
+    return _front_loading(_print_titles(launch_sales(lines), products), cap)
+
+
+def _front_loading(sales: DataFrame, cap: int) -> DataFrame:
     full = sales.where(F.col("units_1").isNotNull() & F.col("units_4").isNotNull()
                        & F.col("units_6").isNotNull() & F.col("units_12").isNotNull()
                        & (F.col("units_12") < cap))
@@ -207,6 +213,21 @@ def sales_front_loading(lines: DataFrame, products: DataFrame, cap: int = 1000)
                        ratio("units_6", "units_12").alias("r_6_12"))
 
 
+# What the box summary describes: launch units, front-loading ratios and sell-through rates.
+BOX_METRICS = ["units_1", "units_4", "units_12", "r_1_4", "r_4_12", "r_6_12", "rate_1", "rate_4", "rate_12"]
+
+
+def launch_box_summary(lines: DataFrame, products: DataFrame, cap: int = 1000) -> DataFrame:
+    """Box summaries over print titles of launch sales, front-loading and consignment sell-through."""
+    def long(df: DataFrame) -> DataFrame:
+        named = [F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in BOX_METRICS if m in df.columns]
+        return df.select(F.inline(F.array(*named)))
+
+    sales = _print_titles(launch_sales(lines), products)
+    values = [long(df) for df in (sales, _front_loading(sales, cap), _sell_through_rates(lines, products))]
+    return box_summary(union_all(values), "metric", "value", BOX_METRICS)
+
+
 def approx_launch_quantiles(lines: DataFrame, products: DataFrame,
                             probabilities: tuple[float, ...] = (0.25, 0.5, 0.75),
                             accuracy: int = 10000) -> DataFrame:

@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colophon.functions import business_text, invoice_number, is_book, is_freight, month_start, strip
+from colophon.operators.ordering import row_numbers
 from colophon.operators.rows import distinct_lines, filter_any_nonzero
-from colophon.plans.movements import MOVEMENT_INPUT, distinct_erp_lines
+from colophon.plans.invoices import header_branch
+from colophon.plans.movements import MOVEMENT_INPUT, PRINTER_RECEIPT, distinct_erp_lines
 from colophon.sources.tables import MONEY
 
 # Fiscal codes of miscellaneous stock issues and receipts, which move no stock
@@ -55,11 +57,8 @@ def stock_reconciliation(lines: DataFrame, erp_lines: DataFrame, headers: DataFr
                             | ((F.col("_series") != "CC") & (F.col("status") != REJECTED_STATUS)))
     erp_side = _erp_effects(valid, rules)
 
-    neutral = (headers.where(F.col("doc_type") == NEUTRAL_DOC_TYPE)
-               .select("issue_date", invoice_number("invoice_no").alias("invoice_no"))
-               .where(F.col("invoice_no") != 0).distinct().withColumn("_neutral", F.lit(True)))
     used = ["issue_date", "isbn", "fiscal_code", "units", "own_delta", "third_delta"]
-    inv = distinct_lines(lines, used).join(neutral, ["issue_date", "invoice_no"], "left")
+    inv = distinct_lines(lines, used).join(_neutral_invoices(headers), ["issue_date", "invoice_no"], "left")
     zero = F.col("_neutral").isNotNull() | strip("fiscal_code").isin(list(NEUTRAL_FISCAL_CODES))
     inv_side = inv.select(
         strip("isbn").alias("isbn"), month_start("issue_date").alias("month"), F.col("units").alias("sales"),
@@ -79,6 +78,54 @@ def stock_reconciliation(lines: DataFrame, erp_lines: DataFrame, headers: DataFr
     return filter_any_nonzero(diffs, ["sales_diff", "own_diff", "third_diff"])
 
 
+def reconciliation_movements(lines: DataFrame, erp_lines: DataFrame, headers: DataFrame,
+                             rules: DataFrame) -> DataFrame:
+    """The movements that only one system knows, one row per movement and kind.
+
+    ``manual``, ``production`` and ``adjustment`` are ERP lines without an
+    electronic invoice, printer receipts, and stock counts, depot transfers
+    and repairs; a line of two kinds gives two rows, numbered within their
+    document. ``neutralised`` are invoice lines that the stock reconciliation
+    counts as moving no stock although they state a stock effect.
+    """
+    used = ["doc_no", "issue_date", "company", "invoice_no", "operation", "isbn", "quantity"]
+    head = headers.select("doc_no", strip("series").alias("series"), "status", "doc_type",
+                          strip("e_invoice_key").alias("_key"), F.lit(True).alias("_headed"))
+    factors = rules.select(strip("operation").alias("operation"), "sales_factor", "own_factor", "third_factor")
+    erp = (distinct_erp_lines(erp_lines, used).withColumn("operation", strip("operation"))
+           .join(head, "doc_no", "left"))
+    valid = F.col("_headed").isNull() | (~F.col("series").eqNullSafe("CC") & ~F.col("status").eqNullSafe(REJECTED_STATUS)
+                                         & ~F.col("doc_type").eqNullSafe(NEUTRAL_DOC_TYPE))
+    operation = F.col("operation")
+    manual = (F.col("status") == MANUAL_STATUS) & (F.coalesce("_key", F.lit("")) == "")
+    adjusts = operation.isin([o for o in ADJUSTMENT_OPERATIONS if o != PRINTER_RECEIPT])
+    kinds = F.array_compact(F.array(F.when(manual, F.lit("manual")), F.when(operation == PRINTER_RECEIPT, F.lit("production")),
+                                    F.when(adjusts, F.lit("adjustment"))))
+    listed = (erp.where(valid).select("*", F.explode(kinds).alias("kind"))
+              .join(F.broadcast(factors), "operation", "left")
+              .select("kind", "issue_date", header_branch().alias("branch"), "series",
+                      invoice_number("invoice_no").alias("invoice_no"), "source_file", "row_no", strip("isbn").alias("isbn"),
+                      *[(F.col("quantity") * F.col(f)).cast("bigint").alias(c) for c, f in
+                        (("units", "sales_factor"), ("own_delta", "own_factor"), ("third_delta", "third_factor"))]))
+    document = ["kind", "issue_date", "branch", "series", "invoice_no"]
+    columns = [*document, "item_no", "isbn", "units", "own_delta", "third_delta"]
+    numbered = row_numbers(listed, document, ["source_file", "row_no"], "item_no").select(*columns)
+
+    stated = (distinct_lines(lines, ["issue_date", "isbn", "fiscal_code", "units", "own_delta", "third_delta"])
+              .where((F.col("own_delta") != 0) | (F.col("third_delta") != 0)))
+    coded = F.coalesce(strip("fiscal_code").isin(list(NEUTRAL_FISCAL_CODES)), F.lit(False))
+    neutralised = (stated.join(_neutral_invoices(headers), ["issue_date", "invoice_no"], "left")
+                   .where(coded | F.col("_neutral").isNotNull()).withColumn("kind", F.lit("neutralised")).select(*columns))
+    return numbered.unionByName(neutralised)
+
+
+def _neutral_invoices(headers: DataFrame) -> DataFrame:
+    """Issue date and non-zero number of every document typed as moving no stock."""
+    return (headers.where(F.col("doc_type") == NEUTRAL_DOC_TYPE)
+            .select("issue_date", invoice_number("invoice_no").alias("invoice_no"))
+            .where(F.col("invoice_no") != 0).distinct().withColumn("_neutral", F.lit(True)))
+
+
 def last_divergence(differences: DataFrame, before=None) -> DataFrame:
     """Per ISBN and measure, the latest month with a non-zero difference (before a limit)."""
     long = differences.select("isbn", "month", F.explode(F.array(
