@@ -11,14 +11,10 @@ Lines travel as hashes; only long enough lines of leaves that hold several kinds
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
-from functools import partial, reduce
-from math import ceil
+from functools import reduce
 from operator import or_
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from colophon.llm.storage import stored
@@ -42,48 +38,78 @@ def _lines(docs: DataFrame, depth: int) -> DataFrame:
                                              F.xxhash64("line").alias("kind"), "line")
 
 
-def _families(batches: Iterator[pa.RecordBatch], depth: int, similarity: float, min_fixed: int) -> Iterator[pa.RecordBatch]:
-    """``(leaf, kind, template)`` of the lines that follow another line of their leaf; leaves come in one piece, common lines first.
+def _comparable(texts: DataFrame, depth: int, similarity: float, min_fixed: int) -> DataFrame:
+    """Lines with their fixed words after the leading tokens, the number of words to share, and ``keys``.
 
-    Two lines that share enough words share one of the first few in any fixed order, so templates are
-    looked up by these. Long words come first, as few lines have them at the same place.
+    Two lines that share enough words share one of the first few in any fixed order. Long words come first,
+    as few lines have them at the same place. ``keys`` are those of the first few that another line of the
+    leaf has among its own; lines without any are left out, as they resemble no other.
     """
-    leaf, templates, number = None, defaultdict(list), 0
-    for batch in batches:
-        found = []
-        for at, kind, line in zip(*(batch.column(c).to_pylist() for c in ("leaf", "kind", "line"))):
-            if at != leaf:
-                leaf, templates, number = at, defaultdict(list), 0
-            words = sorted((-len(w), w, i) for i, w in enumerate(line.split(" ")[depth:]) if "<*>" not in w)
-            if len(words) < min_fixed:
-                continue
-            need, own = max(min_fixed, ceil(similarity * len(words))), set(words)
-            keys = words[:len(words) - need + 1]
-            first = min(((n, template) for key in keys for n, template, least, other in templates.get(key, ())
-                         if len(own & other) >= max(need, least)), default=None)
-            if first:
-                found.append((at, kind, first[1]))
-                continue
-            for key in keys:
-                templates[key].append((number, kind, need, own))
-            number += 1
-        yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in range(3)], ["leaf", "kind", "template"])
-
-
-def _shared_templates(lines: DataFrame, kinds: DataFrame, min_docs: int, depth: int, similarity: float, min_fixed: int) -> DataFrame:
+    tokens = F.split("line", " ")
+    placed = F.transform(F.slice(tokens, F.lit(depth + 1), F.size(tokens)), lambda w, i: F.struct((-F.length(w)).alias("l"), w.alias("w"), i.alias("i")))
+    fixed = F.array_sort(F.filter(placed, lambda p: ~F.contains(p["w"], F.lit("<*>"))))
+    lines = (texts.select("leaf", "kind", "n", F.transform(fixed, lambda p: F.xxhash64(p["w"], p["i"])).alias("words"))
+             .filter(F.size("words") >= min_fixed)
+             .withColumn("need", F.greatest(F.lit(min_fixed), F.ceil(F.size("words") * similarity).cast("int"))))
+    lines = stored(lines)
+    keys = lines.select("leaf", "kind", F.explode(F.slice("words", F.lit(1), F.size("words") - F.col("need") + 1)).alias("key"))
+    common = keys.groupBy("leaf", "key").agg(F.count("*").alias("lines")).filter("lines > 1").select("leaf", "key")
+    return stored(lines.join(keys.join(common, ["leaf", "key"]).groupBy("leaf", "kind").agg(F.collect_list("key").alias("keys")), ["leaf", "kind"]))
+
+
+def _alike(earlier: str, later: str) -> Column:
+    """The first line is more common than the other and has enough words at the same places."""
+    e, x = (lambda c: F.col(f"{earlier}.{c}")), (lambda c: F.col(f"{later}.{c}"))
+    return ((F.struct(e("n"), e("kind")) > F.struct(x("n"), x("kind")))
+            & (F.size(F.array_intersect(e("words"), x("words"))) >= F.greatest(e("need"), x("need"))))
+
+
+def _followed(lines: DataFrame, ahead: int) -> DataFrame:
+    """``(leaf, kind, template)`` of the lines that follow a template.
+
+    In each round the ``ahead`` most common undecided lines of every key are compared with each other.
+    One that is among them for all its keys and resembles no more common undecided line is a template, and
+    the lines of its keys that resemble it follow it, unless they follow a more common one. So a key that
+    very many lines share costs a few comparisons per line and not one per pair. The most common undecided
+    line is always decided, which ends the rounds.
+    """
+    member = lines.select("*", F.explode("keys").alias("key"))
+    most_common = Window.partitionBy("leaf", "key").orderBy(F.desc("n"), F.desc("kind"))
+    undecided, followers = lines.select("leaf", "kind"), []
+    while not undecided.isEmpty():
+        waiting = member if not followers else member.join(undecided, ["leaf", "kind"], "left_semi")
+        top = stored(waiting.withColumn("place", F.row_number().over(most_common)).filter(F.col("place") <= ahead).drop("place"))
+        both = ["leaf", "key"]
+        behind = top.alias("a").join(top.alias("b"), both).filter(_alike("a", "b")).select("leaf", "b.kind")
+        seen = top.groupBy("leaf", "kind").agg((F.count("*") == F.first(F.size("keys"))).alias("everywhere")).filter("everywhere")
+        templates = stored(seen.select("leaf", "kind").join(behind, ["leaf", "kind"], "left_anti"))
+        found = (top.join(templates, ["leaf", "kind"], "left_semi").alias("a").join(member.alias("b"), both).filter(_alike("a", "b"))
+                 .groupBy("leaf", F.col("b.kind").alias("kind")).agg(F.max(F.struct("a.n", "a.kind")).alias("template")))
+        followers.append(stored(found))
+        decided = templates.union(followers[-1].select("leaf", "kind"))
+        undecided = stored(undecided.join(decided, ["leaf", "kind"], "left_anti"))
+    if not followers:
+        return lines.select("leaf", "kind", F.col("kind").alias("template"))
+    return reduce(DataFrame.union, followers).groupBy("leaf", "kind").agg(F.max("template")["kind"].alias("template"))
+
+
+def _shared_templates(lines: DataFrame, kinds: DataFrame, min_docs: int, depth: int, similarity: float, min_fixed: int, ahead: int) -> DataFrame:
     """``(leaf, kind, template)`` of the lines that follow another line's template."""
     leaves = kinds.groupBy("leaf").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).filter(
         (F.col("n") >= min_docs) & (F.col("kinds") > 1)).select("leaf")
     long = lines.filter(F.substring_index("line", " ", depth + min_fixed) != F.col("line"))  # shorter ones can't share enough words
     texts = long.select("leaf", "kind", "line").join(leaves, "leaf").groupBy("leaf", "kind", "line").agg(F.count("*").alias("n"))
-    return stored(texts.repartition("leaf").sortWithinPartitions("leaf", F.desc("n"), F.desc("kind")).mapInArrow(
-        partial(_families, depth=depth, similarity=similarity, min_fixed=min_fixed), "leaf long, kind long, template long"))
+    return _followed(_comparable(texts, depth, similarity, min_fixed), ahead)
 
 
 def drop_template_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_docs: int = 3, depth: int = 3,
-                        similarity: float = 0.75, min_fixed: int = 5) -> DataFrame:
+                        similarity: float = 0.75, min_fixed: int = 5, ahead: int = 32) -> DataFrame:
     """``docs`` with ``cleaned``, ``n_lines`` and ``n_dropped``.
 
+    Lines share a template if they differ in numbers only, or if after the first ``depth`` tokens they have
+    ``min_fixed`` words without digits, and ``similarity`` of all such words, at the same places. ``ahead``
+    trades the number of rounds for comparisons and does not change the result.
+
     Lines without tokens stay. Null texts stay null and have no lines. Null document numbers sort last
     and count as one document, as rows with equal numbers do; these all keep what the first document keeps.
     """
@@ -94,7 +120,7 @@ def drop_template_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     lines = _lines(texts, depth)
     hashed = stored(lines.drop("line"))
     kinds = hashed.groupBy("leaf", "kind").agg(F.count("*").alias("n"))
-    shared = _shared_templates(lines, kinds, min_docs, depth, similarity, min_fixed)
+    shared = _shared_templates(lines, kinds, min_docs, depth, similarity, min_fixed, ahead)
     named = hashed.join(shared, ["leaf", "kind"], "left").withColumn("template", F.coalesce("template", "kind"))
     recurring = (named.groupBy("leaf", "template", "doc").agg(F.lit(1).alias("one")).groupBy("leaf", "template")
                  .agg(F.count("*").alias("n"), F.min("doc").alias("first")).filter(F.col("n") >= min_docs))

@@ -58,8 +58,9 @@ def test_matches_brute_force(spark):
         rows.append((i, "\n".join(lines[:r.randrange(1, 6)])))
     rows += [(70 + i, "We saw the common ending of this line at last in May") for i in range(2)]
     docs = spark.createDataFrame([(i, t, k, "x") for k, (i, t) in enumerate(rows)], "doc_id long, text string, line int, gone string").repartition(3)
-    got = {r.line: r.cleaned for r in drop_template_lines(docs).collect()}
-    assert got == dict(enumerate(brute(rows)))
+    want = dict(enumerate(brute(rows)))
+    assert {r.line: r.cleaned for r in drop_template_lines(docs).collect()} == want
+    assert {r.line: r.cleaned for r in drop_template_lines(docs, ahead=2).collect()} == want
 
 
 def test_ordinary_sentences_with_the_same_beginning_stay(spark):
