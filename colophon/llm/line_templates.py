@@ -45,23 +45,28 @@ def _comparable(texts: DataFrame, depth: int, similarity: float, min_fixed: int)
     as few lines have them at the same place. ``keys`` are those of the first few that another line of the
     leaf has among its own; lines without any are left out, as they resemble no other.
     """
-    tokens = F.split("line", " ")
-    placed = F.transform(F.slice(tokens, F.lit(depth + 1), F.size(tokens)), lambda w, i: F.struct((-F.length(w)).alias("l"), w.alias("w"), i.alias("i")))
-    fixed = F.array_sort(F.filter(placed, lambda p: ~F.contains(p["w"], F.lit("<*>"))))
-    lines = (texts.select("leaf", "kind", "n", F.transform(fixed, lambda p: F.xxhash64(p["w"], p["i"])).alias("words"))
+    later = F.substring("line", F.length(F.substring_index("line", " ", depth)) + 2, F.length("line"))
+    # The length in the upper bits sorts long words first; the rest is a hash of the word and its place.
+    code = lambda w, i: F.shiftleft(255 - F.least(F.length(w), F.lit(255)).cast("long"), 55) + F.shiftrightunsigned(F.xxhash64(w, i), 9)
+    words = F.transform(F.split(later, " "), lambda w, i: F.when(~F.contains(w, F.lit("<*>")), code(w, i)))
+    # Stored before any filter, which would otherwise move to the scan and cut up every copy of a line.
+    lines = (stored(texts.select("leaf", "kind", "n", F.sort_array(F.array_compact(words)).alias("words")))
              .filter(F.size("words") >= min_fixed)
              .withColumn("need", F.greatest(F.lit(min_fixed), F.ceil(F.size("words") * similarity).cast("int"))))
-    lines = stored(lines)
     keys = lines.select("leaf", "kind", F.explode(F.slice("words", F.lit(1), F.size("words") - F.col("need") + 1)).alias("key"))
     common = keys.groupBy("leaf", "key").agg(F.count("*").alias("lines")).filter("lines > 1").select("leaf", "key")
     return stored(lines.join(keys.join(common, ["leaf", "key"]).groupBy("leaf", "kind").agg(F.collect_list("key").alias("keys")), ["leaf", "kind"]))
 
 
-def _alike(earlier: str, later: str) -> Column:
-    """The first line is more common than the other and has enough words at the same places."""
-    e, x = (lambda c: F.col(f"{earlier}.{c}")), (lambda c: F.col(f"{later}.{c}"))
-    return ((F.struct(e("n"), e("kind")) > F.struct(x("n"), x("kind")))
-            & (F.size(F.array_intersect(e("words"), x("words"))) >= F.greatest(e("need"), x("need"))))
+def _alike(ahead: DataFrame, behind: DataFrame, lines: DataFrame) -> DataFrame:
+    """``(leaf, first, kind)``: lines with a common key, the first more common than the other, that share enough words."""
+    place = lambda side: F.struct(f"{side}.n", f"{side}.kind")
+    pairs = (ahead.alias("a").join(behind.alias("b"), ["leaf", "key"]).filter(place("a") > place("b"))
+             .select("leaf", F.col("a.kind").alias("first"), "b.kind").distinct())
+    words = lines.select("leaf", "kind", "words", "need")
+    both = (pairs.join(words, ["leaf", "kind"])
+            .join(words.toDF("leaf", "first", "first_words", "first_need"), ["leaf", "first"]))
+    return both.filter(F.size(F.array_intersect("first_words", "words")) >= F.greatest("first_need", "need")).select("leaf", "first", "kind")
 
 
 def _followed(lines: DataFrame, ahead: int) -> DataFrame:
@@ -73,24 +78,22 @@ def _followed(lines: DataFrame, ahead: int) -> DataFrame:
     very many lines share costs a few comparisons per line and not one per pair. The most common undecided
     line is always decided, which ends the rounds.
     """
-    member = lines.select("*", F.explode("keys").alias("key"))
+    member = lines.select("leaf", "kind", "n", F.size("keys").alias("keys"), F.explode("keys").alias("key"))
     most_common = Window.partitionBy("leaf", "key").orderBy(F.desc("n"), F.desc("kind"))
     undecided, followers = lines.select("leaf", "kind"), []
     while not undecided.isEmpty():
         waiting = member if not followers else member.join(undecided, ["leaf", "kind"], "left_semi")
         top = stored(waiting.withColumn("place", F.row_number().over(most_common)).filter(F.col("place") <= ahead).drop("place"))
-        both = ["leaf", "key"]
-        behind = top.alias("a").join(top.alias("b"), both).filter(_alike("a", "b")).select("leaf", "b.kind")
-        seen = top.groupBy("leaf", "kind").agg((F.count("*") == F.first(F.size("keys"))).alias("everywhere")).filter("everywhere")
-        templates = stored(seen.select("leaf", "kind").join(behind, ["leaf", "kind"], "left_anti"))
-        found = (top.join(templates, ["leaf", "kind"], "left_semi").alias("a").join(member.alias("b"), both).filter(_alike("a", "b"))
-                 .groupBy("leaf", F.col("b.kind").alias("kind")).agg(F.max(F.struct("a.n", "a.kind")).alias("template")))
-        followers.append(stored(found))
+        seen = top.groupBy("leaf", "kind").agg((F.count("*") == F.first("keys")).alias("everywhere")).filter("everywhere")
+        templates = stored(seen.select("leaf", "kind").join(_alike(top, top, lines), ["leaf", "kind"], "left_anti"))
+        followers.append(stored(_alike(top.join(templates, ["leaf", "kind"], "left_semi"), member, lines)))
         decided = templates.union(followers[-1].select("leaf", "kind"))
         undecided = stored(undecided.join(decided, ["leaf", "kind"], "left_anti"))
     if not followers:
         return lines.select("leaf", "kind", F.col("kind").alias("template"))
-    return reduce(DataFrame.union, followers).groupBy("leaf", "kind").agg(F.max("template")["kind"].alias("template"))
+    most = lines.select("leaf", F.col("kind").alias("first"), "n")
+    return (reduce(DataFrame.union, followers).join(most, ["leaf", "first"]).groupBy("leaf", "kind")
+            .agg(F.max(F.struct("n", "first"))["first"].alias("template")))
 
 
 def _shared_templates(lines: DataFrame, kinds: DataFrame, min_docs: int, depth: int, similarity: float, min_fixed: int, ahead: int) -> DataFrame:
