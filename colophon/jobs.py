@@ -193,6 +193,24 @@ def title_lifecycle(spark: SparkSession, base_dir: str) -> DataFrame:
     return revenue.title_lifecycle(t.invoice_lines, t.products)
 
 
+def edition_merged_lifecycle(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return revenue.title_lifecycle(t.invoice_lines, t.products, t.edition_aliases)
+
+
+def annual_review(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return revenue.annual_review(t.invoice_lines, t.products)
+
+
+def quarterly_account_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    return revenue.quarterly_account_growth(Tables(spark, base_dir).invoice_lines)
+
+
+def monthly_operating_result(spark: SparkSession, base_dir: str) -> DataFrame:
+    return revenue.monthly_operating_result(title_margin(spark, base_dir), operating_expenses(spark, base_dir))
+
+
 def lifecycle_variance(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return revenue.lifecycle_variance(t.invoice_lines, t.products)

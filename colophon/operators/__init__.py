@@ -5,10 +5,10 @@ from colophon.operators.fill import fill_down
 from colophon.operators.calendar import month_series, gap_fill
 from colophon.operators.ranking import top_k, top_k_per_group
 from colophon.operators.stats import describe, histogram
-from colophon.operators.joins import checked_join, unique_keys, DuplicateKeyError
+from colophon.operators.joins import checked_join
 
 __all__ = [
     "distinct_rows", "distinct_by", "union_all", "filter_any_nonzero", "fill_down",
     "month_series", "gap_fill", "top_k", "top_k_per_group", "describe", "histogram",
-    "checked_join", "unique_keys", "DuplicateKeyError",
+    "checked_join",
 ]

@@ -2,34 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-class DuplicateKeyError(ValueError):
-    """Raised when a side that must be unique on its keys is not."""
-
-
-def unique_keys(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``df`` whose key occurs exactly once (an aggregate, skew-safe)."""
-    once = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where("_n = 1").drop("_n")
-    return df.join(once, keys, "left_semi")
+def _unique(df: DataFrame, on: list[str]) -> DataFrame:
+    """The same rows; computing them fails if two share all of ``on``. Null keys match nothing and may repeat."""
+    copies = F.count(F.when(F.concat(*[F.col(k).cast("string") for k in on]).isNotNull(), 1)).over(Window.partitionBy(*on))
+    message = F.concat(F.lit("key "), F.to_json(F.struct(*on)), F.lit(" occurs "), F.col("_copies").cast("string"), F.lit(" times"))
+    # Part of a key column, so no optimization can drop the guard.
+    key = F.when(F.col("_copies") > 1, F.raise_error(message)).otherwise(F.col(on[0]))
+    return df.withColumn("_copies", copies).withColumn(on[0], key).drop("_copies")
 
 
 def checked_join(left: DataFrame, right: DataFrame, on: list[str], how: str = "left",
-                 cardinality: str = "many_to_one") -> DataFrame:
-    """Join that first proves the right side (and for one-to-one the left) unique on ``on``.
+                 cardinality: str = "many_to_one", broadcast: bool = False) -> DataFrame:
+    """Join whose right side (and for one-to-one the left) must be unique on ``on``.
 
-    The probe is an eager aggregate that returns at most one row, so the
-    guard cannot be pruned away by the optimizer.
+    The guard is part of the plan: nothing runs early, and the query fails
+    with the first repeated key it meets instead of doubling rows.
     """
-    sides = [right] if cardinality == "many_to_one" else [left, right] if cardinality == "one_to_one" else []
-    for side in sides:
-        not_null = F.lit(True)
-        for k in on:
-            not_null = not_null & F.col(k).isNotNull()
-        dup = (side.where(not_null)
-               .groupBy(*on).count().where("count > 1").limit(1).collect())
-        if dup:
-            raise DuplicateKeyError(f"key {dict(zip(on, dup[0][:len(on)]))} occurs {dup[0]['count']} times")
-    return left.join(right, on, how)
+    if cardinality == "one_to_one":
+        left = _unique(left, on)
+    right = _unique(right, on)
+    return left.join(F.broadcast(right) if broadcast else right, on, how)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from colophon.functions import is_book, is_digital, strip, upper_key
+from colophon.operators.joins import checked_join
 from colophon.plans.stock import book_sales_by_day, isbn_daily_balances, product_name_map
 
 # Unregistered customers and missing settlement dates count from this day.
@@ -65,9 +66,10 @@ def signed_lines(erp_lines: DataFrame, headers: DataFrame, customers: DataFrame,
     lines = distinct_erp_lines(erp_lines, MOVEMENT_INPUT).withColumn("operation", strip("operation"))
     head = headers.select("doc_no", "doc_type", F.col("issue_date").alias("_h_issue"), "end_date",
                           strip("tax_id").alias("_tax"))
-    natures = rules.select(strip("operation").alias("operation"), "nature").dropDuplicates(["operation"])
-    j = (lines.join(head, "doc_no").join(F.broadcast(natures), "operation")
-         .join(customer_cutoffs(customers), "_tax", "left"))
+    # Documents are fewer than lines, so each takes its customer's cutoff before it meets them.
+    head = head.join(customer_cutoffs(customers), "_tax", "left")
+    natures = rules.select(strip("operation").alias("operation"), "nature").distinct()
+    j = checked_join(lines.join(head, "doc_no"), natures, ["operation"], "inner", broadcast=True)
     cutoff = F.when(F.col("_registered"), F.col("_cutoff")).otherwise(F.lit(EARLY_DATE))
     counts = F.coalesce((F.col("_h_issue") >= cutoff)
                         | (F.coalesce("end_date", F.lit(EARLY_DATE)) >= cutoff), F.lit(False))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colophon.functions import business_text, invoice_number, is_book, is_freight, month_start, strip
+from colophon.operators.joins import checked_join
 from colophon.operators.ordering import row_numbers
 from colophon.operators.rows import distinct_lines, filter_any_nonzero
 from colophon.plans.invoices import header_branch
@@ -32,11 +33,13 @@ NEUTRAL_DOC_TYPE = 3
 RETURN_OPERATION = "SALES RETURN"
 
 
+def _factors(rules: DataFrame) -> DataFrame:
+    return rules.select(strip("operation").alias("operation"), "sales_factor", "own_factor", "third_factor").distinct()
+
+
 def _erp_effects(lines: DataFrame, rules: DataFrame) -> DataFrame:
     """Sales, own and third-party effects = quantity x the operation's factors."""
-    factors = rules.select(strip("operation").alias("operation"), "sales_factor", "own_factor",
-                           "third_factor").dropDuplicates(["operation"])
-    j = lines.withColumn("operation", strip("operation")).join(F.broadcast(factors), "operation")
+    j = checked_join(lines.withColumn("operation", strip("operation")), _factors(rules), ["operation"], "inner", broadcast=True)
     stock = F.coalesce(F.col("doc_type") != NEUTRAL_DOC_TYPE, F.lit(True))
     q = F.col("quantity")
     return j.select(
@@ -91,7 +94,6 @@ def reconciliation_movements(lines: DataFrame, erp_lines: DataFrame, headers: Da
     used = ["doc_no", "issue_date", "company", "invoice_no", "operation", "isbn", "quantity"]
     head = headers.select("doc_no", strip("series").alias("series"), "status", "doc_type",
                           strip("e_invoice_key").alias("_key"), F.lit(True).alias("_headed"))
-    factors = rules.select(strip("operation").alias("operation"), "sales_factor", "own_factor", "third_factor")
     erp = (distinct_erp_lines(erp_lines, used).withColumn("operation", strip("operation"))
            .join(head, "doc_no", "left"))
     valid = F.col("_headed").isNull() | (~F.col("series").eqNullSafe("CC") & ~F.col("status").eqNullSafe(REJECTED_STATUS)
@@ -101,8 +103,7 @@ def reconciliation_movements(lines: DataFrame, erp_lines: DataFrame, headers: Da
     adjusts = operation.isin([o for o in ADJUSTMENT_OPERATIONS if o != PRINTER_RECEIPT])
     kinds = F.array_compact(F.array(F.when(manual, F.lit("manual")), F.when(operation == PRINTER_RECEIPT, F.lit("production")),
                                     F.when(adjusts, F.lit("adjustment"))))
-    listed = (erp.where(valid).select("*", F.explode(kinds).alias("kind"))
-              .join(F.broadcast(factors), "operation", "left")
+    listed = (checked_join(erp.where(valid).select("*", F.explode(kinds).alias("kind")), _factors(rules), ["operation"], broadcast=True)
               .select("kind", "issue_date", header_branch().alias("branch"), "series",
                       invoice_number("invoice_no").alias("invoice_no"), "source_file", "row_no", strip("isbn").alias("isbn"),
                       *[(F.col("quantity") * F.col(f)).cast("bigint").alias(c) for c, f in

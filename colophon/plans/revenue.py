@@ -8,13 +8,16 @@ before any join so the fact table is shuffled once.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from colophon.functions import (
-    is_book, is_digital, is_freight, month_diff, month_start, quarter_start, ratio, strip,
+    is_book, is_digital, is_freight, month_diff, month_start, quarter_start, ratio, strip, year_start,
 )
 from colophon.operators.calendar import gap_fill
+from colophon.operators.joins import checked_join
 from colophon.operators.rows import distinct_lines
 from colophon.sources.tables import MONEY
 
@@ -46,22 +49,34 @@ def without_blocked(lines: DataFrame, blocked: list[tuple[int, int]] | None) ->
 SALES_COLUMNS = ["isbn", "title", "issue_date", "units", "gross", "net"]
 
 
-def sales_lines(lines: DataFrame, products: DataFrame, drop_programme: bool = True,
-                blocked: list[tuple[int, int]] | None = None) -> DataFrame:
-    """Distinct non-freight lines with a trimmed ``isbn``, optionally without programme titles."""
+def sales_lines(lines: DataFrame, blocked: list[tuple[int, int]] | None = None) -> DataFrame:
+    """Distinct non-freight lines with a trimmed ``isbn``."""
     out = distinct_lines(lines, SALES_COLUMNS).where(~is_freight("title")).withColumn("isbn", strip("isbn"))
-    out = without_blocked(out, blocked)
-    if drop_programme:
-        out = out.join(programme_isbns(products), "isbn", "left_anti")
-    return out
+    return without_blocked(out, blocked)
+
+
+def within_years(first: int, last: int) -> Column:
+    """Issued from the first to the last of these years, as a date range that scans can use."""
+    return F.col("issue_date").between(F.lit(date(first, 1, 1)), F.lit(date(last, 12, 31)))
+
+
+def monthly_title_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Units, gross, net and smallest line title per ISBN and month, without programme titles.
+
+    Lines are summed first: what meets the product register is one row per
+    title and month, however many lines a best-seller has.
+    """
+    per = sales.groupBy("isbn", month_start("issue_date").alias("month")).agg(
+        F.min(strip("title")).alias("_ltitle"), F.sum("units").alias("units"), F.sum("gross").alias("gross"), F.sum("net").alias("net"))
+    return per.join(programme_isbns(products), "isbn", "left_anti")
 
 
 def monthly_revenue(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Monthly net revenue with and without programme titles, gap-filled with zeros."""
     prog = programme_isbns(products).withColumn("_prog", F.lit(True))
-    flagged = (distinct_lines(lines, ["isbn", "issue_date", "net"]).withColumn("isbn", strip("isbn"))
-               .join(prog, "isbn", "left"))
-    monthly = (flagged.groupBy(month_start("issue_date").alias("month"))
+    per = (distinct_lines(lines, ["isbn", "issue_date", "net"])
+           .groupBy(strip("isbn").alias("isbn"), month_start("issue_date").alias("month")).agg(F.sum("net").alias("net")))
+    monthly = (per.join(prog, "isbn", "left").groupBy("month")
                .agg(F.sum("net").alias("net_total"),
                     F.sum(F.when(F.col("_prog").isNull(), F.col("net"))).alias("net_without_programme")))
     monthly = monthly.select("month", _money("net_total").alias("net_total"),
@@ -76,10 +91,10 @@ def launch_backlist_revenue(lines: DataFrame, products: DataFrame,
     months = distinct.select(month_start("issue_date").alias("month")).distinct()
     freight = (distinct.where(is_freight("title"))
                .groupBy(month_start("issue_date").alias("month")).agg(F.sum("net").alias("freight")))
-    titled = (distinct.where(~is_freight("title")).withColumn("isbn", strip("isbn"))
-              .join(programme_isbns(products), "isbn", "left_anti")
-              .groupBy("isbn", month_start("issue_date").alias("month"))
-              .agg(F.sum("net").alias("net")).where(F.col("net") != 0))
+    titled = (distinct.where(~is_freight("title"))
+              .groupBy(strip("isbn").alias("isbn"), month_start("issue_date").alias("month"))
+              .agg(F.sum("net").alias("net")).where(F.col("net") != 0)
+              .join(programme_isbns(products), "isbn", "left_anti"))
     launch = products.select(strip("isbn").alias("isbn"), "launch_date")
     classed = titled.join(launch, "isbn", "left")
     age = month_diff("month", "launch_date")
@@ -96,7 +111,7 @@ def launch_backlist_revenue(lines: DataFrame, products: DataFrame,
 
 def isbns_without_launch_date(lines: DataFrame, products: DataFrame) -> DataFrame:
     """ISBNs sold (non-freight) whose product has no launch date, or that are not registered."""
-    sold = sales_lines(lines, products, drop_programme=False).select("isbn").where(
+    sold = sales_lines(lines).select("isbn").where(
         F.col("isbn").isNotNull()).distinct()
     known = products.where(F.col("launch_date").isNotNull()).select(strip("isbn").alias("isbn"))
     return sold.join(known, "isbn", "left_anti")
@@ -112,9 +127,8 @@ def classify_launch(month_col: Column | str, launch_col: Column | str,
 def lifecycle_mix(lines: DataFrame, products: DataFrame,
                   blocked: list[tuple[int, int]] | None = None) -> DataFrame:
     """Revenue and distinct titles per month and class, with titles launched that month."""
-    sales = sales_lines(lines, products, blocked=blocked)
     launch = products.select(strip("isbn").alias("isbn"), "launch_date")
-    classed = (sales.withColumn("month", month_start("issue_date")).join(launch, "isbn", "left")
+    classed = (monthly_title_sales(sales_lines(lines, blocked), products).join(launch, "isbn", "left")
                .withColumn("class", classify_launch("month", "launch_date")))
     mix = (classed.groupBy("month", "class")
            .agg(F.sum("net").cast(MONEY).alias("net"), F.count_distinct("isbn").alias("titles")))
@@ -132,10 +146,9 @@ def _titles(products: DataFrame) -> DataFrame:
 
 def lifetime_sales(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Units, net and title per ISBN over all time (no freight, no programme titles)."""
-    sales = sales_lines(lines, products).where(F.col("isbn").isNotNull())
-    per = (sales.groupBy("isbn").agg(F.sum("units").alias("units"),
-                                     F.sum("net").cast(MONEY).alias("net"),
-                                     F.min(strip("title")).alias("_ltitle")))
+    monthly = monthly_title_sales(sales_lines(lines).where(F.col("isbn").isNotNull()), products)
+    per = monthly.groupBy("isbn").agg(F.sum("units").alias("units"), F.sum("net").cast(MONEY).alias("net"),
+                                      F.min("_ltitle").alias("_ltitle"))
     return (per.join(_titles(products), "isbn", "left")
             .select("isbn", F.coalesce("_ptitle", "_ltitle").alias("title"), "units", "net"))
 
@@ -160,11 +173,10 @@ def top_titles_by_class(lines: DataFrame, products: DataFrame, year: int = 2023,
                         blocked: list[tuple[int, int]] | None = None) -> DataFrame:
     """A year's k top launch and k top backlist titles by net revenue, with units."""
     from colophon.operators.ranking import top_k_per_group
-    sales = sales_lines(lines, products, blocked=blocked).where(
-        (F.year("issue_date") == year) & F.col("isbn").isNotNull())
+    sales = sales_lines(lines, blocked).where(within_years(year, year) & F.col("isbn").isNotNull())
     launch = products.select(strip("isbn").alias("isbn"), "launch_date")
-    classed = (sales.join(launch, "isbn", "left")
-               .withColumn("class", classify_launch(month_start("issue_date"), "launch_date")))
+    classed = (monthly_title_sales(sales, products).join(launch, "isbn", "left")
+               .withColumn("class", classify_launch("month", "launch_date")))
     per = (classed.groupBy("class", "isbn")
            .agg(F.sum("net").cast(MONEY).alias("net"), F.sum("units").alias("units")))
     top = top_k_per_group(per, ["class"], [F.col("net").desc(), F.col("isbn").asc()], k)
@@ -176,7 +188,7 @@ def top_titles_by_class(lines: DataFrame, products: DataFrame, year: int = 2023,
 def launch_date_mismatches(lines: DataFrame, products: DataFrame,
                            blocked: list[tuple[int, int]] | None = None) -> DataFrame:
     """Titles whose first month with revenue is not the registered launch month."""
-    sales = sales_lines(lines, products, drop_programme=False, blocked=blocked).where(
+    sales = sales_lines(lines, blocked).where(
         F.col("isbn").isNotNull())
     first = (sales.groupBy("isbn", month_start("issue_date").alias("month"))
              .agg(F.sum("net").alias("net")).where(F.col("net") != 0)
@@ -229,7 +241,7 @@ def year_over_year(lines: DataFrame, year: int = 2024, account: str | None = Non
     sales = distinct_lines(lines, ["title", "customer_group", "issue_date", "net"]).where(~is_freight("title"))
     if account is not None:
         sales = sales.where(strip("customer_group") == account)
-    sales = sales.where(F.year("issue_date").isin(year, year - 1))
+    sales = sales.where(within_years(year - 1, year))
     is_cur = F.year("issue_date") == year
     monthly = (sales.groupBy(F.month("issue_date").alias("month"))
                .agg(F.sum(F.when(is_cur, F.col("net"))).alias("cur"),
@@ -256,19 +268,20 @@ def year_over_year(lines: DataFrame, year: int = 2024, account: str | None = Non
 
 
 def title_lifecycle(lines: DataFrame, products: DataFrame,
-                    aliases: dict[str, str] | None = None) -> DataFrame:
+                    aliases: DataFrame | None = None) -> DataFrame:
     """Monthly sales per title with observed launch month, digital flag and class.
 
-    ``aliases`` maps a later edition's ISBN to its first edition's (one hop).
+    ``aliases`` (columns ``isbn`` and ``first_isbn``) folds a later edition
+    into the edition it continues. One step only: an earlier edition that is
+    itself listed stays.
     """
-    sales = (sales_lines(lines, products)
-             .where((F.col("units") != 0) & F.col("isbn").isNotNull()))
-    if aliases:
-        amap = F.create_map(*[F.lit(x) for kv in aliases.items() for x in kv])
-        sales = sales.withColumn("isbn", F.coalesce(F.try_element_at(amap, F.col("isbn")), F.col("isbn")))
-    per = (sales.groupBy("isbn", month_start("issue_date").alias("month"))
-           .agg(F.min(strip("title")).alias("_ltitle"), F.sum("units").alias("units"),
-                F.sum("gross").cast(MONEY).alias("gross"), F.sum("net").cast(MONEY).alias("net")))
+    sales = sales_lines(lines).where((F.col("units") != 0) & F.col("isbn").isNotNull())
+    per = monthly_title_sales(sales, products)
+    if aliases is not None:
+        first = aliases.select(strip("isbn").alias("isbn"), strip("first_isbn").alias("_first")).distinct()
+        per = (checked_join(per, first, ["isbn"]).groupBy(F.coalesce("_first", "isbn").alias("isbn"), "month")
+               .agg(F.min("_ltitle").alias("_ltitle"), *[F.sum(c).alias(c) for c in ("units", "gross", "net")]))
+    per = per.withColumns({c: F.col(c).cast(MONEY) for c in ("gross", "net")})
     per = (per.join(_titles(products), "isbn", "left")
            .withColumn("title", F.coalesce("_ptitle", "_ltitle")))
     launch = F.min(F.when(F.col("units") != 0, F.col("month"))).over(Window.partitionBy("isbn"))
@@ -384,3 +397,56 @@ def launch_counts(products: DataFrame) -> DataFrame:
     return filled.select("month", F.col("print").cast("bigint").alias("print"),
                          F.col("digital").cast("bigint").alias("digital"),
                          F.sum(F.col("print") + F.col("digital")).over(run).cast("bigint").alias("cumulative"))
+
+
+def annual_review(lines: DataFrame, products: DataFrame, blocked: list[tuple[int, int]] | None = None) -> DataFrame:
+    """Per year: net revenue with and without programme titles, freight, and titles first sold, in all and so far."""
+    kept = without_blocked(distinct_lines(lines, SALES_COLUMNS), blocked)
+    per = (kept.groupBy(strip("isbn").alias("isbn"), year_start("issue_date").alias("start"), is_freight("title").alias("_freight"))
+           .agg(F.sum("net").alias("net")))
+    plain = per.join(programme_isbns(products).withColumn("_prog", F.lit(True)), "isbn", "left")
+    net, freight = F.col("net"), F.col("_freight")
+    sums = plain.groupBy("start").agg(
+        F.sum(F.when(~freight, net)).alias("net_total"), F.sum(F.when(freight, net)).alias("freight"),
+        F.sum(F.when(~freight & F.col("_prog").isNull(), net)).alias("net_without_programme"))
+    titles = (title_lifecycle(without_blocked(lines, blocked), products).groupBy("isbn")
+              .agg(F.min("launch_month").alias("launch_month"), F.max("digital").alias("digital"))
+              .groupBy(year_start("launch_month").alias("start"))
+              .agg(F.count(F.when(~F.col("digital"), 1)).alias("launched_print"), F.count(F.when(F.col("digital"), 1)).alias("launched_digital")))
+    ends = sums.agg(F.min("start").alias("lo"), F.max("start").alias("hi"))
+    years = ends.select(F.explode(F.sequence("lo", "hi", F.expr("interval 1 year"))).alias("start"))
+    so_far = Window.orderBy("start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("launched_print", "launched_digital")]
+    rows = years.join(sums, "start", "left").join(titles, "start", "left").select(
+        "start", *[_money(c).alias(c) for c in ("net_total", "net_without_programme", "freight")], *counts)
+    return rows.select(F.year("start").alias("year"), "net_total", "net_without_programme", "freight", "launched_print", "launched_digital",
+                       F.sum(F.col("launched_print") + F.col("launched_digital")).over(so_far).alias("cumulative_titles"))
+
+
+def quarterly_account_growth(lines: DataFrame) -> DataFrame:
+    """Net revenue per customer group and quarter against the same quarter a year earlier; lost accounts stay listed."""
+    sales = distinct_lines(lines, ["title", "customer_group", "customer_name", "issue_date", "net"]).where(~is_freight("title"))
+    per = (sales.groupBy(F.coalesce(strip("customer_group"), strip("customer_name")).alias("customer_group"),
+                         quarter_start("issue_date").alias("quarter")).agg(F.sum("net").alias("net")))
+    last = per.agg(F.max("quarter")).scalar()
+    nothing = F.lit(None).cast(per.schema["net"].dataType)
+    # Each quarter counts once for itself and once, a year later, as the one before.
+    both = per.select("customer_group", "quarter", F.col("net").alias("cur"), nothing.alias("prev")).unionByName(
+        per.select("customer_group", F.add_months("quarter", 12).alias("quarter"), nothing.alias("cur"), F.col("net").alias("prev"))
+        .where(F.col("quarter") <= last))
+    out = both.groupBy("customer_group", "quarter").agg(_money(F.sum("cur")).alias("net_current"), _money(F.sum("prev")).alias("net_previous"))
+    return out.select("*", (F.col("net_current") - F.col("net_previous")).cast(MONEY).alias("difference"),
+                      (ratio("net_current", "net_previous") - 1.0).alias("growth"))
+
+
+def monthly_operating_result(margin: DataFrame, expenses: DataFrame) -> DataFrame:
+    """Margin of all books less operating expenses per month, with the running result."""
+    sums = ["net", "royalties", "tax", "cogs", "margin"]
+    books = margin.groupBy("month").agg(*[F.sum(c).alias(c) for c in sums])
+    costs = expenses.groupBy(month_start("month").alias("month")).agg(F.sum("amount").alias("expenses"))
+    money = [_money(c).alias(c) for c in ("net", "expenses")]
+    rows = books.join(costs, "month", "full").select("month", *money, *[F.coalesce(c, F.lit(0.0)).alias(c) for c in sums[1:]])
+    so_far = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (rows.withColumn("result", F.col("margin") - F.col("expenses").cast("double"))
+            .select("month", *sums, "expenses", "result", ratio("result", "net").alias("result_pct"),
+                    F.sum("result").over(so_far).alias("cumulative_result")))

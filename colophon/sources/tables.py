@@ -46,6 +46,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("royalty_rate", RATE)),
     "print_runs": _schema(
         ("isbn", S), ("title", S), ("cost", MONEY), ("quantity", L), ("run_date", D)),
+    "edition_aliases": _schema(("isbn", S), ("first_isbn", S)),
     "customers": _schema(
         ("tax_id", S), ("customer_name", S), ("customer_group", S), ("cutoff_date", D),
         ("email", S), ("channel", S), ("state", S), ("city", S)),
@@ -107,6 +108,10 @@ class Tables:
     def print_runs(self) -> DataFrame:
         return self.load("print_runs")
 
+    @cached_property
+    def edition_aliases(self) -> DataFrame:
+        return self.load("edition_aliases")
+
     @cached_property
     def customers(self) -> DataFrame:
         return self.load("customers")

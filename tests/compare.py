@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["invoice_lines", "invoice_headers", "erp_lines", "stock_report", "products", "print_runs",
-          "customers", "operation_rules", "expense_series", "billing_items"]
+          "customers", "operation_rules", "expense_series", "billing_items", "edition_aliases"]
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:

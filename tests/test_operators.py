@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from colophon.operators.fill import fill_down
 from colophon.operators.stats import describe, histogram
 from colophon.operators.calendar import gap_fill
-from colophon.operators.joins import DuplicateKeyError, checked_join
+from colophon.operators.joins import checked_join
 import datetime as dt
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 
 def test_fill_down_matches_a_sequential_scan_for_any_block_size(spark):
@@ -51,8 +52,11 @@ def test_gap_fill_adds_missing_months_with_zero(spark):
 def test_checked_join_rejects_a_duplicated_dimension(spark):
     facts = spark.createDataFrame([(1,), (2,)], "k int")
     dim = spark.createDataFrame([(1, "x"), (1, "y")], "k int, v string")
-    with pytest.raises(DuplicateKeyError):
-        checked_join(facts, dim, ["k"])
+    with pytest.raises(SparkRuntimeException, match="occurs 2 times"):
+        checked_join(facts, dim, ["k"]).select("k").collect()
+    with pytest.raises(SparkRuntimeException, match="occurs 2 times"):
+        checked_join(dim, facts, ["k"], cardinality="one_to_one").collect()
+    assert checked_join(facts, dim.withColumn("k", F.lit(None).cast("int")), ["k"]).count() == 2
     assert checked_join(facts, dim.limit(1), ["k"]).count() == 2
 
 
