@@ -4,10 +4,47 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from colophon.sources.tables import declared
+
 BATCH_COLUMN = "batch"
+# The keys of stored rows, by delivered file. Folders with such names are no part of the stored table.
+KEYS = "_keys"
+DELIVERY = "_delivery"
+
+
+def deliveries(spark: SparkSession, source_dir: str, schema, files_per_batch: int | None) -> DataFrame:
+    """Parquet files delivered to ``source_dir`` as a stream; ``_delivery`` names each row's file."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source_dir).withColumn(DELIVERY, F.col("_metadata.file_path"))
+
+
+def checked_delivery(batch: DataFrame, table: str) -> DataFrame:
+    """The batch without ``_delivery``; fails if one of its files lacks a declared column or has it in another type.
+
+    A stream reads all files with one schema and would fill a missing column
+    with nulls, so each file of the batch is asked for its own.
+    """
+    for file in [r[0] for r in batch.select(DELIVERY).distinct().collect()]:
+        declared(batch.sparkSession.read.parquet(file), table)
+    return batch.drop(DELIVERY)
+
+
+def _known_keys(spark: SparkSession, sink_dir: str, files: list[str], batch_id: int) -> DataFrame | None:
+    """Keys that earlier micro-batches stored for these delivered files; other files are not even listed."""
+    base = f"{sink_dir}/{KEYS}"
+    try:
+        keys = spark.read.option("basePath", base).parquet(f"{base}/file={{{','.join(files)}}}/{BATCH_COLUMN}=*")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return keys.where(F.col(BATCH_COLUMN) < batch_id)
 
 
 def idempotent_batch_writer(sink_dir: str, transform: Callable[[DataFrame], DataFrame], key: list[str] | None = None):
@@ -16,14 +53,26 @@ def idempotent_batch_writer(sink_dir: str, transform: Callable[[DataFrame], Data
     A micro-batch that is replayed after a failure (same id, same input files
     per the checkpoint's file log) overwrites exactly its own folder, so the
     sink never loses or doubles rows. With a ``key``, rows whose key an earlier
-    micro-batch has stored are left out.
+    micro-batch has stored are left out. The key's first column must name the
+    delivered file: stored keys are kept by file, so a batch reads those of
+    its own files only, however large the store has grown.
     """
+    sink = sink_dir.rstrip("/")
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = transform(batch)
-        if key and batch_id:
-            stored = batch.sparkSession.read.parquet(sink_dir).where(F.col(BATCH_COLUMN) < batch_id)
-            rows = rows.join(stored.select(key), key, "left_anti").select(rows.columns)
-        rows.write.mode("overwrite").parquet(f"{sink_dir.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+        rows, spark = transform(batch), batch.sparkSession
+        folder = f"{sink}/{BATCH_COLUMN}={batch_id}"
+        if key:
+            file = F.md5(F.coalesce(F.col(key[0]), F.lit("")).cast("binary"))
+            files = [r[0] for r in rows.select(file).distinct().collect()]
+            known = _known_keys(spark, sink, files, batch_id) if files else None
+            if known is not None:
+                rows = rows.join(known.select(key), key, "left_anti").select(rows.columns)
+        rows.write.mode("overwrite").parquet(folder)
+        if key:
+            keys = spark.read.schema(rows.schema).parquet(folder).select(*key, file.alias("file"), F.lit(batch_id).alias(BATCH_COLUMN))
+            (keys.hint("rebalance", "file").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("file", BATCH_COLUMN).parquet(f"{sink}/{KEYS}"))
     return write
 
 

@@ -68,3 +68,29 @@ def test_line_delivered_again_in_a_later_batch_is_stored_once(spark, sf0001):
     for batch, rows in ((0, lines.limit(25)), (1, lines), (1, lines)):  # the last is a replay
         write(rows, batch)
     assert _rows(read_sink(spark, out, normalize_erp_lines(lines).schema)) == want
+
+
+def test_a_batch_reads_the_keys_of_its_own_files_only(spark, sf0001):
+    from colophon.streaming.erp_exports import normalize_erp_lines
+    from colophon.streaming.sinks import _known_keys, idempotent_batch_writer
+    out = tempfile.mkdtemp(prefix="colophon-test-")
+    lines = read_source(spark, sf0001, "erp_lines").limit(400).cache()
+    months = sorted(r[0] for r in lines.select("source_file").distinct().collect())[:3]
+    write = idempotent_batch_writer(out, normalize_erp_lines, ["source_file", "row_no"])
+    for batch, month in enumerate(months):
+        write(lines.where(F.col("source_file") == month), batch)
+    file = spark.range(1).select(F.md5(F.lit(months[1]).cast("binary"))).first()[0]
+    keys = _known_keys(spark, out, [file, "0" * 32], 9)
+    assert {r.source_file for r in keys.collect()} == {months[1]}
+    assert all(f"file={file}" in path for path in keys.inputFiles())
+    assert _known_keys(spark, out, ["0" * 32], 9) is None
+
+
+def test_delivery_without_a_declared_column_stops_the_stream(spark, sf0001):
+    import pytest
+    from pyspark.errors import StreamingQueryException
+    from colophon.streaming.erp_exports import start_erp_ingest
+    out = tempfile.mkdtemp(prefix="colophon-test-")
+    read_source(spark, sf0001, "erp_lines").limit(9).drop("amount").write.parquet(f"{out}/in")
+    with pytest.raises(StreamingQueryException, match="amount"):
+        start_erp_ingest(spark, f"{out}/in", f"{out}/store", f"{out}/checkpoint").awaitTermination()
