@@ -88,6 +88,12 @@ def consignment_balances(spark: SparkSession, base_dir: str) -> DataFrame:
                                             valuation)
 
 
+def consignment_statements(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    signed = movements.signed_lines(t.erp_lines, t.invoice_headers, t.customers, t.operation_rules)
+    return consignment.consignment_statements(signed, _ledger(t))
+
+
 # --------------------------------------------------------------------------- movements and checks
 
 def stock_movements(spark: SparkSession, base_dir: str) -> DataFrame:

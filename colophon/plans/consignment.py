@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from colophon.functions import month_start, strip, upper_key
+from colophon.operators.asof import asof_join
 from colophon.operators.rows import filter_any_nonzero
 from colophon.plans.stock import product_name_map
 
@@ -59,3 +60,27 @@ def unresolved_consignment_names(spliced: DataFrame, headers: DataFrame, product
     no_product = (prods.join(product_name_map(products), "name_key", "left_anti")
                   .select(F.lit("product").alias("kind"), "name"))
     return no_tax.unionByName(no_product)
+
+
+NATURES = {"sent": "consignment_sent", "returned": "consignment_returned", "sold": "consignment_sold"}
+
+
+def consignment_statements(signed: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Monthly statement per consignee and book: copies held, sent, returned and sold, at the unit cost of each day.
+
+    ``signed`` are the ERP lines of :func:`colophon.plans.movements.signed_lines`,
+    ``ledger`` the intervals of :func:`colophon.plans.stock.build_ledger`. Lines
+    are summed per consignee, book and day before their cost is looked up.
+    """
+    quantities = [F.sum(F.when(F.col("nature") == n, F.col("quantity")).otherwise(F.lit(0))).alias(c) for c, n in NATURES.items()]
+    daily = (signed.where(F.col("consigned") != 0)
+             .groupBy(F.col("_tax").alias("tax_id"), strip("isbn").alias("isbn"), F.col("issue_date").alias("ledger_date")).agg(*quantities))
+    costs = ledger.where(F.col("unit_cost").isNotNull()).select("isbn", "ledger_date", "unit_cost")
+    valued = asof_join(daily, costs, ["isbn"], "ledger_date", ["unit_cost"])
+    cost = F.coalesce("unit_cost", F.lit(0.0))
+    monthly = valued.groupBy("tax_id", "isbn", month_start("ledger_date").alias("month")).agg(
+        *[F.sum(c).alias(c) for c in NATURES], *[F.sum(F.col(c) * cost).alias(f"{c}_value") for c in NATURES])
+    run = Window.partitionBy("tax_id", "isbn").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    net = F.col("sent") - F.col("returned") - F.col("sold")
+    return monthly.withColumn("closing", F.sum(net).over(run)).select(
+        "tax_id", "isbn", "month", (F.col("closing") - net).alias("opening"), *NATURES, "closing", *[f"{c}_value" for c in NATURES])
