@@ -41,7 +41,7 @@ class WordIds:
     The tokenizer must lower-case, and must part letters from the marks ``.,;:!?`` after them.
     """
 
-    def __init__(self, tokenizer_json: str, most_words: int = 800_000):
+    def __init__(self, tokenizer_json: str, most_words: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         from tokenizers import Tokenizer
 
