@@ -17,6 +17,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from colophon.llm.revise import revise_texts
 from colophon.llm.storage import stored
 
 LAST = 2**63 - 1  # stands for a null document number: it sorts after all others
@@ -138,8 +139,7 @@ def drop_template_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     """A table with the columns of ``documents``, its texts without recurring lines; ``n_chars`` follows the text."""
-    found = drop_template_lines(docs.withColumnRenamed("text", "raw"), text_col="raw")
-    return found.withColumns({"text": F.col("cleaned"), "n_chars": F.length("cleaned").cast("long")}).select(docs.columns)
+    return revise_texts(docs, drop_template_lines, "cleaned")
 
 
 def line_templates(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -18,14 +18,13 @@ Numbers of buckets follow from the total text size, so what a task holds stays t
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, fields
 from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,7 +38,10 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass
 class Records:
-    """Stretches of text and the windows that start in each. ``sizes`` is 0 where a stretch is already decided."""
+    """Stretches of text and the windows that start in each. ``sizes`` is 0 where a stretch is already decided.
+
+    ``tags`` are hashes of the whole texts: they tell apart documents that share a number or have none.
+    """
 
     ids: np.ndarray
     tags: np.ndarray
@@ -48,7 +50,7 @@ class Records:
     sizes: np.ndarray
     text: bytes
 
-    DTYPES = ("i8", "u2", "i4", "i4", "i4")
+    DTYPES = ("i8", "i8", "i4", "i4", "i4")
 
     def pack(self) -> bytes:
         arrays = [getattr(self, f.name) for f in fields(self)[:-1]]
@@ -86,22 +88,19 @@ def _unpacked(payload: bytes, dtypes: tuple[str, ...]) -> tuple[list[np.ndarray]
     return arrays, body[at:]
 
 
-def tag(text: bytes) -> int:
-    """Tells apart texts that share a document number."""
-    return zlib.crc32(text) & 0xFFFF
-
-
-def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, bytes]]:
-    """(document numbers, offsets, text) of about SLICE_BYTES each; input columns are the number and the text."""
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, bytes]]:
+    """(document numbers, tags, offsets, text) of about SLICE_BYTES each; input columns are the number, the text and the tag."""
     for batch in batches:
         ids = batch.column(0).fill_null(LAST).to_numpy(zero_copy_only=False)
+        tags = batch.column(2).to_numpy()
         texts = batch.column(1).cast(pa.binary()).fill_null(b"")
         offsets = np.frombuffer(texts.buffers()[1], "i4")[texts.offset:texts.offset + len(texts) + 1]
         data, first = texts.buffers()[2], 0
         while first < len(ids):
             last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1)
             a, b = int(offsets[first]), int(offsets[last])
-            yield ids[first:last], offsets[first:last + 1].astype(np.int64) - a, data[a:b].to_pybytes() if b > a else b""
+            yield (ids[first:last], tags[first:last], offsets[first:last + 1].astype(np.int64) - a,
+                   data[a:b].to_pybytes() if b > a else b"")
             first = last
 
 
@@ -209,28 +208,27 @@ def decide(r: Records, length: int, sort_windows: Callable) -> tuple[list[np.nda
     return [np.concatenate(x) for x in zip(*spans)], live
 
 
-def _slot(ids: np.ndarray, slots: int) -> np.ndarray:
-    return np.mod(ids ^ (ids >> 16), slots)
+def _number_column(column: str) -> Column:
+    return F.coalesce(F.col(column).cast("long"), F.lit(int(LAST)))
 
 
-def _slot_column(column: str, slots: int):
-    number = F.coalesce(F.col(column).cast("long"), F.lit(int(LAST)))
-    return F.pmod(number.bitwiseXOR(F.shiftright(number, 16)), F.lit(slots).cast("long")).cast("int")
+def _documents(ids: np.ndarray, tags: np.ndarray) -> np.ndarray:
+    """One number for each document number and text."""
+    return (ids.astype("u8") * MIX) ^ tags.astype("u8")
 
 
-SPAN_TYPES = ("i8", "u2", "i4", "i4")
+SPAN_TYPES = ("i8", "i8", "i4", "i4")
 
 
 def repeated_spans(docs: DataFrame, id_col: str, text_col: str, length: int, text_bytes: int,
                    to_rows: Callable, sort_windows: Callable, bucket_bytes: int, slots: int) -> DataFrame:
-    """Spans of windows that a document with a smaller number has too, packed per slot of document numbers."""
+    """Spans of windows that a document with a smaller number has too, packed per slot of documents."""
     buckets = max(1, 3 * text_bytes // bucket_bytes)
     rows = pa.schema([("bucket", pa.int32()), ("payload", pa.binary())])
     out = pa.schema([("slot", pa.int32()), ("spans", pa.binary())])
 
     def to_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, offsets, text in slices(batches):
-            tags = np.array([tag(text[a:b]) for a, b in zip(offsets[:-1], offsets[1:])], "u2")
+        for ids, tags, offsets, text in slices(batches):
             found = list(to_rows(ids, tags, offsets, text, buckets))
             if found:
                 yield pa.RecordBatch.from_pylist(found, rows)
@@ -240,7 +238,7 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, length: int, tex
 
         def settle():
             spans, left = decide(Records.joined(waiting), length, sort_windows)
-            home = _slot(spans[0], slots)
+            home = np.mod(spans[0] ^ spans[1], slots)
             order = np.argsort(home, kind="stable")
             bounds = np.flatnonzero(np.diff(home[order], prepend=-1, append=-1))
             found = [{"slot": int(home[order[a]]), "spans": _packed([x[order[a:b]] for x in spans], SPAN_TYPES)}
@@ -260,7 +258,7 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, length: int, tex
         if waiting:
             yield settle()[0]
 
-    return (docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(to_buckets, "bucket int, payload binary")
+    return (docs.select(F.col(id_col).cast("long"), text_col, F.xxhash64(text_col).alias("tag")).mapInArrow(to_buckets, "bucket int, payload binary")
             .groupBy("bucket").applyInArrow(in_bucket, "slot int, spans binary"))
 
 
@@ -284,24 +282,32 @@ def cut_repeats(docs: DataFrame, id_col: str, text_col: str, length: int, to_row
                            *(T.StructField(name, T.LongType()) for name in added[1:])])
 
     def cut_slot(left: pa.Table, right: pa.Table) -> pa.Table:
-        left = left.drop_columns(["slot"]).combine_chunks()
-        ids = left.column(key).cast(pa.int64()).fill_null(LAST).to_numpy()
+        left = left.combine_chunks()
+        documents = _documents(left.column(key).cast(pa.int64()).fill_null(LAST).to_numpy(), left.column("tag").to_numpy())
+        left = left.drop_columns(["slot", "tag"])
         texts = left.column(text).cast(pa.binary()).fill_null(b"")
         texts = texts.combine_chunks() if texts.num_chunks != 1 else texts.chunk(0)
         parts = [_unpacked(x.as_py(), SPAN_TYPES)[0] for x in right.column("spans")]
-        owner, tags, start, stop = [np.concatenate(x) for x in zip(*parts)] if parts else [np.zeros(0, "i8")] * 4
-        order = np.argsort(ids, kind="stable")
-        low, high = np.searchsorted(ids[order], owner, "left"), np.searchsorted(ids[order], owner, "right")
-        again = high - low  # rows with that number
+        ids, tags, start, stop = [np.concatenate(x) for x in zip(*parts)] if parts else [np.zeros(0, "i8")] * 4
+        owner = _documents(ids, tags)
+        sort = np.lexsort((stop, start, owner))  # repeated rows have sent the same spans: one of each is enough
+        owner, start, stop = owner[sort], start[sort], stop[sort]
+        new = np.ones(len(sort), bool)
+        new[1:] = (owner[1:] != owner[:-1]) | (start[1:] != start[:-1]) | (stop[1:] != stop[:-1])
+        owner, start, stop = owner[new], start[new], stop[new]
+        order = np.argsort(documents, kind="stable")
+        low, high = np.searchsorted(documents[order], owner, "left"), np.searchsorted(documents[order], owner, "right")
+        again = high - low  # rows of that document
         nth = np.arange(again.sum()) - np.repeat(np.cumsum(again) - again, again)
         row = order[np.repeat(low, again) + nth]
-        tags, start, stop = (np.repeat(x, again) for x in (tags, start, stop))
-        own = np.array([tag(x.as_buffer()) for x in texts], "u2")[row] == tags if len(row) else np.zeros(0, bool)
-        for name, column in zip(added, cut(texts, row[own], start[own].astype("i8"), stop[own].astype("i8"))):
+        start, stop = np.repeat(start, again).astype("i8"), np.repeat(stop, again).astype("i8")
+        for name, column in zip(added, cut(texts, row, start, stop)):
             left = left.append_column(name, column)
         return left
 
-    found = (plain.withColumn("slot", _slot_column(key, slots)).groupBy("slot")
+    tag = F.xxhash64(text)
+    slot = F.pmod(_number_column(key).bitwiseXOR(tag), F.lit(slots).cast("long")).cast("int")
+    found = (plain.withColumns({"slot": slot, "tag": tag}).groupBy("slot")
              .cogroup(spans.groupBy("slot"))
              .applyInArrow(cut_slot, schema))
     return found.toDF(*names, *added)

@@ -208,13 +208,17 @@ def keep_one_of_each(docs: DataFrame, distance: int = 4) -> DataFrame:
 
     Documents without a number come last. Different texts that share a number, or have none, stay apart.
     """
-    number, text = F.coalesce(F.col("doc_id").cast("long"), F.lit(int(LAST))), F.xxhash64("text")
-    prints = stored(fingerprints(docs.withColumn("text_id", text), "text_id").distinct())
-    numbers = docs.select(number.alias("number"), text.alias("text_id")).groupBy("text_id").agg(F.min("number").alias("number"))
+    names = docs.columns
+    # Positions stand for names, so that input columns may have any name.
+    plain = docs.toDF(*(f"c{i}" for i in range(len(names))))
+    number, text = (f"c{names.index(name)}" for name in ("doc_id", "text"))
+    plain = plain.withColumns({"number": F.coalesce(F.col(number).cast("long"), F.lit(int(LAST))), "text_id": F.xxhash64(text)})
+    prints = stored(fingerprints(plain, "text_id", text).distinct())
+    numbers = plain.groupBy("text_id").agg(F.min("number").alias("number"))
     first = (numbers.join(prints.withColumnRenamed("id", "text_id"), "text_id").join(_groups(prints, distance), "print")
              .groupBy("group").agg(F.min(F.struct("number", "text_id")).alias("first")).select("first.*"))
-    return (docs.withColumns({"number": number, "text_id": text}).join(first, ["number", "text_id"], "left_semi")
-            .dropDuplicates(["number", "text_id"]).select(docs.columns))
+    return (plain.join(first, ["number", "text_id"], "left_semi").dropDuplicates(["number", "text_id"])
+            .select(*(F.col(f"c{i}").alias(name) for i, name in enumerate(names))))
 
 
 def simhash_groups(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from colophon.llm import repeats
 from colophon.llm.repeats import MIX, binary_array, joined, routed, runs, without, words_at
+from colophon.llm.revise import revise_texts
 from colophon.llm.words import text_column
 
 GROUP = 8  # bytes of a minimiser
@@ -169,9 +170,11 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
 
     ``n_chars`` follows the text. Null texts stay null.
     """
-    kept = remove_repeated_bytes(docs, length=length, whole_characters=True)
-    text = F.when(F.col("text").isNotNull(), F.col("kept").cast("string"))
-    return kept.withColumns({"text": text, "n_chars": F.length(text).cast("long")}).select(docs.columns)
+    def revise(plain: DataFrame, number: str, text: str) -> DataFrame:
+        kept = remove_repeated_bytes(plain, number, text, length, whole_characters=True)
+        return kept.withColumn("left", F.when(F.col(text).isNotNull(), F.col("kept").cast("string")))
+
+    return revise_texts(docs, revise, "left")
 
 
 def suffix_dedup(spark: SparkSession, base_dir: str) -> DataFrame:

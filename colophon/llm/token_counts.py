@@ -3,6 +3,9 @@
 Greedy longest-match word pieces are counted by one pass over a word's bytes. The vocabulary is a
 trie. Where a match breaks off, a failure link leads to the node for what is left after the pieces
 that are now certain, and their number is stored with the link.
+
+Some vocabularies mark pieces that end a word. The mark is part of the word's last symbol, so those
+pieces match at word ends only, and the others only before.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from colophon.llm.word_ids import read_tokenizer
 from colophon.llm.words import portions, split_words, text_column
 
 WORD_END = "</w>"
+LAST = 256
 
 
 def byte_letters() -> dict[str, int]:
@@ -30,54 +34,67 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-def vocabulary(tokenizer_json: str) -> set[bytes]:
-    """The pieces of a byte-level vocabulary as bytes, without word-end marks and special tokens."""
+def vocabulary(tokenizer_json: str) -> set[str]:
+    """The pieces of a byte-level vocabulary without special tokens, one character per byte.
+
+    A byte that ends a word is ``LAST`` higher. Where the vocabulary has no word-end marks, every piece
+    is there in both forms.
+    """
     content, letters = json.loads(tokenizer_json), byte_letters()
     special = {t["content"] for t in content["added_tokens"]}
-    return {bytes(letters[c] for c in piece.removesuffix(WORD_END)) for piece in content["model"]["vocab"] if piece not in special} - {b""}
+    pieces = [p for p in content["model"]["vocab"] if p not in special]
+    marked = any(p.endswith(WORD_END) for p in pieces)
+    found = set()
+    for piece in pieces:
+        body = "".join(chr(letters[c]) for c in piece.removesuffix(WORD_END))
+        if body and (piece.endswith(WORD_END) or not marked):
+            found.add(body[:-1] + chr(ord(body[-1]) + LAST))
+        if body and not piece.endswith(WORD_END):
+            found.add(body)
+    return found
 
 
 class PieceCounter:
     """Counts greedy longest-match pieces in time linear in the word; bytes outside the vocabulary are pieces too."""
 
-    def __init__(self, pieces: set[bytes]):
-        self.to: dict[int, int] = {}  # node * 256 + byte -> node
+    def __init__(self, pieces: set[str]):
+        self.to: dict[int, int] = {}  # node * 512 + symbol -> node
         whole = [False]
-        for piece in sorted(pieces | {bytes([b]) for b in range(256)}):
+        for piece in sorted(pieces | set(map(chr, range(2 * LAST)))):
             node = 0
-            for byte in piece:
-                after = self.to.get(node << 8 | byte)
+            for symbol in map(ord, piece):
+                after = self.to.get(node << 9 | symbol)
                 if after is None:
-                    after = self.to[node << 8 | byte] = len(whole)
+                    after = self.to[node << 9 | symbol] = len(whole)
                     whole.append(False)
                 node = after
             whole[node] = True
         below: list[list[tuple[int, int]]] = [[] for _ in whole]
         for step, after in self.to.items():
-            below[step >> 8].append((step & 255, after))
+            below[step >> 9].append((step & 511, after))
         self.rest, self.popped = [0] * len(whole), [0] * len(whole)
         waiting = deque([0])
         while waiting:
             node = waiting.popleft()
-            for byte, after in below[node]:
+            for symbol, after in below[node]:
                 waiting.append(after)
                 if whole[after]:
                     self.popped[after] = 1
                     continue
                 left, popped = self.rest[node], self.popped[node]
-                while left << 8 | byte not in self.to:
+                while left << 9 | symbol not in self.to:
                     left, popped = self.rest[left], popped + self.popped[left]
-                self.rest[after], self.popped[after] = self.to[left << 8 | byte], popped
+                self.rest[after], self.popped[after] = self.to[left << 9 | symbol], popped
 
     def count(self, word: bytes) -> int:
         to, rest, popped = self.to, self.rest, self.popped
         node = total = 0
-        for byte in word:
-            after = to.get(node << 8 | byte)
+        for symbol in [*word[:-1], word[-1] + LAST] if word else ():
+            after = to.get(node << 9 | symbol)
             while after is None:
                 total += popped[node]
                 node = rest[node]
-                after = to.get(node << 8 | byte)
+                after = to.get(node << 9 | symbol)
             node = after
         while node:
             total += popped[node]

@@ -1,8 +1,9 @@
 """Judge page addresses by a list of host and path rules.
 
-Each address is expanded into every host suffix and path prefix that a rule could name. Rules and
-expressions meet on the first four bytes of their SHA-256 digests, as a short key that also suits
-lists kept elsewhere; full digests then decide, and the longest rule wins.
+Each address is expanded into the host suffixes and path prefixes that a rule could name: those with as
+many labels and characters as some rule has, so that a very long host costs no more than a short one.
+Rules and expressions meet on the first four bytes of their SHA-256 digests, a short key that also suits
+lists kept elsewhere. Full digests then decide among the rules of that key, and the longest rule wins.
 """
 
 from __future__ import annotations
@@ -23,12 +24,14 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
-def expressions(host: Column, path: Column, path_sizes: list[int]) -> Column:
-    """Every host suffix at a dot, joined with every path prefix of one of the given sizes."""
-    labels = F.split(host, r"\.")
-    hosts = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+def expressions(host: Column, path: Column, labels: list[int], path_sizes: list[int]) -> Column:
+    """Host suffixes of the given numbers of labels, joined with path prefixes of the given sizes."""
+    dots = F.length(host) - F.length(F.translate(host, ".", ""))
+    hosts = F.filter(F.array(*map(F.lit, labels)), lambda n: n <= dots + 1)
     sizes = F.filter(F.array(*map(F.lit, path_sizes)), lambda n: n <= F.length(path))
-    return F.flatten(F.transform(hosts, lambda h: F.transform(sizes, lambda n: F.struct(h.alias("host"), F.substring(path, F.lit(1), n).alias("path")))))
+    suffix = lambda n: F.call_function("substring_index", host, F.lit("."), -n)
+    return F.flatten(F.transform(hosts, lambda k: F.transform(sizes, lambda n: F.struct(
+        suffix(k).alias("host"), F.substring(path, F.lit(1), n).alias("path")))))
 
 
 def _digest(host: Column, path: Column) -> Column:
@@ -45,18 +48,22 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
     """
     rules = rules.select(F.translate("host", UPPER, LOWER).alias("host"), "path", "verdict").dropna().groupBy("host", "path").agg(
         F.max("verdict").alias("verdict"))  # block sorts after allow
-    path_sizes = sorted(r[0] for r in rules.select(F.length("path")).distinct().collect())  # no more than the longest path has characters
-    listed = rules.select(_digest(F.col("host"), F.col("path")).alias("digest"), F.concat("host", "path").alias("rule"),
-                          F.length("host").alias("host_size"), "verdict").withColumn("key", F.substring("digest", 1, 8))
+    # No more numbers than the longest path has characters, and the longest host labels.
+    path_sizes = sorted(r[0] for r in rules.select(F.length("path")).distinct().collect())
+    labels = sorted(r[0] for r in rules.select(F.size(F.split("host", r"\."))).distinct().collect())
+    digest = _digest(F.col("host"), F.col("path"))
+    listed = rules.groupBy(F.substring(digest, 1, 8).alias("key")).agg(F.collect_list(F.struct(
+        digest.alias("digest"), F.concat("host", "path").alias("rule"), F.length("host").alias("host_size"), "verdict")).alias("rules"))
     names = pages.columns
     row = F.struct(*(F.col(f"`{n}`").alias(f"c{i}") for i, n in enumerate(names)))
     url = F.col(f"`{url_col}`")
     # One number per row, so that repeated rows stay apart.
     told = pages.select(F.monotonically_increasing_id().alias("n"), row.alias("row"), host_of(url).alias("host"), path_of(url).alias("path"))
-    asked = told.withColumn("e", F.explode_outer(expressions(F.col("host"), F.col("path"), path_sizes)) if path_sizes else F.lit(None))
-    asked = asked.withColumn("asked", _digest(F.col("e.host"), F.col("e.path")) if path_sizes else F.lit(None).cast("string"))
-    met = asked.join(listed, (F.substring("asked", 1, 8) == listed["key"]) & (F.col("asked") == F.col("digest")), "left")
-    best = F.max(F.when(F.col("rule").isNotNull(), F.struct(F.length("rule"), "host_size", "rule", "verdict")))
+    asked = told.withColumn("e", F.explode_outer(expressions(F.col("host"), F.col("path"), labels, path_sizes)) if labels else F.lit(None))
+    asked = asked.withColumn("asked", _digest(F.col("e.host"), F.col("e.path")) if labels else F.lit(None).cast("string"))
+    met = asked.join(listed, F.substring("asked", 1, 8) == F.col("key"), "left")
+    fits = F.get(F.filter("rules", lambda r: r["digest"] == F.col("asked")), F.lit(0))
+    best = F.max(F.when(fits.isNotNull(), F.struct(F.length(fits["rule"]), fits["host_size"], fits["rule"].alias("rule"), fits["verdict"].alias("verdict"))))
     judged = met.groupBy("n").agg(F.first("row").alias("row"), F.first("host").alias("host"), F.first("path").alias("path"), best.alias("best"))
     return judged.select(*(F.col(f"row.c{i}").alias(n) for i, n in enumerate(names)), "host", "path",
                          F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(default)).alias("verdict"))

@@ -84,3 +84,10 @@ def test_keeps_columns_and_copes_with_long_and_empty_input(spark):
     assert out.columns == docs.columns
     assert {r.doc_id: r.n_chars for r in out.collect()} == {0: len(long), 1: 0, 2: 0, 3: 0}
     assert drop_recurring_lines(docs.limit(0)).count() == 0
+
+
+def test_columns_may_have_any_name(spark):
+    docs = spark.createDataFrame([(i, "Page 7 of 9", "r", "c", i) for i in range(3)], "doc_id long, text string, raw string, cleaned string, n_lines int")
+    out = drop_recurring_lines(docs)
+    assert out.columns == docs.columns
+    assert sorted(map(tuple, out.collect())) == [(0, "Page 7 of 9", "r", "c", 0), (1, "", "r", "c", 1), (2, "", "r", "c", 2)]

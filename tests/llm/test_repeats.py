@@ -68,6 +68,25 @@ def test_bytes_and_words_match_brute_force(spark, monkeypatch, small_portions):
             assert got[k] == row, rows[k]
 
 
+def test_texts_without_a_number_keep_their_own_repeats(spark):
+    """Many unrelated texts without a number, or with a shared one, lose nothing to each other's repeats."""
+    r = random.Random(9)
+    passage = "The minutes of the last meeting were read and approved without any change."
+    texts = ["".join(r.choice("abcdefgh ") for _ in range(160)) for _ in range(3000)]
+    rows = [(1, passage, 0)] + [(i, passage + t if k % 10 == 0 else t, k + 1) for k, t in enumerate(texts) for i in [None if k % 2 else 5]]
+    rows += [(None, passage + "z", 9000 + k) for k in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kept int")
+    found = remove_repeated_passages(docs).collect()
+    assert sorted((x.kept, x.text) for x in found) == sorted((k, t if i == 1 else t.removeprefix(passage)) for i, t, k in rows)
+
+
+def test_a_very_long_text(spark):
+    r = random.Random(10)
+    text = " ".join(str(r.randrange(10**9)) for _ in range(600_000))
+    docs = spark.createDataFrame([(1, text[3_000_000:3_000_100]), (2, text)], "doc_id long, text string")
+    assert {x.doc_id: x.text for x in remove_repeated_passages(docs).collect()}[2] == text[:3_000_000] + text[3_000_100:]
+
+
 def test_portions_give_the_same_spans():
     """A bucket read in many portions finds what it finds at once."""
     import numpy as np

@@ -60,6 +60,13 @@ def test_texts_with_missing_or_shared_numbers_stay_apart(spark):
     assert sorted(got, key=str) == sorted(((i, brute_print(t), g) for i, t, g in want), key=str)
 
 
+def test_columns_may_have_any_name(spark):
+    docs = spark.createDataFrame([(2, "a b c d e f", 7, "x", 1.5), (1, "a b c d e f", 8, "y", 2.5)],
+                                 "doc_id long, text string, number int, text_id string, group double")
+    out = keep_one_of_each(docs)
+    assert out.columns == docs.columns and [tuple(r) for r in out.collect()] == [(1, "a b c d e f", 8, "y", 2.5)]
+
+
 def test_every_near_pair_meets():
     """Whatever the bit statistics, the groups and radii account for more than the distance."""
     r = np.random.default_rng(1)

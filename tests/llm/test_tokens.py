@@ -1,5 +1,6 @@
 """Piece counts, word ids and packing against direct readings, on texts made up for the tests."""
 
+import json
 import random
 import unicodedata
 from collections import defaultdict
@@ -23,8 +24,13 @@ def made_up(n, seed=0):
     return ["".join(r.choice(letters) for _ in range(r.randrange(60))) for _ in range(n)]
 
 
+def symbols(word):
+    """The word's bytes as characters, the last one marked as such."""
+    return "".join(map(chr, [*word[:-1], word[-1] + 256])) if word else ""
+
+
 def greedy(word, pieces):
-    n = 0
+    n, word = 0, symbols(word)
     while word:
         size = next((k for k in range(len(word), 1, -1) if word[:k] in pieces), 1)
         word, n = word[size:], n + 1
@@ -32,7 +38,7 @@ def greedy(word, pieces):
 
 
 def test_piece_counts(spark):
-    small = {b"ab", b"abcd", b"bcdeX", b"cd", b"cdef", b"dd"}
+    small = {"ab", "abcd", "bcdeX", "cd", "cdef", "dd", symbols(b"ab"), symbols(b"cdef"), symbols(b"eX"), symbols(b"bcd")}
     counter, r = PieceCounter(small), random.Random(2)
     for _ in range(3000):
         word = bytes(r.choice(b"abcdefX") for _ in range(r.randrange(12)))
@@ -44,6 +50,14 @@ def test_piece_counts(spark):
         assert (row.n_words, row.n_pieces) == (len(words), sum(greedy(w, pieces) for w in words))
 
 
+def test_pieces_that_end_words_match_there_only():
+    def counter(*pieces):
+        return PieceCounter(vocabulary(json.dumps({"added_tokens": [], "model": {"vocab": dict.fromkeys(pieces, 0)}})))
+    marked, plain = counter("ab", "cd</w>"), counter("ab", "cd")
+    assert [marked.count(w) for w in (b"abcd", b"cdab", b"abab", b"ab", b"")] == [2, 4, 3, 2, 0]
+    assert [plain.count(w) for w in (b"abcd", b"cdab", b"abab", b"ab", b"")] == [2, 2, 2, 1, 0]
+
+
 def test_word_ids_are_the_tokenizers():
     tokenizer, texts = Tokenizer.from_str(VOCABULARY), made_up(4000) + ODD
     for most in (700_000, 50):  # the second forgets words again and again

@@ -38,3 +38,10 @@ def test_no_rules_and_no_pages(spark):
 def test_every_page(spark, sf001):
     pages = dict(spark.read.parquet(f"{sf001}/pages.parquet").select("page_id", "url").collect())
     assert {r.page_id: tuple(r)[1:] for r in url_filter(spark, sf001).collect()} == {i: brute(u, RULES) for i, u in pages.items()}
+
+
+def test_very_long_addresses(spark):
+    urls = ["http://" + "a." * 100_000 + "net/x", "http://" + "a" * 200_000 + ".org/fr/" + "b/" * 100_000, "http://x.org/" + "fr/" * 60_000]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rows = judge_urls(pages, spark.createDataFrame(RULES, "host string, path string, verdict string")).collect()
+    assert {r.page_id: tuple(r)[2:] for r in rows} == {i: brute(u, RULES) for i, u in enumerate(urls)}
