@@ -1,10 +1,11 @@
 """Group near-copies of embedding vectors within each label.
 
-Each pass hashes every vector by random planes, sorts the vectors by the concatenated hash bits and
-compares each with the neighbours in a bounded window. Similar vectors agree in most bits, so they
-mostly sort near each other in at least one pass. The number of passes follows from the number of
-vectors, so that a pair right at the threshold is missed with a chance of ``miss`` at most. Pairs found
-in any pass are joined into groups; within a group all links are then counted, in blocks.
+Each pass hashes every vector by random planes through the vectors' mean, sorts the vectors by the
+concatenated hash bits and compares each with the neighbours in a bounded window. Similar vectors agree
+in most bits, so they mostly sort near each other in at least one pass. Passes are run in rounds. A round
+has as many as evenly spread vectors need; where vectors are crowded it finds fewer links, so rounds go on
+until one adds next to nothing to what is joined already. Pairs found in any pass are joined into groups;
+within a group all links are then counted, in blocks.
 """
 
 from __future__ import annotations
@@ -22,17 +23,15 @@ from colophon.llm.components import connected_components
 from colophon.llm.storage import stored
 
 PLANES = 64
-DENSER = 16
 SLACK = 1e-5  # single precision picks the pairs that double precision decides
 
 
 def passes_for(vectors: int, cosine: float, window: int, miss: float) -> int:
-    """How many passes miss a pair at the threshold with a chance of ``miss``.
+    """How many passes miss a pair at the threshold with a chance of ``miss`` among evenly spread vectors.
 
-    Two vectors get into one window if they agree in as many leading bits as tell windows apart. Vectors
-    are dense in places, so windows are reckoned ``DENSER`` times as narrow as they are on average.
+    Two vectors get into one window if they agree in as many leading bits as tell windows apart.
     """
-    bits = log2(max(2.0, DENSER * vectors / window))
+    bits = log2(max(2.0, vectors / window))
     together = (1 - acos(cosine) / pi) ** bits
     return ceil(log(miss) / log(1 - together))
 
@@ -50,13 +49,25 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return values / np.linalg.norm(values, axis=1, keepdims=True)
 
 
-def _codes(batches: Iterator[pa.RecordBatch], passes: int) -> Iterator[pa.RecordBatch]:
+def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sum of the unit vectors, one row per dimension."""
+    total = np.zeros(0)
+    for batch in batches:
+        if batch.num_rows:
+            more = _matrix(batch.column("vector")).sum(axis=0)
+            total = np.pad(total, (0, max(0, len(more) - len(total))))
+            total[:len(more)] += more
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["place", "total"])
+
+
+def _codes(batches: Iterator[pa.RecordBatch], passes: range, centre: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Every vector once per pass, with its hash bits as a number to sort by."""
     for batch in batches:
         if not batch.num_rows:
             continue
         vectors = _matrix(batch.column("vector"))
-        for number in range(passes):
+        vectors -= centre[:vectors.shape[1]]
+        for number in passes:
             planes = np.random.default_rng(number).standard_normal((vectors.shape[1], PLANES))
             code = np.packbits(vectors @ planes > 0, axis=1).view(">i8").ravel().astype("i8")
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(code), number, "i4")), pa.array(code), *batch.columns],
@@ -118,6 +129,31 @@ def _linked(table: pa.Table, cosine: float) -> pa.Table:
     return pa.table({"id": ids, "n": counts})
 
 
+def _joined(distinct: DataFrame, cosine: float, window: int, miss: float) -> DataFrame:
+    """``(node, component)`` of the vectors that link with others; ``distinct`` has ``space``, ``id`` and ``vector``.
+
+    Rounds end when one adds no more than a share of ``miss`` to the joined vectors. The next one would add
+    less still, as what is left to find only shrinks.
+    """
+    vectors = distinct.select("space", "id", "vector")
+    most = distinct.groupBy("space").count().agg(F.max("count"), F.sum("count")).first()
+    sums = vectors.mapInArrow(_sums, "place long, total double").groupBy("place").agg(F.sum("total")).collect()  # one row per dimension
+    centre = np.zeros(len(sums))
+    for place, total in sums:
+        centre[place] = total / most[1]
+    step, done, groups, joined = passes_for(most[0] or 1, cosine, window, miss), 0, None, 0
+    while True:
+        links = (vectors.mapInArrow(partial(_codes, passes=range(done, done + step), centre=centre),
+                                    "pass int, code long, space string, id long, vector array<double>")
+                 .repartitionByRange("pass", "space", "code").sortWithinPartitions("pass", "space", "code")
+                 .mapInArrow(partial(_neighbours, cosine=cosine, window=window), "a long, b long"))
+        groups = stored(connected_components(links if groups is None else links.union(groups)))
+        before, joined = joined, groups.filter("node != component").count()
+        if done and joined - before <= miss * joined:
+            return groups
+        done += step
+
+
 def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label", cosine: float = 0.93,
                  window: int = 64, miss: float = 0.002, block: int = 2048) -> DataFrame:
     """``(id, n_links, component, kept)`` per row.
@@ -133,12 +169,7 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
                        F.lit(False)) & F.col("label").isNotNull() & F.col("own").isNotNull()
     rows = rows.withColumn("space", F.when(sound, F.concat_ws(":", F.col("label").cast("string"), F.size("vector"))))
     distinct = stored(rows.filter("space is not null").groupBy("space", "vector").agg(F.min("own").alias("id"), F.count("*").alias("size")))
-    most = distinct.groupBy("space").count().agg(F.max("count")).first()[0] or 1
-    found = (distinct.select("space", "id", "vector").mapInArrow(
-        partial(_codes, passes=passes_for(most, cosine, window, miss)), "pass int, code long, space string, id long, vector array<double>")
-        .repartitionByRange("pass", "space", "code").sortWithinPartitions("pass", "space", "code")
-        .mapInArrow(partial(_neighbours, cosine=cosine, window=window), "a long, b long"))
-    groups = stored(connected_components(found))
+    groups = _joined(distinct, cosine, window, miss)
     members = distinct.join(groups, distinct["id"] == groups["node"]).drop("node", "space")
     sizes = members.groupBy("component").agg(F.count("*").alias("members"))
 

@@ -42,6 +42,23 @@ def test_more_vectors_take_more_passes():
     assert passes_for(100, 0.93, 64, 0.01) < passes_for(10**5, 0.93, 64, 0.01) < passes_for(10**8, 0.93, 64, 0.01)
 
 
+def test_few_links_are_lost_among_one_sided_vectors(spark):
+    """Pairs right at the threshold, all vectors to one side of the origin."""
+    r, pairs, width = np.random.default_rng(5), 6000, 48
+    side = np.eye(width)[0]
+
+    def across(v):  # a random direction at a right angle to each vector
+        w = r.standard_normal(v.shape)
+        w -= (w * v).sum(axis=1, keepdims=True) * v
+        return w / np.linalg.norm(w, axis=1, keepdims=True)
+    one = np.sqrt(0.7) * side + np.sqrt(0.3) * across(np.tile(side, (pairs, 1)))
+    two = 0.932 * one + np.sqrt(1 - 0.932**2) * across(one)
+    rows = [(2 * i + k, v.tolist(), 1) for i in range(pairs) for k, v in enumerate((one[i], two[i]))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    groups = {x.id: x.component for x in link_vectors(table).collect()}
+    assert sum(groups[2 * i] == groups[2 * i + 1] for i in range(pairs)) >= 0.998 * pairs
+
+
 def test_all_embeddings_and_none(spark, sf001):
     table = spark.read.parquet(f"{sf001}/embeddings.parquet")
     rows = [(r.vec_id, list(r.embedding), r.label) for r in table.collect()]
