@@ -2,8 +2,8 @@
 
 A DBF file is a header that describes its fields, then records of one fixed
 length, so any range of records can be read on its own. Files are cut into
-such ranges; a task reads its range at once and decodes only the columns of
-the wanted schema, and with a date limit only the records it keeps.
+such ranges; a task reads its range in small batches and decodes only the
+columns of the wanted schema, and with a date limit only the records it keeps.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from colophon.sources.tables import SCHEMAS
 FORMAT = "dbf"
 NAME_LENGTH = 10  # characters of a field name that the format keeps
 TASK_BYTES = 64 << 20
+BATCH_BYTES = 4 << 20  # held in memory at once, several times over while it is decoded
 DELETED = ord("*")
 
 
@@ -121,9 +122,14 @@ class DbfReader(DataSourceReader):
         if not partition.records:
             return
         system, inner = _open(partition.path)
+        step = max(1, BATCH_BYTES // partition.width)
         with system.open_input_file(inner) as file:
-            data = file.read_at(partition.records * partition.width, partition.offset)
-        rows = np.frombuffer(data, "u1").reshape(partition.records, partition.width)
+            for first in range(0, partition.records, step):
+                records = min(step, partition.records - first)
+                data = file.read_at(records * partition.width, partition.offset + first * partition.width)
+                yield self._batch(partition, np.frombuffer(data, "u1").reshape(records, partition.width))
+
+    def _batch(self, partition: Range, rows: np.ndarray) -> pa.RecordBatch:
         fields = {f.name: f for f in partition.fields}
         rows = rows[rows[:, 0] != DELETED]
 
@@ -136,7 +142,7 @@ class DbfReader(DataSourceReader):
         if self.since:
             recent = pc.greater_equal(column(self.date_column, T.DateType()), pa.scalar(date.fromisoformat(self.since)))
             rows = rows[pc.fill_null(recent, False).to_numpy(zero_copy_only=False)]
-        yield pa.RecordBatch.from_arrays([column(f.name, f.dataType) for f in self.schema.fields], [f.name for f in self.schema.fields])
+        return pa.RecordBatch.from_arrays([column(f.name, f.dataType) for f in self.schema.fields], [f.name for f in self.schema.fields])
 
 
 class DbfSource(DataSource):

@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import types as T
 
+from colophon.sources import dbf
 from colophon.sources.dbf import dbf_files, read_dbf
 
 FIELDS = [("NAME", "C", 6, 0), ("COPIES", "N", 5, 0), ("PRICE", "N", 7, 2), ("SOLD_ON", "D", 8, 0), ("OPEN", "L", 1, 0)]
@@ -44,3 +45,11 @@ def test_only_wanted_columns_and_dates_are_read(spark, folder):
     assert [r.copies for r in recent.collect()] == [12, 12]
     with pytest.raises(Exception, match="no field missing"):
         read_dbf(spark, dbf_files(folder), T.StructType([T.StructField("missing", T.StringType())])).collect()
+
+
+def test_a_range_is_decoded_in_small_batches(folder, monkeypatch):
+    schema = T.StructType([T.StructField("copies", T.IntegerType())])
+    reader = dbf.DbfReader(schema, {"path": dbf_files(folder)[0]})
+    monkeypatch.setattr(dbf, "BATCH_BYTES", 60)  # two records
+    (whole,) = reader.partitions()
+    assert [b.column(0).to_pylist() for b in reader.read(whole)] == [[12], [None, -7]]
