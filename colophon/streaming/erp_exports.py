@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from colophon.functions import invoice_number, strip
 from colophon.sources.tables import SCHEMAS
-from colophon.streaming.sinks import checked_delivery, deliveries, idempotent_batch_writer, read_sink
+from colophon.streaming.sinks import deliveries, delivered_rows, idempotent_batch_writer, read_sink
 
 ERP_COLUMNS = ["invoice_no", "issue_date", "doc_no", "company", "customer_name", "operation", "isbn",
                "erp_name", "quantity", "unit_price", "amount", "freight", "fiscal_code", "order_ref",
@@ -46,8 +46,8 @@ def start_erp_ingest(spark: SparkSession, source_dir: str, sink_dir: str, checkp
     A file without one of the declared columns stops the stream.
     """
     stream = deliveries(spark, source_dir, SCHEMAS["erp_lines"], files_per_batch)
-    store = idempotent_batch_writer(sink_dir, lambda batch: normalize_erp_lines(checked_delivery(batch, "erp_lines")), ["source_file", "row_no"])
-    writer = (stream.writeStream.foreachBatch(store)
+    store = idempotent_batch_writer(sink_dir, normalize_erp_lines, ["source_file", "row_no"])
+    writer = (stream.writeStream.foreachBatch(lambda batch, batch_id: store(delivered_rows(batch, "erp_lines"), batch_id))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colophon.sources.tables import declared
+from colophon.sources.tables import SCHEMAS, declared
 
 BATCH_COLUMN = "batch"
 # The keys of stored rows, by delivered file. Folders with such names are no part of the stored table.
@@ -17,22 +17,30 @@ DELIVERY = "_delivery"
 
 
 def deliveries(spark: SparkSession, source_dir: str, schema, files_per_batch: int | None) -> DataFrame:
-    """Parquet files delivered to ``source_dir`` as a stream; ``_delivery`` names each row's file."""
+    """Parquet files delivered to ``source_dir`` as a stream that says only which file each row is in (``_delivery``).
+
+    Every action on a micro-batch reads all columns of its stream again, so
+    the rows themselves are left to :func:`delivered_rows`.
+    """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source_dir).withColumn(DELIVERY, F.col("_metadata.file_path"))
+    return reader.parquet(source_dir).select(F.col("_metadata.file_path").alias(DELIVERY))
 
 
-def checked_delivery(batch: DataFrame, table: str) -> DataFrame:
-    """The batch without ``_delivery``; fails if one of its files lacks a declared column or has it in another type.
+def delivered_rows(batch: DataFrame, table: str) -> DataFrame:
+    """The rows of a micro-batch's files; fails if a file lacks a declared column or has it in another type.
 
-    A stream reads all files with one schema and would fill a missing column
+    Files read together share one schema, which would fill a missing column
     with nulls, so each file of the batch is asked for its own.
     """
-    for file in [r[0] for r in batch.select(DELIVERY).distinct().collect()]:
-        declared(batch.sparkSession.read.parquet(file), table)
-    return batch.drop(DELIVERY)
+    spark = batch.sparkSession
+    files = [r[0] for r in batch.select(DELIVERY).distinct().collect()]
+    for file in files:
+        declared(spark.read.parquet(file), table)
+    if not files:
+        return spark.createDataFrame([], SCHEMAS[table])
+    return spark.read.schema(SCHEMAS[table]).option("recursiveFileLookup", "true").parquet(*files)
 
 
 def _known_keys(spark: SparkSession, sink_dir: str, files: list[str], batch_id: int) -> DataFrame | None:
@@ -54,7 +62,7 @@ def idempotent_batch_writer(sink_dir: str, transform: Callable[[DataFrame], Data
     per the checkpoint's file log) overwrites exactly its own folder, so the
     sink never loses or doubles rows. With a ``key``, rows whose key an earlier
     micro-batch has stored are left out. The key's first column must name the
-    delivered file: stored keys are kept by file, so a batch reads those of
+    delivered file, before and after ``transform``: stored keys are kept by file, so a batch reads those of
     its own files only, however large the store has grown.
     """
     sink = sink_dir.rstrip("/")
@@ -64,7 +72,8 @@ def idempotent_batch_writer(sink_dir: str, transform: Callable[[DataFrame], Data
         folder = f"{sink}/{BATCH_COLUMN}={batch_id}"
         if key:
             file = F.md5(F.coalesce(F.col(key[0]), F.lit("")).cast("binary"))
-            files = [r[0] for r in rows.select(file).distinct().collect()]
+            # One row of each file tells its name; the others need not be transformed for it.
+            files = [r[0] for r in transform(batch.dropDuplicates(key[:1])).select(file).distinct().collect()]
             known = _known_keys(spark, sink, files, batch_id) if files else None
             if known is not None:
                 rows = rows.join(known.select(key), key, "left_anti").select(rows.columns)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from colophon.sources.stock_report import MOVEMENT_COLUMNS, QUANTITY_COLUMNS, parse_stock_report
 from colophon.sources.tables import SCHEMAS
-from colophon.streaming.sinks import checked_delivery, deliveries, idempotent_batch_writer, read_sink
+from colophon.streaming.sinks import deliveries, delivered_rows, idempotent_batch_writer, read_sink
 
 
 def movement_schema() -> T.StructType:
@@ -27,8 +27,8 @@ def start_report_ingest(spark: SparkSession, source_dir: str, sink_dir: str, che
     header above each movement line is in the same batch.
     """
     stream = deliveries(spark, source_dir, SCHEMAS["stock_report"], files_per_batch)
-    store = idempotent_batch_writer(sink_dir, lambda batch: parse_stock_report(checked_delivery(batch, "stock_report")))
-    writer = (stream.writeStream.foreachBatch(store)
+    store = idempotent_batch_writer(sink_dir, parse_stock_report)
+    writer = (stream.writeStream.foreachBatch(lambda batch, batch_id: store(delivered_rows(batch, "stock_report"), batch_id))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -94,3 +94,16 @@ def test_delivery_without_a_declared_column_stops_the_stream(spark, sf0001):
     read_source(spark, sf0001, "erp_lines").limit(9).drop("amount").write.parquet(f"{out}/in")
     with pytest.raises(StreamingQueryException, match="amount"):
         start_erp_ingest(spark, f"{out}/in", f"{out}/store", f"{out}/checkpoint").awaitTermination()
+
+
+def test_a_micro_batch_carries_the_names_of_its_files_only(spark, sf0001):
+    from colophon.sources.tables import SCHEMAS
+    from colophon.streaming.sinks import deliveries, delivered_rows
+    out = tempfile.mkdtemp(prefix="colophon-test-")
+    lines = read_source(spark, sf0001, "erp_lines").limit(50).cache()
+    lines.repartition(3).write.parquet(f"{out}/in/month=2")
+    # Columns that the stream held would be read again by every action on the batch.
+    assert deliveries(spark, f"{out}/in", SCHEMAS["erp_lines"], None).columns == ["_delivery"]
+    batch = spark.read.parquet(f"{out}/in").select(F.col("_metadata.file_path").alias("_delivery"))
+    assert _rows(delivered_rows(batch, "erp_lines")) == _rows(lines)
+    assert delivered_rows(batch.limit(0), "erp_lines").count() == 0
