@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from colophon.operators.rows import mark_distinct_lines
 from colophon.plans import (
     consignment, customers, expenses, invoices, launches, movements, reconciliation, revenue, stock,
 )
@@ -58,7 +59,7 @@ def build_datasets(t: Tables, run: Refresh) -> DataFrame:
         figures.append((name, seen["row_count"], seen["first_date"], seen["last_date"], seen["total"] or 0.0))
         return run.read(name)
 
-    lines = keep("invoices", invoices.import_invoice_lines(t.invoice_lines, t.invoice_headers)).drop("operation")
+    lines = mark_distinct_lines(keep("invoices", invoices.import_invoice_lines(t.invoice_lines, t.invoice_headers)).drop("operation"))
     moves = keep("report_movements", report.splice_movements(report.parse_stock_report(t.stock_report)))
     balances = stock.daily_balances(moves)
     history = dataset("stock_balance_history", balances.drop("last_pos"))

@@ -38,13 +38,15 @@ def import_invoice_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Distinct lines, string values trimmed, plus the matching header's operation.
 
     The header side is first reduced to one row per invoice key, so the
-    left join can neither lose nor double a line.
+    left join can neither lose nor double a line. Lines are dealt out by
+    invoice before copies are removed: both steps then work on the same
+    partitions, and the wide lines are shuffled once.
     """
-    distinct = distinct_lines(lines)
-    trimmed = distinct.select(*[strip(f.name).alias(f.name) if isinstance(f.dataType, T.StringType)
-                                else F.col(f.name) for f in distinct.schema.fields])
-    keyed = trimmed.withColumn("_tax", F.col("tax_id"))
-    return keyed.join(header_operations(headers), INVOICE_KEY, "left").select(
+    keyed = lines.withColumn("_tax", strip("tax_id")).repartition(*INVOICE_KEY)
+    distinct = distinct_lines(keyed, keyed.columns)
+    trimmed = distinct.select("_tax", *[strip(f.name).alias(f.name) if isinstance(f.dataType, T.StringType)
+                                        else F.col(f.name) for f in lines.schema.fields])
+    return trimmed.join(header_operations(headers), INVOICE_KEY, "left").select(
         *[f.name for f in lines.schema.fields], "operation")
 
 

@@ -63,7 +63,8 @@ def signed_lines(erp_lines: DataFrame, headers: DataFrame, customers: DataFrame,
                  rules: DataFrame) -> DataFrame:
     """ERP lines with physical, consigned and event quantities (lines lacking a header or
     rule are dropped; see :func:`unmatched_erp_lines`)."""
-    lines = distinct_erp_lines(erp_lines, MOVEMENT_INPUT).withColumn("operation", strip("operation"))
+    # Copies share their document, so lines dealt out by document are de-duplicated and joined in one place.
+    lines = distinct_erp_lines(erp_lines.repartition("doc_no"), MOVEMENT_INPUT).withColumn("operation", strip("operation"))
     head = headers.select("doc_no", "doc_type", F.col("issue_date").alias("_h_issue"), "end_date",
                           strip("tax_id").alias("_tax"))
     # Documents are fewer than lines, so each takes its customer's cutoff before it meets them.

@@ -81,10 +81,8 @@ def splice_movements(moves: DataFrame, cutover: date = DEFAULT_CUTOVER) -> DataF
     Lines without a product name are dropped.
     """
     named = moves.where(F.col("product").isNotNull())
-    base = named.where(is_base_file())
-    latest = base.groupBy("product").agg(F.max("source_file").alias("_latest_base"))
-    kept = (base.join(latest, "product")
-            .where((F.col("source_file") == F.col("_latest_base"))
-                   & (F.col("movement_date") < F.lit(cutover)))
-            .drop("_latest_base"))
-    return kept.unionByName(named.where(is_monthly_file()))
+    latest = named.where(is_base_file()).groupBy("product").agg(F.max("source_file").alias("_latest_base"))
+    # One pass over the lines for both kinds of file: parsing a report is the costly part.
+    from_base = (F.col("source_file") == F.col("_latest_base")) & (F.col("movement_date") < F.lit(cutover))
+    return (named.join(latest, "product", "left").where(is_monthly_file() | F.coalesce(from_base, F.lit(False)))
+            .select(moves.columns))
