@@ -19,7 +19,7 @@ from colophon.operators.rows import mark_distinct_lines
 from colophon.plans import (
     consignment, customers, expenses, invoices, launches, movements, reconciliation, revenue, stock,
 )
-from colophon.session import work_dir
+from colophon.session import materialize, work_dir
 from colophon.sources import stock_report as report
 from colophon.sources.files import write_report
 from colophon.sources.store import Refresh, TableStore
@@ -60,8 +60,9 @@ def build_datasets(t: Tables, run: Refresh) -> DataFrame:
         return run.read(name)
 
     lines = mark_distinct_lines(keep("invoices", invoices.import_invoice_lines(t.invoice_lines, t.invoice_headers)).drop("operation"))
-    moves = keep("report_movements", report.splice_movements(report.parse_stock_report(t.stock_report)))
-    balances = stock.daily_balances(moves)
+    latest = report.latest_base_exports(report.parse_stock_report(t.stock_report))
+    moves = keep("report_movements", report.splice_movements(report.parse_stock_report(t.stock_report, latest=latest)))
+    balances = materialize(stock.daily_balances(moves))
     history = dataset("stock_balance_history", balances.drop("last_pos"))
     ledger = keep("stock_intervals", stock.build_ledger(balances, t.products, t.print_runs, lines))
     dataset("daily_stock_ledger", stock.daily_stock_ledger(ledger))

@@ -39,13 +39,14 @@ def consignment_balances(spliced: DataFrame, headers: DataFrame, customers: Data
     titled = monthly.withColumn("name_key", upper_key("product")).join(names, "name_key")
     grouped = (titled.join(customer_groups_by_name(headers, customers), "customer_name", "left")
                .withColumn("customer_group", F.coalesce("_group", "customer_name")))
-    per = (grouped.groupBy("customer_group", "title", "month")
+    # Dealt out once for both the monthly sums and the running balance.
+    per = (grouped.repartition("customer_group", "title").groupBy("customer_group", "title", "month")
            .agg(F.sum("net").alias("net"), F.min("isbn").alias("isbn")))
     run = Window.partitionBy("customer_group", "title").orderBy("month").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     balances = per.withColumn("balance", F.sum("net").over(run).cast("bigint"))
-    cost = valuation.select("isbn", F.col("month_end"), "unit_cost")
-    valued = balances.withColumn("month_end", F.last_day("month")).join(cost, ["isbn", "month_end"], "left")
+    cost = valuation.select("isbn", month_start("month_end").alias("month"), "unit_cost")
+    valued = balances.join(cost, ["isbn", "month"], "left")
     return valued.select("customer_group", "month", "title", "balance",
                          (F.col("balance") * F.col("unit_cost")).alias("value"))
 

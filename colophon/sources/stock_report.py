@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from colophon.functions import canonical_name, parse_count, parse_day_first, strip
 from colophon.operators.fill import DEFAULT_BLOCK_SIZE, fill_down
+from colophon.operators.rows import union_all
 
 # Prefix of the header line that names the product of the lines below.
 PRODUCT_MARKER = "Produto:"
@@ -31,6 +32,9 @@ QUANTITY_COLUMNS = [
 MOVEMENT_COLUMNS = ["source_file", "row_no", "product", "movement_date", "invoice_no",
                     "customer_name", "operation", *QUANTITY_COLUMNS]
 
+# Latest base export that has lines of a line's product.
+LATEST_BASE = "_latest_base"
+
 # Monthly files carry the month in their name; base exports a two-digit number.
 MONTHLY_FILE = r"stock-history-\d{4}-\d{2}(\.[^/]*)?$"
 BASE_FILE = r"stock-history-\d{2}(\.[^/]*)?$"
@@ -40,7 +44,7 @@ DEFAULT_CUTOVER = date(2023, 1, 1)
 
 
 def parse_stock_report(grid: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE,
-                       name_rules: list[tuple[str, str]] | tuple = ()) -> DataFrame:
+                       name_rules: list[tuple[str, str]] | tuple = (), latest: DataFrame | None = None) -> DataFrame:
     """Flatten report grids into typed movement lines, one per dated line.
 
     ``product`` is the text after the prefix on the nearest preceding header
@@ -49,19 +53,29 @@ def parse_stock_report(grid: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE,
     (pattern, full name) pairs restore them before any name lookup
     (:func:`colophon.functions.canonical_name`). Quantities become
     integers, blank or null as 0.
+
+    With ``latest`` (:func:`latest_base_exports`) each line also carries its
+    product's :data:`LATEST_BASE`. Header lines look it up, as they are few, and
+    hand it down with the name.
     """
     col_a = F.col("col_a")
-    marker = F.when(col_a.startswith(PRODUCT_MARKER),
-                    strip(F.substr(col_a, F.lit(len(PRODUCT_MARKER) + 1))))
-    tagged = grid.withColumn("_marker", marker)
-    filled = fill_down(tagged, "source_file", "row_no", "_marker", "product", block_size)
-    moves = filled.withColumn("movement_date", parse_day_first(col_a)).where(
-        F.col("movement_date").isNotNull())
-    return moves.select(
-        "source_file", "row_no", canonical_name("product", name_rules).alias("product"), "movement_date",
-        strip("invoice_no").alias("invoice_no"), strip("customer_name").alias("customer_name"),
-        strip("operation").alias("operation"),
-        *[parse_count(c).alias(c) for c in QUANTITY_COLUMNS])
+    name = F.when(col_a.startswith(PRODUCT_MARKER), strip(F.substr(col_a, F.lit(len(PRODUCT_MARKER) + 1))))
+    dated = F.col("movement_date").isNotNull()
+    # Typed values are shorter than the grid's texts, so lines are typed before the fill deals them out.
+    lines = grid.withColumn("movement_date", parse_day_first(col_a)).select(
+        "source_file", "row_no", "movement_date", canonical_name(name, name_rules).alias("product"),
+        *[strip(c).alias(c) for c in ("invoice_no", "customer_name", "operation")],
+        *[F.when(dated, parse_count(c)).alias(c) for c in QUANTITY_COLUMNS])
+    handed_down = ["product"]
+    if latest is not None:
+        handed_down.append(LATEST_BASE)
+        headers = lines.where(F.col("product").isNotNull()).select("source_file", "row_no", "product")
+        lines = union_all([lines.where(F.col("product").isNull()), headers.join(latest, "product", "left")])
+    header = F.when(F.col("product").isNotNull(), F.struct(*handed_down))
+    filled = fill_down(lines.withColumn("_header", header).drop(*handed_down),
+                       "source_file", "row_no", "_header", "_filled", block_size)
+    return filled.where(dated).select("*", "_filled.*").select(
+        *MOVEMENT_COLUMNS, *handed_down[1:])
 
 
 def is_monthly_file(source_file: str = "source_file"):
@@ -72,6 +86,12 @@ def is_base_file(source_file: str = "source_file"):
     return F.col(source_file).rlike(BASE_FILE)
 
 
+def latest_base_exports(moves: DataFrame) -> DataFrame:
+    """Per product, the latest base export that has lines of it."""
+    return (moves.where(is_base_file() & F.col("product").isNotNull())
+            .groupBy("product").agg(F.max("source_file").alias(LATEST_BASE)))
+
+
 def splice_movements(moves: DataFrame, cutover: date = DEFAULT_CUTOVER) -> DataFrame:
     """Consolidated movement lines: per product, its latest base export before the cutover,
     then every line of the monthly files.
@@ -79,10 +99,13 @@ def splice_movements(moves: DataFrame, cutover: date = DEFAULT_CUTOVER) -> DataF
     The latest base export is chosen per product *before* the date filter,
     so a product present in a newer base export never mixes in an older one.
     Lines without a product name are dropped.
+
+    Lines parsed with their :data:`LATEST_BASE` are only filtered.
     """
     named = moves.where(F.col("product").isNotNull())
-    latest = named.where(is_base_file()).groupBy("product").agg(F.max("source_file").alias("_latest_base"))
+    if LATEST_BASE not in moves.columns:
+        named = named.join(latest_base_exports(moves), "product", "left")
     # One pass over the lines for both kinds of file: parsing a report is the costly part.
-    from_base = (F.col("source_file") == F.col("_latest_base")) & (F.col("movement_date") < F.lit(cutover))
-    return (named.join(latest, "product", "left").where(is_monthly_file() | F.coalesce(from_base, F.lit(False)))
-            .select(moves.columns))
+    from_base = (F.col("source_file") == F.col(LATEST_BASE)) & (F.col("movement_date") < F.lit(cutover))
+    return (named.where(is_monthly_file() | F.coalesce(from_base, F.lit(False)))
+            .select([c for c in moves.columns if c != LATEST_BASE]))

@@ -6,7 +6,9 @@ import pytest
 
 from colophon.operators.rows import distinct_lines, mark_distinct_lines
 from colophon.plans.invoices import import_invoice_lines
+from colophon.plans.consignment import consignment_balances
 from colophon.plans.movements import signed_lines
+from colophon.sources.stock_report import latest_base_exports, parse_stock_report, splice_movements
 from colophon.sources.tables import Tables
 from tests.builders import table
 
@@ -31,6 +33,22 @@ def test_lines_are_shuffled_once_to_be_distinct_and_to_meet_their_headers(spark,
     assert _shuffles(signed, "doc_no") == 2 and _shuffles(signed, "source_file") == 0
 
 
+def test_report_lines_are_shuffled_once_to_be_consolidated(spark, sf0001, no_broadcast):
+    grid = Tables(spark, sf0001).stock_report
+    latest = latest_base_exports(parse_stock_report(grid)).localCheckpoint()
+    lines = splice_movements(parse_stock_report(grid, latest=latest))
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    # Below the fill only header lines are dealt out by product; above it that would be all lines.
+    assert plan.index("Window") < plan.index("Exchange hashpartitioning(product")
+
+
+def test_consigned_stock_is_shuffled_once_for_its_sums_and_running_balance(spark, sf0001, no_broadcast):
+    t = Tables(spark, sf0001)
+    moves = parse_stock_report(t.stock_report)
+    valuation = spark.createDataFrame([], "isbn string, month_end date, unit_cost double")
+    assert _shuffles(consignment_balances(moves, t.invoice_headers, t.customers, t.products, valuation), "customer_group") == 1
+
+
 def test_marked_lines_are_not_compared_again(spark):
     line = {"issue_date": dt.date(2023, 1, 2), "branch": 1, "series": "1", "invoice_no": 7, "item_no": 1, "isbn": "978", "units": 3}
     lines = table(spark, "invoice_lines", [line, line, {**line, "item_no": 2}])
