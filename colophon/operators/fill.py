@@ -14,12 +14,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BLOCK_SIZE = 1 << 16
+# Number of a row's block within its group.
+FILL_BLOCK = "_fill_block"
 
 
 def fill_down(df: DataFrame, group_col: str, order_col: str, marker_col: str, out_col: str,
-              block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
-    """Add ``out_col``: the latest non-null ``marker_col`` at or before each row of its group."""
-    blk = "_fill_block"
+              block_size: int = DEFAULT_BLOCK_SIZE, keep_block: bool = False) -> DataFrame:
+    """Add ``out_col``: the latest non-null ``marker_col`` at or before each row of its group.
+
+    With ``keep_block`` the rows keep their :data:`FILL_BLOCK`. A block's rows lie in one
+    partition, so grouping by ``group_col``, block and anything else needs no shuffle.
+    """
+    blk = FILL_BLOCK
     with_blk = df.withColumn(blk, F.floor(F.col(order_col) / F.lit(block_size)))
     inside = (Window.partitionBy(group_col, blk).orderBy(order_col)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -35,4 +41,4 @@ def fill_down(df: DataFrame, group_col: str, order_col: str, marker_col: str, ou
 
     return (local.join(carry, [group_col, blk], "left")
             .withColumn(out_col, F.coalesce("_fill_local", "_fill_carry"))
-            .drop(blk, "_fill_local", "_fill_carry"))
+            .drop("_fill_local", "_fill_carry", *([] if keep_block else [blk])))

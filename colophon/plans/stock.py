@@ -96,7 +96,7 @@ def isbn_daily_balances(history: DataFrame, products: DataFrame) -> DataFrame:
 def book_sales_by_day(lines: DataFrame) -> DataFrame:
     """Units of distinct invoice lines per book ISBN and day."""
     isbn = strip("isbn")
-    return (distinct_lines(lines, ["isbn", "issue_date", "units"]).where(is_book(isbn))
+    return (distinct_lines(lines, ["isbn", "issue_date", "units"], summed="units").where(is_book(isbn))
             .groupBy(isbn.alias("isbn"), F.col("issue_date").alias("ledger_date"))
             .agg(F.sum("units").alias("units")))
 

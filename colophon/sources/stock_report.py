@@ -13,11 +13,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from colophon.functions import canonical_name, parse_count, parse_day_first, strip
-from colophon.operators.fill import DEFAULT_BLOCK_SIZE, fill_down
+from colophon.operators.fill import DEFAULT_BLOCK_SIZE, FILL_BLOCK, fill_down
 from colophon.operators.rows import union_all
 
 # Prefix of the header line that names the product of the lines below.
@@ -44,7 +44,8 @@ DEFAULT_CUTOVER = date(2023, 1, 1)
 
 
 def parse_stock_report(grid: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE,
-                       name_rules: list[tuple[str, str]] | tuple = (), latest: DataFrame | None = None) -> DataFrame:
+                       name_rules: list[tuple[str, str]] | tuple = (), latest: DataFrame | None = None,
+                       keep_block: bool = False) -> DataFrame:
     """Flatten report grids into typed movement lines, one per dated line.
 
     ``product`` is the text after the prefix on the nearest preceding header
@@ -56,7 +57,8 @@ def parse_stock_report(grid: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE,
 
     With ``latest`` (:func:`latest_base_exports`) each line also carries its
     product's :data:`LATEST_BASE`. Header lines look it up, as they are few, and
-    hand it down with the name.
+    hand it down with the name. ``keep_block`` is that of
+    :func:`colophon.operators.fill.fill_down`.
     """
     col_a = F.col("col_a")
     name = F.when(col_a.startswith(PRODUCT_MARKER), strip(F.substr(col_a, F.lit(len(PRODUCT_MARKER) + 1))))
@@ -73,9 +75,9 @@ def parse_stock_report(grid: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE,
         lines = union_all([lines.where(F.col("product").isNull()), headers.join(latest, "product", "left")])
     header = F.when(F.col("product").isNotNull(), F.struct(*handed_down))
     filled = fill_down(lines.withColumn("_header", header).drop(*handed_down),
-                       "source_file", "row_no", "_header", "_filled", block_size)
+                       "source_file", "row_no", "_header", "_filled", block_size, keep_block)
     return filled.where(dated).select("*", "_filled.*").select(
-        *MOVEMENT_COLUMNS, *handed_down[1:])
+        *MOVEMENT_COLUMNS, *handed_down[1:], *([FILL_BLOCK] if keep_block else []))
 
 
 def is_monthly_file(source_file: str = "source_file"):
@@ -86,13 +88,25 @@ def is_base_file(source_file: str = "source_file"):
     return F.col(source_file).rlike(BASE_FILE)
 
 
+def closing_lines(moves: DataFrame) -> DataFrame:
+    """The last line of each product and day in every block of a report, with its balances.
+
+    ``moves`` are the lines of :func:`parse_stock_report` with their block. Closing
+    balances need no other lines, and picking these takes no shuffle.
+    """
+    line = ["row_no", "own_balance", "third_balance", "event_balance"]
+    return (moves.groupBy("source_file", FILL_BLOCK, "product", "movement_date")
+            .agg(F.max_by(F.struct(*line), F.struct("row_no")).alias("_last"))
+            .select("source_file", "product", "movement_date", "_last.*"))
+
+
 def latest_base_exports(moves: DataFrame) -> DataFrame:
     """Per product, the latest base export that has lines of it."""
     return (moves.where(is_base_file() & F.col("product").isNotNull())
             .groupBy("product").agg(F.max("source_file").alias(LATEST_BASE)))
 
 
-def splice_movements(moves: DataFrame, cutover: date = DEFAULT_CUTOVER) -> DataFrame:
+def splice_movements(moves: DataFrame, cutover: date = DEFAULT_CUTOVER, closing: bool = False) -> DataFrame:
     """Consolidated movement lines: per product, its latest base export before the cutover,
     then every line of the monthly files.
 
@@ -100,10 +114,15 @@ def splice_movements(moves: DataFrame, cutover: date = DEFAULT_CUTOVER) -> DataF
     so a product present in a newer base export never mixes in an older one.
     Lines without a product name are dropped.
 
-    Lines parsed with their :data:`LATEST_BASE` are only filtered.
+    Lines parsed with their :data:`LATEST_BASE` are only filtered. ``closing`` says
+    that ``moves`` are :func:`closing_lines`: a product has few of these, so a
+    window finds its latest base export without parsing the report again.
     """
     named = moves.where(F.col("product").isNotNull())
-    if LATEST_BASE not in moves.columns:
+    if closing:
+        latest = F.max(F.when(is_base_file(), F.col("source_file"))).over(Window.partitionBy("product"))
+        named = named.withColumn(LATEST_BASE, latest)
+    elif LATEST_BASE not in moves.columns:
         named = named.join(latest_base_exports(moves), "product", "left")
     # One pass over the lines for both kinds of file: parsing a report is the costly part.
     from_base = (F.col("source_file") == F.col(LATEST_BASE)) & (F.col("movement_date") < F.lit(cutover))

@@ -1,6 +1,10 @@
 """Consolidated report lines come out the same however they are reached."""
 
-from colophon.sources.stock_report import latest_base_exports, parse_stock_report, splice_movements
+import datetime as dt
+
+from colophon.operators.rows import distinct_lines, mark_distinct_lines
+from colophon.plans import stock
+from colophon.sources.stock_report import closing_lines, latest_base_exports, parse_stock_report, splice_movements
 from tests.builders import grid_row, table
 
 OLD, NEW = "stock/site00/stock-history-01.xlsx", "stock/site00/stock-history-02.xlsx"
@@ -36,3 +40,24 @@ def test_lines_that_carry_their_latest_base_export_give_the_same_consolidation(s
         assert carried.columns == want.columns and _rows(carried) == _rows(want)
         assert {(r.source_file, r.row_no) for r in want.collect()} == {
             (OLD, 5), (OLD, 6), (NEW, 4), (NEW, 5), (MONTHLY, 2), (MONTHLY, 3), (MONTHLY, 5)}
+
+
+def test_closing_lines_give_the_same_daily_balances(spark):
+    grid = _grid(spark)
+    for block in (2, 1 << 16):
+        closing = closing_lines(parse_stock_report(grid, block, keep_block=True))
+        got = stock.daily_balances(splice_movements(closing, closing=True))
+        assert _rows(got) == _rows(stock.daily_balances(splice_movements(parse_stock_report(grid, block))))
+
+
+def test_lines_that_add_nothing_are_pooled_and_the_sums_stay(spark):
+    line = {"issue_date": dt.date(2023, 1, 2), "branch": 1, "series": "1", "invoice_no": 7, "isbn": "9781", "units": 3}
+    lines = table(spark, "invoice_lines", [
+        {**line, "item_no": 1}, {**line, "item_no": 1}, {**line, "item_no": 2}, {**line, "item_no": None},
+        {**line, "item_no": 3, "units": 0}, {**line, "item_no": 4, "units": 0},
+        {**line, "item_no": 5, "isbn": "9782", "units": 0}, {**line, "item_no": 6, "isbn": "9783", "units": None}])
+    cols = ["isbn", "issue_date", "units"]
+    assert distinct_lines(lines, cols).count() == 7
+    assert distinct_lines(lines, cols, summed="units").count() == 6
+    assert [(r.isbn, r.units) for r in stock.book_sales_by_day(lines).orderBy("isbn").collect()] == [("9781", 9), ("9782", 0), ("9783", None)]
+    assert distinct_lines(mark_distinct_lines(lines), cols, summed="units").count() == 8

@@ -8,7 +8,8 @@ from colophon.operators.rows import distinct_lines, mark_distinct_lines
 from colophon.plans.invoices import import_invoice_lines
 from colophon.plans.consignment import consignment_balances
 from colophon.plans.movements import signed_lines
-from colophon.sources.stock_report import latest_base_exports, parse_stock_report, splice_movements
+from colophon.plans.stock import daily_balances
+from colophon.sources.stock_report import closing_lines, latest_base_exports, parse_stock_report, splice_movements
 from colophon.sources.tables import Tables
 from tests.builders import table
 
@@ -40,6 +41,8 @@ def test_report_lines_are_shuffled_once_to_be_consolidated(spark, sf0001, no_bro
     plan = lines._jdf.queryExecution().executedPlan().toString()
     # Below the fill only header lines are dealt out by product; above it that would be all lines.
     assert plan.index("Window") < plan.index("Exchange hashpartitioning(product")
+    closing = closing_lines(parse_stock_report(grid, keep_block=True))
+    assert _shuffles(daily_balances(splice_movements(closing, closing=True)), "product") == 1
 
 
 def test_consigned_stock_is_shuffled_once_for_its_sums_and_running_balance(spark, sf0001, no_broadcast):
