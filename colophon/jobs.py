consignment_balances: fill product names into consigned lines only

Symptom: consignment_balances shuffled 20 MB for 0.01 GB of tables.
Evidence: all report lines were shuffled twice to value consigned stock, though most have no consigned quantity.
Fix: drop lines without consigned quantities before the product names are filled in, and let header lines hand down each product's latest base export.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 823 -> 718 s, shuffle 2.48 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.61 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 3561 -> 2795 s, shuffle 13.40 -> 9.54 GB, spill 1.65 -> 1.66 GB, read 3.48 -> 3.67 GB, longest task 27 -> 23 s, peak JVM execution memory of a task 2080 -> 2080 MB; with hot keys, at 1 GB of input CPU 985 -> 805 s, shuffle 2.17 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.62 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -85,8 +85,10 @@ def opening_continuity(spark: SparkSession, base_dir: str) -> DataFrame:
 def consignment_balances(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     valuation = stock.monthly_stock_valuation(_ledger(t))
-    return consignment.consignment_balances(_spliced(t), t.invoice_headers, t.customers, t.products,
-                                            valuation)
+    latest = report.latest_base_exports(report.parse_stock_report(t.stock_report))
+    consigned = report.lines_with(t.stock_report, consignment.CONSIGNMENT_COLUMNS)
+    moves = report.splice_movements(report.parse_stock_report(consigned, latest=latest))
+    return consignment.consignment_balances(moves, t.invoice_headers, t.customers, t.products, valuation)
 
 
 def consignment_statements(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,11 +12,13 @@ Files come as old base exports (``stock-history-NN``) and monthly files
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from colophon.functions import canonical_name, parse_count, parse_day_first, strip
+from colophon.functions import business_text, canonical_name, parse_count, parse_day_first, strip
 from colophon.operators.fill import DEFAULT_BLOCK_SIZE, FILL_BLOCK, fill_down
 from colophon.operators.rows import union_all
 
@@ -80,6 +82,13 @@ def parse_stock_report(grid: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE,
         *MOVEMENT_COLUMNS, *handed_down[1:], *([FILL_BLOCK] if keep_block else []))
 
 
+def lines_with(grid: DataFrame, cols: list[str]) -> DataFrame:
+    """The product header lines of report grids, and the lines with anything but blank or 0 in one of the columns."""
+    header = F.coalesce(F.col("col_a").startswith(PRODUCT_MARKER), F.lit(False))
+    filled = [F.coalesce(business_text(c).try_cast("bigint") != 0, business_text(c).isNotNull()) for c in cols]
+    return grid.where(reduce(or_, filled, header))
+
+
 def is_monthly_file(source_file: str = "source_file"):
     return F.col(source_file).rlike(MONTHLY_FILE)
 

@@ -2,9 +2,12 @@
 
 import datetime as dt
 
-from colophon.operators.rows import distinct_lines, mark_distinct_lines
+from colophon.operators.rows import distinct_lines, filter_any_nonzero, mark_distinct_lines
 from colophon.plans import stock
-from colophon.sources.stock_report import closing_lines, latest_base_exports, parse_stock_report, splice_movements
+from colophon.plans.consignment import CONSIGNMENT_COLUMNS
+from colophon.sources.stock_report import (
+    closing_lines, latest_base_exports, lines_with, parse_stock_report, splice_movements,
+)
 from tests.builders import grid_row, table
 
 OLD, NEW = "stock/site00/stock-history-01.xlsx", "stock/site00/stock-history-02.xlsx"
@@ -40,6 +43,9 @@ def test_lines_that_carry_their_latest_base_export_give_the_same_consolidation(s
         assert carried.columns == want.columns and _rows(carried) == _rows(want)
         assert {(r.source_file, r.row_no) for r in want.collect()} == {
             (OLD, 5), (OLD, 6), (NEW, 4), (NEW, 5), (MONTHLY, 2), (MONTHLY, 3), (MONTHLY, 5)}
+        consigned = splice_movements(parse_stock_report(lines_with(grid, CONSIGNMENT_COLUMNS), block, latest=latest))
+        assert _rows(filter_any_nonzero(consigned, CONSIGNMENT_COLUMNS)) == _rows(filter_any_nonzero(want, CONSIGNMENT_COLUMNS))
+        assert consigned.count() == 3
 
 
 def test_closing_lines_give_the_same_daily_balances(spark):
